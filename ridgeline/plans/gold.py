@@ -168,29 +168,46 @@ def dim_products(
     return keyed.select("product_key", *PRODUCT_COLUMNS)
 
 
-def lookup_product_key(sales: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Add ``product_key`` of the current version(s) of each line's product
-    number, whatever the order date; unmatched lines get NULL."""
+def lookup_product_key(
+    sales: DataFrame, dim_products: DataFrame, attrs: tuple[str, ...] = ()
+) -> DataFrame:
+    """Add ``product_key`` (and dimension ``attrs``) of the current version(s)
+    of each line's product number, whatever the order date; unmatched lines
+    get NULL."""
     lookup = broadcast_if_small(
-        dim_products.select(match_key("product_number").alias("_pk"), "product_key"),
+        dim_products.select(match_key("product_number").alias("_pk"), "product_key", *attrs),
         PRODUCT_BROADCAST_ROWS,
     )
     return sales.withColumn("_pk", match_key("sls_prd_key")).join(lookup, "_pk", "left").drop("_pk")
 
 
-def lookup_customer_key(sales: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Add ``customer_key`` for each line's customer id; unmatched lines get NULL."""
-    lookup = dim_customers.select(F.col("customer_id").alias("sls_cust_id"), "customer_key")
+def lookup_customer_key(
+    sales: DataFrame, dim_customers: DataFrame, attrs: tuple[str, ...] = ()
+) -> DataFrame:
+    """Add ``customer_key`` (and dimension ``attrs``) for each line's customer
+    id; unmatched lines get NULL."""
+    lookup = dim_customers.select(F.col("customer_id").alias("sls_cust_id"), "customer_key", *attrs)
     return sales.join(lookup, "sls_cust_id", "left")
 
 
-def fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def fact_sales(
+    sales: DataFrame,
+    dim_products: DataFrame,
+    dim_customers: DataFrame,
+    *,
+    product_attrs: tuple[str, ...] = (),
+    customer_attrs: tuple[str, ...] = (),
+) -> DataFrame:
     """Sales fact: every silver line with its surrogate keys.
 
     A key matching several dimension rows yields one row per match, and
-    orphans keep NULL keys.
+    orphans keep NULL keys. ``product_attrs`` and ``customer_attrs`` carry
+    dimension columns along in the same lookups, so reports need no second
+    join of the fact with a dimension.
     """
-    keyed = lookup_customer_key(lookup_product_key(sales, dim_products), dim_customers)
+    keyed = lookup_customer_key(
+        lookup_product_key(sales, dim_products, product_attrs), dim_customers, customer_attrs
+    )
     return keyed.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -201,6 +218,8 @@ def fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFra
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *product_attrs,
+        *customer_attrs,
     )
 
 

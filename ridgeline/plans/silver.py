@@ -43,10 +43,13 @@ def silver_customers(raw: DataFrame) -> DataFrame:
     )
 
 
-def silver_products(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+def silver_products(
+    raw: DataFrame, loaded_at: dt.datetime | None = None, passthrough: tuple[str, ...] = ()
+) -> DataFrame:
     """Every product version, with the key split and end dates rebuilt.
 
-    ``loaded_at`` is a naive UTC time stamped on every row.
+    ``loaded_at`` is a naive UTC time stamped on every row; ``passthrough``
+    names extra raw columns to keep after the silver ones.
 
     Versions of one raw ``prd_key`` (category prefix included) end the day
     before the next version starts, ordered by start date then ``prd_id``;
@@ -64,6 +67,7 @@ def silver_products(raw: DataFrame, loaded_at: dt.datetime | None = None) -> Dat
         "prd_start_dt",
         F.col("_derived_end").alias("prd_end_dt"),
         F.lit(loaded_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp").alias("dwh_create_date"),
+        *passthrough,
     )
 
 

@@ -81,3 +81,15 @@ class Star:
     @cached_property
     def fact_sales(self) -> DataFrame:
         return gold.fact_sales(self.sales, self.dim_products, self.dim_customers)
+
+    def fact_with(
+        self, product_attrs: tuple[str, ...] = (), customer_attrs: tuple[str, ...] = ()
+    ) -> DataFrame:
+        """The fact with dimension columns attached by its own key lookups."""
+        return gold.fact_sales(
+            self.sales,
+            self.dim_products,
+            self.dim_customers,
+            product_attrs=tuple(product_attrs),
+            customer_attrs=tuple(customer_attrs),
+        )
