@@ -11,11 +11,16 @@ them as arguments.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgeline.plans import gold, quality, reports
+from ridgeline.plans import gold, loads, merges, quality, reports
 from ridgeline.plans.star import Star
-from ridgeline.sources.raw import read_raw
+from ridgeline.sources import extracts
+from ridgeline.sources.catalog import Warehouse
+from ridgeline.sources.raw import read_extract_lines, read_raw
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -227,3 +232,77 @@ def revenue_yoy_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def inactive_products(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
     return reports.inactive_products(star.fact_sales, star.dim_products, star.as_of)
+
+
+# Loads and merges. They write to a warehouse: by default a folder under the
+# session's warehouse directory named after the source folder, so reruns
+# over the same deliveries reuse (and leave unchanged) the same tables.
+
+
+def default_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse for deliveries in ``source_dir`` under the session's
+    warehouse directory."""
+    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return Warehouse(spark, f"{root}/ridgeline_{tag}", name=f"ridgeline_{tag}")
+
+
+def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = warehouse or default_warehouse(spark, source_dir)
+    report, _ = loads.load_bronze(spark, wh, read_extract_lines(spark, source_dir))
+    return report
+
+
+def extract_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.extract_rejects(read_extract_lines(spark, source_dir))
+
+
+def load_silver(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = warehouse or default_warehouse(spark, source_dir)
+    return loads.load_silver(spark, wh, lambda t: read_raw(spark, source_dir, t))
+
+
+def publish_gold(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = warehouse or default_warehouse(spark, source_dir)
+    loads.load_silver(spark, wh, lambda t: read_raw(spark, source_dir, t))
+    return loads.publish_gold(spark, wh)
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = warehouse or default_warehouse(spark, source_dir)
+    return loads.warehouse_refresh(spark, wh, read_extract_lines(spark, source_dir))
+
+
+def load_audit(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = warehouse or default_warehouse(spark, source_dir)
+    return loads.load_audit(spark, wh, lambda t: read_raw(spark, source_dir, t))
+
+
+def load_failures(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = warehouse or default_warehouse(spark, source_dir)
+    return loads.load_failures(spark, wh, lambda t: read_raw(spark, source_dir, t))
+
+
+def customer_upsert(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Start from the raw customer table, then upsert every delivered
+    customer extract file."""
+    wh = warehouse or default_warehouse(spark, source_dir)
+    wh.create_layers()
+    state = wh.table("silver", "customer_state")
+    if wh.exists("silver", "customer_state"):
+        spark.sql(f"TRUNCATE TABLE {state}")
+    merges.customer_upsert(wh, read_raw(spark, source_dir, "crm_cst_info"))
+    batch = merges.extract_batch(read_extract_lines(spark, source_dir), "crm_cst_info")
+    return merges.customer_upsert(wh, batch)
+
+
+def product_history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    batch = merges.extract_batch(read_extract_lines(spark, source_dir), "crm_prd_info")
+    return merges.product_history_merge(read_raw(spark, source_dir, "crm_prd_info"), batch)
+
+
+def incremental_sales_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    wh = warehouse or default_warehouse(spark, source_dir)
+    return merges.incremental_sales_load(
+        wh, read_raw(spark, source_dir, "crm_sales_details"), read_extract_lines(spark, source_dir)
+    )

@@ -91,7 +91,7 @@ def ordered_prefix(
             bucket = _bucket_expr(F.struct(*[F.col(n) for n in sort_names]), bounds, 0, len(bounds))
     if bucket is None:
         # The row count was checked to fit one task: number it directly.
-        return _single_task_prefix(base, order, df.columns, row_number, rank, running_sums)
+        return remember_rows(_single_task_prefix(base, order, df.columns, row_number, rank, running_sums), total)
     keyed = base.withColumn("_bucket", bucket)
     within = Window.partitionBy("_bucket").orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -124,7 +124,9 @@ def ordered_prefix(
         result = result.withColumn(
             out, F.when(prior.isNull(), current).when(current.isNull(), prior).otherwise(prior + current)
         )
-    return result.select(*df.columns, *[c for c in (row_number, rank) if c], *running_sums)
+    return remember_rows(
+        result.select(*df.columns, *[c for c in (row_number, rank) if c], *running_sums), total
+    )
 
 
 def _single_task_prefix(base, order, columns, row_number, rank, running_sums):
@@ -166,13 +168,33 @@ def assign_dense_key(
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+def remember_rows(df: DataFrame, rows: int) -> DataFrame:
+    """Note on ``df`` that it holds exactly ``rows`` rows (already counted)."""
+    df._known_rows = rows
+    return df
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows.
+
+    Uses a row count noted by :func:`remember_rows` when there is one, else
+    counts at most ``max_rows + 1`` rows.
+    """
+    known = getattr(df, "_known_rows", None)
+    if known is not None:
+        return known <= max_rows
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int, *, size_of: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast only after checking that ``df`` has at most ``max_rows``.
 
-    Larger inputs are returned unhinted, leaving a shuffle join (with
-    adaptive skew splitting) to Spark.
+    ``size_of`` names a DataFrame with at least as many rows as ``df`` to
+    check instead (for example the table ``df`` projects). Larger inputs are
+    returned unhinted, leaving a shuffle join (with adaptive skew splitting)
+    to Spark.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if fits(size_of if size_of is not None else df, max_rows):
         return F.broadcast(df)
     return df
 

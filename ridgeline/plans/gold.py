@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.cleaning import match_key, prefer_unless_unknown
 from ridgeline.operators.history import current_rows
-from ridgeline.operators.keys import assign_dense_key, broadcast_if_small
+from ridgeline.operators.keys import assign_dense_key, broadcast_if_small, remember_rows
 
 # Largest product dimension or category lookup that is broadcast.
 PRODUCT_BROADCAST_ROWS = 2_000_000
@@ -114,7 +114,7 @@ def dim_customers(
     )
     kwargs = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
     keyed = assign_dense_key(rows, CUSTOMER_COLUMNS, "customer_key", **kwargs)
-    return keyed.select("customer_key", *CUSTOMER_COLUMNS)
+    return remember_rows(keyed.select("customer_key", *CUSTOMER_COLUMNS), keyed._known_rows)
 
 
 def products_with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def dim_products(
     ]
     kwargs = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
     keyed = assign_dense_key(rows, order, "product_key", **kwargs)
-    return keyed.select("product_key", *PRODUCT_COLUMNS)
+    return remember_rows(keyed.select("product_key", *PRODUCT_COLUMNS), keyed._known_rows)
 
 
 def lookup_product_key(
@@ -177,6 +177,7 @@ def lookup_product_key(
     lookup = broadcast_if_small(
         dim_products.select(match_key("product_number").alias("_pk"), "product_key", *attrs),
         PRODUCT_BROADCAST_ROWS,
+        size_of=dim_products,
     )
     return sales.withColumn("_pk", match_key("sls_prd_key")).join(lookup, "_pk", "left").drop("_pk")
 

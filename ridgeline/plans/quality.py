@@ -26,6 +26,7 @@ def with_match_flags(lines: DataFrame, dim_products: DataFrame, dim_customers: D
         dim_products.select(C.match_key("product_number").alias("_pk")).distinct()
         .withColumn("_pm", F.lit(True)),
         PRODUCT_BROADCAST_ROWS,
+        size_of=dim_products,
     )
     customer_keys = (
         dim_customers.select(F.col("customer_id").alias("sls_cust_id")).distinct().withColumn("_cm", F.lit(True))

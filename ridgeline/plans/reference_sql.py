@@ -1,6 +1,6 @@
 """Reference SQL for the jobs, used to test them against an independent engine.
 
-Each ``<name>.sql`` file beside the job modules states, in plain SQL over the
+Each ``<name>.sql`` file beside the job's module states, in plain SQL over the
 raw tables (DuckDB dialect), what the job of that name returns. A file may
 read other jobs by name; :func:`statement` inlines them as common table
 expressions so the result is one self-contained query.
@@ -12,18 +12,23 @@ import re
 from functools import cache
 from pathlib import Path
 
-SQL_DIR = Path(__file__).resolve().parent
+PACKAGE_DIR = Path(__file__).resolve().parent.parent
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {p.stem: p for p in sorted(PACKAGE_DIR.rglob("*.sql"))}
 
 
 @cache
 def available() -> tuple[str, ...]:
     """Names of the jobs that have reference SQL."""
-    return tuple(sorted(p.stem for p in SQL_DIR.glob("*.sql")))
+    return tuple(sorted(_files()))
 
 
 @cache
 def _body(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    text = _files()[name].read_text()
     lines = [line for line in text.splitlines() if not line.lstrip().startswith("--")]
     return "\n".join(lines).strip().rstrip(";")
 

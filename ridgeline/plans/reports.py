@@ -87,7 +87,7 @@ def product_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
         sum0("quantity").alias("units"),
         sum0("sales_amount").alias("revenue"),
     )
-    grand_total = fact.agg(F.sum("sales_amount")).scalar()
+    grand_total = per_key.agg(F.sum("revenue")).scalar()
     dims = dim_products.select("product_key", "product_number", "category")
     rows = dims.join(per_key, "product_key", "full").select(
         "product_key",
@@ -144,14 +144,15 @@ def sales_trends(fact: DataFrame) -> DataFrame:
 def revenue_by_country(fact_with_country: DataFrame) -> DataFrame:
     """Revenue, orders, buying customers, units and revenue share per customer
     country; facts without a customer or country fall in the NULL row."""
-    grand_total = fact_with_country.agg(F.sum("sales_amount")).scalar()
-    return fact_with_country.groupBy("country").agg(
+    per = fact_with_country.groupBy("country").agg(
         F.count_distinct("order_number").alias("orders"),
         F.count_distinct("customer_key").alias("customers"),
         total("quantity").alias("units"),
         total("sales_amount").alias("revenue"),
-    ).select("country", "orders", "customers", "units", "revenue",
-             ratio(F.col("revenue"), grand_total).alias("revenue_share"))
+    )
+    grand_total = per.agg(F.sum("revenue")).scalar()
+    return per.select("country", "orders", "customers", "units", "revenue",
+                      ratio(F.col("revenue"), grand_total).alias("revenue_share"))
 
 
 def revenue_rollup_category(fact_with_category: DataFrame) -> DataFrame:
