@@ -15,8 +15,9 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridgeline.plans import gold, loads, merges, quality, reports
+from ridgeline.plans import analytics, gold, loads, merges, quality, reports
 from ridgeline.plans.star import Star
 from ridgeline.sources import extracts
 from ridgeline.sources.catalog import Warehouse
@@ -306,3 +307,56 @@ def incremental_sales_load(spark: SparkSession, source_dir: str, warehouse: Ware
     return merges.incremental_sales_load(
         wh, read_raw(spark, source_dir, "crm_sales_details"), read_extract_lines(spark, source_dir)
     )
+
+
+# Analytics.
+
+
+def sales_margin_asof(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return analytics.sales_margin_asof(star.sales, star.products)
+
+
+def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.basket_pairs(_star(spark, source_dir).fact_sales)
+
+
+def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.association_rules(_star(spark, source_dir).fact_sales)
+
+
+def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_monthly_customers(_star(spark, source_dir).fact_sales)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_order_value_quantiles(reports.order_summary(_star(spark, source_dir).fact_sales))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_top_products(_star(spark, source_dir).sales)
+
+
+def stratified_sales_sample(
+    spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    star = _star(spark, source_dir)
+    drawn = star.sales.withColumn("_draw", F.rand(seed))
+    keyed = gold.lookup_customer_key(
+        gold.lookup_product_key(drawn, star.dim_products, ("category",)), star.dim_customers
+    )
+    fact = keyed.select(
+        F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
+        F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),
+        F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
+        F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"), "category", "_draw",
+    )
+    return analytics.stratified_sales_sample(fact, fraction, seed)
+
+
+def copurchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.copurchase_components(_star(spark, source_dir).fact_sales)
+
+
+def product_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_pagerank(_star(spark, source_dir).fact_sales)
