@@ -17,11 +17,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.plans import analytics, gold, loads, merges, quality, reports
+from ridgeline.plans import analytics, gold, loads, merges, models, quality, reports
 from ridgeline.plans.star import Star
 from ridgeline.sources import extracts
 from ridgeline.sources.catalog import Warehouse
-from ridgeline.sources.raw import read_extract_lines, read_raw
+from ridgeline.sources.raw import raw_path, read_extract_lines, read_raw
+from ridgeline.streaming import sales as sales_streams
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -230,6 +231,10 @@ def revenue_yoy_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_yoy_by_category(_star(spark, source_dir).fact_with(product_attrs=("category",)))
 
 
+def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.shipping_lead_times(_star(spark, source_dir).sales)
+
+
 def inactive_products(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
     return reports.inactive_products(star.fact_sales, star.dim_products, star.as_of)
@@ -360,3 +365,49 @@ def copurchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.product_pagerank(_star(spark, source_dir).fact_sales)
+
+
+# Streaming. Sinks live in the warehouse of the source folder; progress is
+# kept under the session's checkpoint folder (or the warehouse when unset).
+
+
+def _stream_paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str, str]:
+    wh = default_warehouse(spark, source_dir)
+    checkpoints = spark.conf.get("spark.checkpoint.dir", None) or f"{wh.root}/_checkpoints"
+    return source_dir, f"{wh.root}/stream/{name}", f"{checkpoints.rstrip('/')}/{wh.name}/{name}"
+
+
+# The landed sales files among the raw tables.
+SALES_GLOB = os.path.basename(raw_path("", "crm_sales_details"))
+
+
+def streaming_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, source_dir, "silver_sales")
+    return sales_streams.streaming_silver_sales(spark, *paths, file_glob=SALES_GLOB)
+
+
+def streaming_sales_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, source_dir, "sales_dedup")
+    return sales_streams.streaming_sales_dedup(spark, *paths, file_glob=SALES_GLOB)
+
+
+def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, source_dir, "daily_revenue")
+    return sales_streams.streaming_daily_revenue(spark, *paths, file_glob=SALES_GLOB)
+
+
+# Models.
+
+
+def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return models.customer_kmeans_segments(star.fact_sales, star.as_of)
+
+
+def repurchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    scores, _ = models.repurchase_propensity(_star(spark, source_dir).fact_sales)
+    return scores
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.revenue_forecast(_star(spark, source_dir).fact_with(product_attrs=("category",)))

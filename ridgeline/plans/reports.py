@@ -523,3 +523,23 @@ def inactive_products(
         "product_key", "product_number", "category", "last_sale_date",
         F.coalesce(F.col("_rev"), F.lit(0)).cast("bigint").alias("lifetime_revenue"),
     )
+
+
+def shipping_lead_times(sales: DataFrame) -> DataFrame:
+    """Per order month of silver lines: lead time from order to shipment,
+    shipments before the order, late shipments and missing due dates."""
+    o, s, d = F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt")
+    lead = F.datediff(s, o)
+    return (
+        sales.where(o.isNotNull())
+        .groupBy(month_of("sls_order_dt").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(s).alias("dated_lines"),
+            F.avg(lead).cast("double").alias("avg_ship_days"),
+            F.max(lead).cast("int").alias("max_ship_days"),
+            F.count(F.when(s < o, 1)).alias("shipped_before_order"),
+            F.count(F.when(s.isNotNull() & d.isNotNull() & (s > d), 1)).alias("late_lines"),
+            F.count(F.when(d.isNull(), 1)).alias("missing_due"),
+        )
+    )

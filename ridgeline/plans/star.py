@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline.plans import gold, silver
-from ridgeline.sources.raw import read_raw
+from ridgeline.sources.raw import read_raw, spread
 
 
 class Star:
@@ -36,7 +36,12 @@ class Star:
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, **kwargs) -> Star:
         """A star over the raw Parquet tables in ``source_dir``."""
-        return cls(lambda table: read_raw(spark, source_dir, table), **kwargs)
+        def scan(table: str) -> DataFrame:
+            df = read_raw(spark, source_dir, table)
+            # The sales lines are the one table large enough to need all cores.
+            return spread(df) if table == "crm_sales_details" else df
+
+        return cls(scan, **kwargs)
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame], **kwargs) -> Star:

@@ -25,6 +25,19 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, *, landed: bool =
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table delivered as one large unsplittable file (a single row group)
+    would otherwise run every map-side step in one task. Well-split input,
+    the normal case at scale, is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read the raw text lines of delivered CSV extract files."""
     return spark.read.parquet(raw_path(source_dir, "extract_lines")).select(
