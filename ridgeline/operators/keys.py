@@ -48,6 +48,7 @@ def ordered_prefix(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
     seed: int = 7,
+    total: int | None = None,
 ) -> DataFrame:
     """Global row numbers, ranks and running sums over a total order, in parallel.
 
@@ -65,7 +66,8 @@ def ordered_prefix(
     is numbered by its own task, and the totals of earlier buckets (one row
     per bucket, broadcast) are added. The bucket count follows the row count,
     so no task handles more than about ``rows_per_bucket`` rows unless a
-    single key value holds more.
+    single key value holds more. ``total`` passes a known row count of
+    ``df`` to skip counting it.
     """
     running_sums = running_sums or {}
     sort_names = [f"_sort{i}" for i in range(len(keys))]
@@ -74,7 +76,7 @@ def ordered_prefix(
     ]
     base = df.select("*", *sort_exprs)
     order = [F.asc_nulls_first(n) for n in sort_names]
-    total = df.count()
+    total = df.count() if total is None else total
     buckets = max(1, min(max_buckets, math.ceil(total / rows_per_bucket)))
     bucket = None
     if buckets > 1:

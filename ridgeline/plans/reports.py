@@ -280,9 +280,9 @@ def rfm_segments(fact: DataFrame, as_of: dt.date | None = None, **bucketing) ->
     )
     n = per.count()
     # Worse recency is larger, so rank it descending; the others ascending.
-    scored = ordered_prefix(per, [("recency_days", False)], rank="_r", **bucketing)
-    scored = ordered_prefix(scored, [("frequency", True)], rank="_f", **bucketing)
-    scored = ordered_prefix(scored, [("monetary", True)], rank="_m", **bucketing)
+    scored = ordered_prefix(per, [("recency_days", False)], rank="_r", total=n, **bucketing)
+    scored = ordered_prefix(scored, [("frequency", True)], rank="_f", total=n, **bucketing)
+    scored = ordered_prefix(scored, [("monetary", True)], rank="_m", total=n, **bucketing)
 
     def score(rank_col: str) -> Column:
         return (F.lit(1) + F.floor(F.lit(5) * (F.col(rank_col) - 1) / F.lit(max(n, 1)))).cast("int")
