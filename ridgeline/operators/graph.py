@@ -1,120 +1,127 @@
-"""Co-purchase graph algorithms as iterated DataFrame joins.
-
-Connected components never materialise product pairs: each order links its
-products to the order's smallest product (a star), which connects exactly
-the same products, with one edge per (order, product). Labels then
-propagate as the minimum over neighbours until no label changes.
-
-PageRank runs power iterations on the weighted pair graph. Each iteration is
-a join of the rank vector with the edge list and an aggregation. Every
-iteration's result is checkpointed to the shared checkpoint folder, so plans
-do not grow with the iteration count and an executor loss recomputes at most
-one iteration.
+"""Graph algorithms as iterated DataFrame joins.
+
+Connected components alternate large-star and small-star steps, which link
+every node to the smallest node near it and settle in a number of passes
+that grows with the logarithm of the graph's size. Co-purchase graphs never
+materialise product pairs: each order links its products to the order's
+smallest product, which connects exactly the same products.
+
+PageRank runs power iterations on the weighted pair graph. Each pass is
+stored in the shared checkpoint folder and the pass before it is deleted,
+so plans and storage stay small and a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.session import checkpoint_dir
+from ridgeline.operators.scratch import Scratch
 
 
-def _cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the session's shared checkpoint folder
-    (``spark.checkpoint.dir``; when unset, a folder under the warehouse)."""
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark, fallback=spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
-    spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+def components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of an undirected graph.
 
-
-def star_edges(items: DataFrame) -> DataFrame:
-    """Undirected edges linking each order's products to its smallest one,
-    plus a self-loop per product so isolated products keep a node."""
-    order_min = items.groupBy("order_number").agg(F.min("product_key").alias("hub"))
-    linked = items.join(order_min, "order_number").select(
-        F.col("product_key").alias("src"), F.col("hub").alias("dst")
+    ``edges`` has two columns of one sortable type, in any direction;
+    repeated edges and self-loops are allowed and rows with a null end are
+    ignored. The component is the smallest node that can be reached. Runs
+    until nothing changes. Every step is an aggregation or a join on a node,
+    so a node with very many neighbours is split like any other skewed key.
+    """
+    scratch = Scratch(edges.sparkSession)
+    left, right = edges.columns
+    ends = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a is not null and b is not null")
+    loops = ends.where("a = b").select(F.col("a").alias("node")).distinct()
+    current, before = scratch.store(_downhill(ends)), None
+    while True:
+        state = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
+            break
+        before, last = state, current
+        current = scratch.store(_small_star(_large_star(current)))
+        scratch.drop(last)
+    linked = current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
-    both = linked.unionByName(linked.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
+    alone = loops.join(linked, "node", "left_anti").select("node", F.col("node").alias("component"))
+    return linked.unionByName(alone)
+
+
+def _downhill(ends: DataFrame) -> DataFrame:
+    """Each edge once, from its larger end ``a`` to its smaller end ``b``."""
+    return ends.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    hubs = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("hub"))
+    return both.where("b > a").join(hubs, "a").select(F.col("b").alias("a"), F.col("hub").alias("b")).distinct()
 
 
-def connected_components(items: DataFrame, max_iterations: int = 100) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    hubs = edges.groupBy("a").agg(F.min("b").alias("hub"))
+    moved = edges.join(hubs, "a").where("b != hub").select(F.col("b").alias("a"), F.col("hub").alias("b"))
+    return moved.unionByName(hubs.select("a", F.col("hub").alias("b"))).distinct()
+
+
+def connected_components(items: DataFrame) -> DataFrame:
     """``product_key, component, component_size`` where the component is the
     smallest product key connected through shared orders."""
-    edges = star_edges(items)
-    edges = _cut_lineage(edges)
-    labels = _cut_lineage(edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_iterations):
-        proposed = (
-            edges.join(labels.select(F.col("node").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("candidate"))
-        )
-        updated = labels.join(proposed, "node", "left").select(
-            "node", F.least("label", F.coalesce("candidate", "label")).alias("label")
-        )
-        updated = _cut_lineage(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("product_key"), F.col("label").alias("component"), "component_size"
-    )
+    hubs = items.groupBy("order_number").agg(F.min("product_key").alias("hub"))
+    labels = components(items.join(hubs, "order_number").select("product_key", "hub"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("product_key"), "component", "component_size")
 
 
 def pagerank(
-    nodes: DataFrame,
-    weighted_edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    max_iterations: int = 200,
+    nodes: DataFrame, weighted_edges: DataFrame, damping: float = 0.85, relative_error: float = 1e-4
 ) -> DataFrame:
-    """Stationary PageRank on an undirected weighted graph.
+    """Stationary PageRank ``node, rank`` on an undirected weighted graph.
 
     ``nodes`` has ``node``; ``weighted_edges`` has ``a, b, w`` once per
     unordered pair. Rank mass of nodes without neighbours is spread evenly.
-    Iterates until the largest change is below ``tolerance``.
+
+    After a pass that moved a total mass of ``delta``, the distance to the
+    limit is at most ``delta * damping / (1 - damping)``, and no rank is
+    below ``(1 - damping) / n``. Iterating until their ratio is below
+    ``relative_error`` therefore bounds the relative error of every rank.
     """
+    scratch = Scratch(nodes.sparkSession)
     n = nodes.count()
+    if not n:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     directed = weighted_edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
         weighted_edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")
     )
     out_weight = directed.groupBy("src").agg(F.sum("w").alias("total_w"))
-    transitions = _cut_lineage(
+    transitions = scratch.store(
         directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p"))
     )
-    has_out = _cut_lineage(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("_out")))
-    ranks = _cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("rank")))
-    dangling = ranks.join(has_out, "node", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    base = (1.0 - damping) / n
-    for _ in range(max_iterations):
+    linked = transitions.select(F.col("src").alias("node"), F.lit(True).alias("linked")).distinct()
+    ranks = scratch.store(nodes.select("node").join(linked, "node", "left").withColumn("rank", F.lit(1.0 / n)))
+    loose = F.coalesce(F.sum(F.when(F.col("linked").isNull(), F.col("rank"))), F.lit(0.0))
+    dangling = ranks.agg(loose).first()[0]
+    target = relative_error * (1 - damping) ** 2 / (n * damping)
+    # The mass that moves shrinks by the damping factor at least in every pass.
+    for _ in range(math.ceil(math.log(target / 2) / math.log(damping)) + 1):
         flow = (
             transitions.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        updated = ranks.select("node").join(flow, "node", "left").select(
-            "node",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-        )
-        updated = _cut_lineage(updated)
-        # One pass gives both the largest change and the next dangling mass.
-        delta, dangling = (
-            updated.join(ranks.withColumnRenamed("rank", "_old"), "node")
-            .join(has_out, "node", "left")
-            .agg(
-                F.max(F.abs(F.col("rank") - F.col("_old"))),
-                F.coalesce(F.sum(F.when(F.col("_out").isNull(), F.col("rank"))), F.lit(0.0)),
+        rank = F.lit((1 - damping) / n) + damping * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))
+        last = ranks
+        ranks = scratch.store(
+            last.select("node", "linked", F.col("rank").alias("was")).join(flow, "node", "left").select(
+                "node", "linked", rank.alias("rank"), F.abs(rank - F.col("was")).alias("moved")
             )
-            .first()
         )
-        ranks = updated
-        if delta is None or delta < tolerance:
-            break
-    return ranks
+        scratch.drop(last)
+        delta, dangling = ranks.agg(F.sum("moved"), loose).first()
+        if delta <= target:
+            return ranks.select("node", "rank")
+    raise ArithmeticError(f"ranks still move by {delta:g} a pass; {target:g} is needed for the relative error")

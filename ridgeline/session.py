@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC business dates, adaptive execution for
@@ -43,20 +45,21 @@ def build_session(
     return spark
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which the driver and all
+    executors must share.
 
-    ``fallback`` is used (and installed) only when the session names none,
-    as in local tests.
+    A session with a local master that names none gets a new temporary
+    folder. On a cluster that would lose data, so the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback was given")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    folder = tempfile.mkdtemp(prefix="ridgeline-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
