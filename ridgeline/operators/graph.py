@@ -33,27 +33,25 @@ def components(edges: DataFrame) -> DataFrame:
     scratch = Scratch(edges.sparkSession)
     left, right = edges.columns
     ends = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a is not null and b is not null")
-    loops = ends.where("a = b").select(F.col("a").alias("node")).distinct()
-    current, before = scratch.store(_downhill(ends)), None
+    given = scratch.store(ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges_once = current = given.where("a > b")
+    before = None
     while True:
         state = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             break
         before, last = state, current
         current = scratch.store(_small_star(_large_star(current)))
-        scratch.drop(last)
+        if last is not edges_once:
+            scratch.drop(last)
     linked = current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
-    alone = loops.join(linked, "node", "left_anti").select("node", F.col("node").alias("component"))
+    loops = given.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("component"))
+    alone = loops.join(linked, "node", "left_anti")
     return linked.unionByName(alone)
 
 
-def _downhill(ends: DataFrame) -> DataFrame:
-    """Each edge once, from its larger end ``a`` to its smaller end ``b``."""
-    return ends.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
