@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.llm.prefilter import Marks
 from ridgeline.llm.words import WORD_BASE, Rolling, blocks, mix, scan
 from ridgeline.operators.graph import components
 from ridgeline.operators.scratch import Scratch
@@ -72,8 +73,8 @@ def _signatures(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _parity(grams: np.ndarray) -> bytes:
-    """One bit for each of at least eight times as many parts as shingles."""
-    parts = 1 << max(6, int(len(grams)).bit_length() + 3)
+    """One bit for each of at least four times as many parts as shingles."""
+    parts = 1 << max(6, int(len(grams)).bit_length() + 2)
     odd = np.bincount((grams & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -301,8 +302,11 @@ def near_duplicates(
         pairs = pairs.mapInArrow(_close_enough(threshold), "a long, b long")
         for side in "ab":
             pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("text_key").alias(f"key_{side}")), side)
+        pairs = scratch.store(pairs)
+        keys = pairs.select(F.explode(F.array("key_a", "key_b")).alias("key")).select("key.*")
+        wanted = Marks(keys, "doc_id", "twin").split(texts, "doc_id", "twin")
         for side in "ab":
-            source = texts.select(
+            source = wanted.select(
                 F.struct("doc_id", "twin").alias(f"key_{side}"), F.col("text").alias(f"text_{side}")
             )
             pairs = pairs.join(source, f"key_{side}")
