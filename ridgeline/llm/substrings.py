@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridgeline.llm.prefilter import Marks
 from ridgeline.llm.words import OTHER_BASE, WORD_BASE, Rolling, blocks, mix, scan
 from ridgeline.operators.scratch import Scratch
 
@@ -144,6 +145,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, anchor: int = 12) -> DataF
     """
     scratch = Scratch(docs.sparkSession)
     docs = docs.drop("n_words", "n_removed", "kept_text", "_twin", "_spans")
+    given = docs.schema
     texts = docs.select("doc_id", F.hash("text").alias("twin"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     key = f"doc_id {id_type}, twin int, span long"
@@ -159,19 +161,25 @@ def remove_repeats(docs: DataFrame, window: int = 35, anchor: int = 12) -> DataF
     settled = spans.join(kinds.where("n > 1"), ["anchor", "whole"], "left_semi").select("doc_id", "twin", "span")
     varied = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     expanded = _per_text(kinds.join(varied, "anchor", "left_semi").select("one.*"), "spans")
+    expanded = scratch.store(expanded)
+    wanted = Marks(expanded, "_of", "_twin").split(texts, "doc_id", "twin").dropDuplicates(["doc_id", "twin"])
     windows = scratch.store(
-        _beside(texts.dropDuplicates(["doc_id", "twin"]), expanded, "inner")
+        _beside(wanted, expanded, "inner")
         .select("doc_id", "twin", "text", "spans")
         .mapInArrow(_windows(window), f"{key}, w1 long, w2 long")
     )
     twice = windows.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     found = windows.join(twice, ["w1", "w2"], "left_semi").select("doc_id", "twin", "span")
 
-    cuts = _per_text(settled.unionByName(found), "_spans")
+    cuts = scratch.store(_per_text(settled.unionByName(found), "_spans"))
+    marks, docs = Marks(cuts, "_of", "_twin"), docs.withColumn("_twin", F.hash("text"))
     schema = T.StructType(
-        [*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())]
+        [*given, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())]
     )
-    return _beside(docs.withColumn("twin", F.hash("text")), cuts, "left").select(*docs.columns, "_spans").mapInArrow(_cut(window, docs.columns), schema)
+    names = [c for c in docs.columns if c != "_twin"]
+    touched = _beside(marks.split(docs, "doc_id", "_twin").withColumnRenamed("_twin", "twin"), cuts, "left")
+    others = marks.split(docs, "doc_id", "_twin", marked=False).withColumn("_spans", F.lit(None).cast("array<bigint>"))
+    return touched.select(*names, "_spans").unionByName(others.select(*names, "_spans")).mapInArrow(_cut(window, names), schema)
 
 
 def _per_text(spans: DataFrame, name: str) -> DataFrame:
