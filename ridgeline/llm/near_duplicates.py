@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.prefilter import Marks
@@ -294,12 +294,13 @@ def near_duplicates(
         )
     )
 
-    def verify(pairs: DataFrame) -> DataFrame:
+    def passing(pairs: DataFrame) -> DataFrame:
         for side in "ab":
-            pairs = pairs.join(
-                nodes.select(*(F.col(c).alias(n) for c, n in ((("node", side)), ("size", f"size_{side}"), ("parity", f"parity_{side}")))), side
-            )
-        pairs = pairs.mapInArrow(_close_enough(threshold), "a long, b long")
+            of = {"node": side, "size": f"size_{side}", "parity": f"parity_{side}"}
+            pairs = pairs.join(nodes.select(*(F.col(c).alias(n) for c, n in of.items())), side)
+        return pairs.mapInArrow(_close_enough(threshold), "a long, b long")
+
+    def verified(pairs: DataFrame) -> DataFrame:
         for side in "ab":
             pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("text_key").alias(f"key_{side}")), side)
         pairs = scratch.store(pairs)
@@ -318,7 +319,7 @@ def near_duplicates(
         .groupBy("node").agg(F.max(F.struct("shared", "lead")).alias("best"))
         .select(F.col("node").alias("a"), F.col("best.lead").alias("b"))
     )
-    links = scratch.store(verify(closest))
+    links = scratch.store(verified(passing(closest)))
     near = scratch.store(components(links))
 
     def labelled(rows: DataFrame, node: str, label: str) -> DataFrame:
@@ -348,9 +349,18 @@ def near_duplicates(
         .distinct()
         .join(closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
-    pairs = scratch.store(pairs)
-    links = links.unionByName(verify(pairs))
-    groups = components(links)
+    # Each text has a few pairs verified at a time, four times as many in each
+    # turn. What they link needs no further pairs.
+    turn = F.row_number().over(Window.partitionBy("a").orderBy("b"))
+    pairs = scratch.store(passing(pairs).withColumn("turn", F.ceil(F.log(4.0, 3 * turn + 1)).cast("int")))
+    groups = near
+    for k in range(1, (pairs.agg(F.max("turn")).first()[0] or 0) + 1):
+        left = pairs.where(F.col("turn") == k)
+        for side in "ab":
+            known = groups.select(F.col("node").alias(side), F.col("component").alias(f"at_{side}"))
+            left = left.join(known, side, "left").withColumn(f"at_{side}", F.coalesce(f"at_{side}", side))
+        links = links.unionByName(scratch.store(verified(left.where("at_a != at_b").select("a", "b"))))
+        groups = scratch.store(components(links))
     labels = scratch.store(
         profiles.select("doc_id", "size", "node").join(groups, "node", "left")
         .select("doc_id", "size", F.when(F.col("size") > 0, F.coalesce("component", "node")).alias("component"))
