@@ -6,10 +6,11 @@ registered in the session catalog under ``<name>_<layer>.<table>``, so a
 new session re-registers existing data instead of colliding with it. The
 root should be shared storage on a cluster (the warehouse folder).
 
-A full refresh first writes the new rows to a staging folder of the run
-and only then replaces the table from it, so a failing transformation never
-leaves a half-written or empty table. Rows are always written by column
-name, never by position.
+A full refresh writes a new version of the table once, to a folder of its
+own, and then switches the table to it. A load that fails at any point leaves
+the table with its previous rows. A version counts once Spark has marked it
+complete, so a new session finds the newest one. Versions of earlier runs stay
+in storage until whoever runs the warehouse expires them.
 """
 
 from __future__ import annotations
@@ -108,13 +109,33 @@ class Warehouse:
     ) -> str:
         """Register the stored table (creating it empty if new)."""
         name = self.table(layer, table)
-        partition = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{partition} "
-            f"LOCATION '{self.location(layer, table)}'"
-        )
+        if not self.exists(layer, table):
+            self._register(name, schema, self._newest_version(layer, table) or self.location(layer, table), partitioned_by)
         return name
 
+    def _register(self, name: str, schema: T.StructType, path: str, partitioned_by: tuple[str, ...] = ()) -> None:
+        partition = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{partition} LOCATION '{path}'")
+        files, folder = self._folder(path)
+        if partitioned_by and files.exists(folder):
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+    def _folder(self, path: str):
+        """The file system of a path, and the path on it."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+
+    def _versions(self, layer: str, table: str) -> str:
+        return f"{self.root.rstrip('/')}/_versions/{layer}/{table}"
+
+    def _newest_version(self, layer: str, table: str) -> str | None:
+        """The newest complete version of a table, if it has any."""
+        files, folder = self._folder(self._versions(layer, table))
+        if not files.exists(folder):
+            return None
+        done = files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS"))
+        return max((str(f.getPath().getParent().toString()) for f in done), default=None)
+
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.table(layer, table))
 
@@ -123,10 +144,8 @@ class Warehouse:
 
     def _remove_staging(self, path: str) -> None:
         """Delete a staging folder this run created."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        fs.delete(hadoop_path, True)
+        files, folder = self._folder(path)
+        files.delete(folder, True)
 
     def stage(self, df: DataFrame, schema: T.StructType, *parts: str) -> tuple[DataFrame, int]:
         """Write ``df`` (columns by name, cast to ``schema``) to a staging
@@ -140,20 +159,26 @@ class Warehouse:
     def full_refresh(self, layer: str, table: str, df: DataFrame, schema: T.StructType) -> int:
         """Replace all rows of a stored table with ``df``; returns rows written.
 
-        The rows are staged first; if computing them fails the table keeps
-        its previous rows. Rerunning with the same input gives the same table.
+        The table takes on ``schema``, also if it had another one. If the
+        write fails the table keeps its previous rows. Rerunning with the same
+        input gives the same table.
         """
-        name = self.ensure_table(layer, table, schema)
-        view = f"staged_{uuid.uuid4().hex}"
+        path = f"{self._versions(layer, table)}/{utc_now():%Y%m%dT%H%M%S%f}-{self.run_id}"
+        counter = Observation(f"rows_{uuid.uuid4().hex}")
+        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         try:
-            staged, rows = self.stage(df, schema, layer, table)
-            staged.createOrReplaceTempView(view)
-            self.spark.sql(f"INSERT OVERWRITE TABLE {name} BY NAME SELECT * FROM {view}")
-        finally:
-            self.spark.catalog.dropTempView(view)
-            self._remove_staging(self.staging(layer, table))
+            typed.observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        except Exception:
+            self._remove_staging(path)
+            raise
+        name = self.table(layer, table)
+        if self.exists(layer, table) and _ddl(self.spark.table(name).schema) == _ddl(schema):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self._register(name, schema, path)
         self.spark.catalog.refreshTable(name)
-        return rows
+        return int(counter.get["rows"])
 
     def publish_view(self, layer: str, view: str, sql: str) -> str:
         """Create or replace a named view over stored tables."""
@@ -164,10 +189,14 @@ class Warehouse:
     # Load audit.
 
     def audit_table(self) -> str:
-        return self.ensure_table("meta", "load_audit", AUDIT_SCHEMA)
+        return self.ensure_table("meta", "load_audit", AUDIT_SCHEMA, ("run_id",))
 
     def append_audit(self, entries: list[AuditEntry]) -> None:
-        """Append audit rows for this run (a handful of rows per load)."""
+        """Append audit rows for this run (a handful of rows per load).
+
+        Each run writes to its own partition folder, so loads that overlap
+        never touch each other's files.
+        """
         name = self.audit_table()
         rows = [
             (
@@ -187,12 +216,10 @@ class Warehouse:
             for e in entries
         ]
         df = self.spark.createDataFrame(rows, AUDIT_SCHEMA)
-        view = f"audit_{uuid.uuid4().hex}"
-        df.createOrReplaceTempView(view)
-        try:
-            self.spark.sql(f"INSERT INTO {name} BY NAME SELECT * FROM {view}")
-        finally:
-            self.spark.catalog.dropTempView(view)
+        df.drop("run_id").coalesce(1).write.mode("append").parquet(
+            f"{self.location('meta', 'load_audit')}/run_id={self.run_id}"
+        )
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (run_id = '{self.run_id}')")
         self.spark.catalog.refreshTable(name)
 
     def audit_rows(self, run_id: str | None = None) -> DataFrame:

@@ -4,15 +4,17 @@ that change nothing, and exactly-once file appends."""
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridgeline import jobs
 from ridgeline.plans import loads, merges
-from ridgeline.sources.catalog import Warehouse
+from ridgeline.sources.catalog import AuditEntry, Warehouse
 from ridgeline.sources.raw import read_raw
 
-from conftest import as_bag, data_dir
+from comparison import as_bag, data_dir
 
 
 def _warehouse(spark, scratch) -> Warehouse:
@@ -104,3 +106,36 @@ def test_customer_upsert_is_idempotent(spark, scratch):
 
     union = raw.unionByName(batch.select(*raw.columns))
     assert once == as_bag(silver_customers(union).collect())
+
+
+def test_a_failed_write_keeps_the_previous_rows(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh_failed_write", name="failed_write")
+    wh.create_layers()
+    schema = spark.range(3).schema
+    assert wh.full_refresh("silver", "numbers", spark.range(3), schema) == 3
+    broken = spark.range(5).select(F.when(F.col("id") == 4, F.raise_error("broken row").cast("long")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="broken row"):
+        wh.full_refresh("silver", "numbers", broken, schema)
+    assert wh.read("silver", "numbers").count() == 3
+
+
+def test_a_refresh_applies_a_changed_schema(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh_schema", name="changed_schema")
+    wh.create_layers()
+    wh.full_refresh("silver", "numbers", spark.range(3), spark.range(3).schema)
+    wider = spark.range(2).withColumn("name", F.lit("x"))
+    wh.full_refresh("silver", "numbers", wider, wider.schema)
+    assert wh.read("silver", "numbers").columns == ["id", "name"]
+
+
+def test_overlapping_loads_lose_no_audit_rows(spark, scratch):
+    def load(number: int) -> None:
+        wh = Warehouse(spark, f"{scratch}/wh_audits", name="audits")
+        wh.create_layers()
+        for step in range(3):
+            wh.append_audit([AuditEntry("silver", f"table_{number}", step, "loaded", step)])
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(load, range(4)))
+    wh = Warehouse(spark, f"{scratch}/wh_audits", name="audits")
+    assert spark.table(wh.audit_table()).count() == 12

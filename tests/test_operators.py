@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators.keys import assign_dense_key, ordered_prefix
 
-from conftest import as_bag
+from comparison import as_bag
 
 
 def _rows(spark):

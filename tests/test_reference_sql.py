@@ -9,7 +9,7 @@ import pytest
 from ridgeline import jobs
 from ridgeline.plans import reference_sql
 
-from conftest import as_bag, data_dir
+from comparison import as_bag, data_dir
 
 RAW_TABLES = [
     "crm_cst_info",
