@@ -8,7 +8,7 @@ key in the join, so results never depend on the bitmap.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 26
+SLOT = "_slot"
 
 
 def _slot(columns: tuple[str, ...]) -> Column:
@@ -35,12 +36,23 @@ class Marks:
 
     def split(self, rows: DataFrame, *columns: str, marked: bool = True) -> DataFrame:
         """The rows whose key is marked, or those whose key is not."""
-        shared, names = self.shared, rows.columns
+        return slotted(rows, *columns).mapInArrow(self.picked(marked), rows.schema)
+
+    def picked(self, marked: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """What ``split`` does to the batches of ``slotted`` rows."""
+        shared = self.shared
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                slot = batch.column("_slot").to_numpy()
+                slot = batch.column(SLOT).to_numpy()
                 found = (shared.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1
-                yield batch.select(names).filter(pa.array(found.astype(bool) == marked))
+                kept = batch.select([n for n in batch.schema.names if n != SLOT]).filter(pa.array(found.astype(bool) == marked))
+                if kept.num_rows:
+                    yield kept
+
+        return run
+
 
-        return rows.withColumn("_slot", _slot(columns)).mapInArrow(run, rows.schema)
+def slotted(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with the place of their key in a bitmap."""
+    return rows.withColumn(SLOT, _slot(columns))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridgeline.llm.prefilter import Marks
+from ridgeline.llm.prefilter import SLOT, Marks, slotted
 from ridgeline.llm.words import OTHER_BASE, WORD_BASE, Rolling, blocks, mix, scan
 from ridgeline.operators.scratch import Scratch
 
@@ -176,10 +176,12 @@ def remove_repeats(docs: DataFrame, window: int = 35, anchor: int = 12) -> DataF
     schema = T.StructType(
         [*given, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())]
     )
-    names = [c for c in docs.columns if c != "_twin"]
+    names, cut, untouched = [c for c in docs.columns if c != "_twin"], _cut(window, given.names), marks.picked(False)
     touched = _beside(marks.split(docs, "doc_id", "_twin").withColumnRenamed("_twin", "twin"), cuts, "left")
-    others = marks.split(docs, "doc_id", "_twin", marked=False).withColumn("_spans", F.lit(None).cast("array<bigint>"))
-    return touched.select(*names, "_spans").unionByName(others.select(*names, "_spans")).mapInArrow(_cut(window, names), schema)
+    others = slotted(docs, "doc_id", "_twin").withColumn("_spans", F.lit(None).cast("array<bigint>"))
+    return touched.select(*names, "_spans").mapInArrow(cut, schema).unionByName(
+        others.select(*names, "_spans", SLOT).mapInArrow(lambda batches: cut(untouched(batches)), schema)
+    )
 
 
 def _per_text(spans: DataFrame, name: str) -> DataFrame:
