@@ -101,10 +101,10 @@ def parse_int_date(c: Column | str, strict: bool = False) -> Column:
 def repair_amount(amount: Column | str, qty: Column | str, price: Column | str) -> Column:
     """Recompute a line amount as ``qty * |price|`` when it is missing, not
     positive, or inconsistent; a positive amount survives a NULL quantity or
-    price (SQL three-valued logic)."""
+    price (SQL three-valued logic). A product that no int can hold gives NULL."""
     a, q, p = _col(amount), _col(qty), _col(price)
-    expected = q * F.abs(p)
-    return F.when(a.isNull() | (a <= F.lit(0)) | (a != expected), expected).otherwise(a)
+    expected = q.cast("bigint") * F.abs(p.cast("bigint"))
+    return F.when(a.isNull() | (a <= F.lit(0)) | (a != expected), expected.try_cast("int")).otherwise(a)
 
 
 def repair_price(amount: Column | str, qty: Column | str, price: Column | str) -> Column:

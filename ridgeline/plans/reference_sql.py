@@ -12,6 +12,10 @@ import re
 from functools import cache
 from pathlib import Path
 
+# Jobs without reference SQL whose results other statements read. They are
+# tested on rows worked out by hand; register their stored results as tables.
+STORED = ("silver_products",)
+
 PACKAGE_DIR = Path(__file__).resolve().parent.parent
 
 
@@ -42,8 +46,13 @@ def _dependencies(name: str) -> list[str]:
     ]
 
 
+def self_contained(name: str) -> bool:
+    """Whether the statement of job ``name`` reads raw tables only."""
+    return not any(re.search(rf"(?<![\w.]){table}(?!\w)", statement(name)) for table in STORED)
+
+
 def statement(name: str) -> str:
-    """One self-contained SQL statement for job ``name``."""
+    """One SQL statement for job ``name`` over raw and stored tables."""
     order: list[str] = []
 
     def visit(node: str, path: tuple[str, ...]) -> None:

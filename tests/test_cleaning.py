@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ridgeline.functions import cleaning
 from ridgeline.plans import silver
 
 
@@ -117,3 +118,8 @@ def test_silver_sales_is_map_only(spark):
                                 "sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int")
     plan = silver.silver_sales(raw.where(F.lit(True)))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_an_oversized_amount_does_not_stop_the_load(spark):
+    row = spark.createDataFrame([(None, 2_000_000, 2_000_000)], "a int, q int, p int")
+    assert row.select(cleaning.repair_amount("a", "q", "p").alias("a")).first().a is None

@@ -34,8 +34,14 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 @pytest.fixture(scope="module")
-def connections():
-    return {name: duck(data_dir(name)) for name in ("sf0.001", "odd")}
+def connections(spark, scratch):
+    made = {name: duck(data_dir(name)) for name in ("sf0.001", "odd")}
+    for name, con in made.items():
+        for table in reference_sql.STORED:
+            path = f"{scratch}/stored/{name}/{table}"
+            getattr(jobs, table)(spark, data_dir(name)).write.parquet(path)
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path}/*.parquet'")
+    return made
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
