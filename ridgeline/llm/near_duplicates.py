@@ -7,11 +7,11 @@ join follows the prefix-filtering family of algorithms:
 * Shingles are ordered rare first. In that order two linked texts share a
   shingle within a short prefix of both, so only prefixes are joined.
 * Length, positional and suffix filters drop pairs that cannot reach the
-  threshold. The suffix filter splits the hash range into parts and keeps one
-  bit for each: whether the set has an odd number of shingles there. Every
+  threshold. The suffix filter splits the hash range into 512 parts and keeps
+  one bit for each: whether the set has an odd number of shingles there. Every
   part whose bits differ holds at least one shingle that only one of the two
-  texts has. The join itself compares 512 bits; pairs that pass are compared
-  on a number of bits that grows with the sets.
+  texts has. Then the prefix shingles that a pair shares are counted: with the
+  shingles behind them they must be enough for the threshold.
 * The pairs that remain are verified on their whole texts, once each.
 
 Large groups of copies never produce all their pairs. Equal sets count as
@@ -72,41 +72,6 @@ def _signatures(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(_summed(mix(grams ^ np.uint64(0x5851F42D4C957F2D)), first))
 
 
-def _parity(grams: np.ndarray) -> bytes:
-    """One bit for each of at least four times as many parts as shingles."""
-    parts = 1 << max(6, int(len(grams)).bit_length() + 2)
-    odd = np.bincount((grams & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1
-    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
-
-
-def _differing(a: bytes, b: bytes) -> int:
-    """In how many parts two sets have different parities. The longer one's
-    parts are merged until both have as many."""
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-    if len(x) > len(y):
-        x, y = y, x
-    while len(y) > len(x):
-        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
-    return int(np.bitwise_count(x ^ y).sum())
-
-
-def _close_enough(threshold: float):
-    """The pairs that the suffix filter lets through."""
-
-    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
-            most = sizes - 2 * (sizes * (threshold / (1 + threshold)) - 1e-6)
-            apart = [
-                _differing(a.as_buffer(), b.as_buffer())
-                for a, b in zip(batch.column("parity_a"), batch.column("parity_b"))
-            ]
-            kept = pa.array(np.array(apart, np.float64) <= most)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(kept)
-
-    return passing
-
-
 def _profiles(width: int):
     """Per text: size of its set, a hash of the set, and its parity bits."""
 
@@ -118,14 +83,13 @@ def _profiles(width: int):
             part = rows * (64 * PARITY_WORDS) + (grams >> np.uint64(55)).astype(np.int64)
             odd = (np.bincount(part, minlength=n * 64 * PARITY_WORDS) & 1).astype(np.uint8)
             bits = np.packbits(odd.reshape(n, -1), axis=1).view(np.int64)
-            fine = [_parity(grams[a:b]) for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), batch.column("twin"), pa.array(np.diff(first)),
                     pa.array(_signatures(grams, first).view(np.int64)),
-                    pa.array(fine, pa.binary()), *(pa.array(bits[:, k].copy()) for k in range(PARITY_WORDS)),
+                    *(pa.array(bits[:, k].copy()) for k in range(PARITY_WORDS)),
                 ],
-                ["doc_id", "twin", "size", "node", "parity", *(f"p{k}" for k in range(PARITY_WORDS))],
+                ["doc_id", "twin", "size", "node", *(f"p{k}" for k in range(PARITY_WORDS))],
             )
 
     return profile
@@ -231,11 +195,30 @@ def _verified(width: int, threshold: float):
 
 def _can_link(threshold: float, a: str, b: str) -> Column:
     """Length and positional filters on the rows of two texts for a shingle
-    that both have, ``a`` and ``b`` being the prefixes of their columns."""
+    that both have, ``a`` and ``b`` being the prefixes of their columns. What
+    else they share lies before it in both texts or behind it in both."""
     size_a, size_b = F.col(f"{a}size"), F.col(f"{b}size")
-    rest_a, rest_b = size_a - F.col(f"{a}place"), size_b - F.col(f"{b}place")
+    place_a, place_b = F.col(f"{a}place"), F.col(f"{b}place")
+    most = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
     long_enough = F.least(size_a, size_b) >= threshold * F.greatest(size_a, size_b) - 1e-9
-    return long_enough & (F.least(rest_a, rest_b) >= _needed(threshold, size_a, size_b))
+    return long_enough & (most >= _needed(threshold, size_a, size_b))
+
+
+def _sharing_enough(rows: DataFrame, threshold: float, pair: tuple[str, str], a: str, b: str) -> DataFrame:
+    """From one row for each prefix shingle of a ``pair``: the pairs that can
+    reach the threshold, and how many such shingles they share. A shingle that
+    comes later in both texts lies behind the prefix of one of them."""
+    size_a, size_b = F.col(f"{a}size"), F.col(f"{b}size")
+    behind = F.least(size_a - F.col(f"{a}place"), size_b - F.col(f"{b}place")) - 1
+    beyond = F.ceil(F.greatest(size_a, size_b) * threshold - 1e-9) - 1
+    return (
+        rows.groupBy(*pair)
+        .agg(
+            F.count(F.lit(1)).alias("shared"), F.min(F.least(behind, beyond)).alias("later"),
+            F.first(_needed(threshold, size_a, size_b)).alias("needed"),
+        )
+        .where(F.col("shared") + F.col("later") >= F.col("needed"))
+    )
 
 
 def _needed(threshold: float, size_a: Column, size_b: Column) -> Column:
@@ -265,13 +248,13 @@ def near_duplicates(
     profiles = scratch.store(
         texts.mapInArrow(
             _profiles(width),
-            "doc_id long, twin int, size long, node long, parity binary, " + ", ".join(f"{p} long" for p in parity),
+            "doc_id long, twin int, size long, node long, " + ", ".join(f"{p} long" for p in parity),
         )
     )
     # One text stands for all with the same set.
     nodes = scratch.store(
         profiles.where("size > 0").groupBy("node").agg(
-            F.min(F.struct("doc_id", "twin")).alias("text_key"), *(F.first(p).alias(p) for p in ["size", "parity", *parity])
+            F.min(F.struct("doc_id", "twin")).alias("text_key"), *(F.first(p).alias(p) for p in parity)
         )
     )
     total = profiles.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
@@ -295,11 +278,6 @@ def near_duplicates(
     )
 
     def verify(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(
-                nodes.select(*(F.col(c).alias(n) for c, n in ((("node", side)), ("size", f"size_{side}"), ("parity", f"parity_{side}")))), side
-            )
-        pairs = pairs.mapInArrow(_close_enough(threshold), "a long, b long")
         for side in "ab":
             pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("text_key").alias(f"key_{side}")), side)
         pairs = scratch.store(pairs)
@@ -312,9 +290,10 @@ def near_duplicates(
             pairs = pairs.join(source, f"key_{side}")
         return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_verified(width, threshold), "a long, b long")
 
-    closest = (
-        sharing.where(_can_link(threshold, "", "lead_"))
-        .groupBy("node", "lead").agg(F.count(F.lit(1)).alias("shared"))
+    # A pair that fails here because its shingles have several first texts is
+    # looked at again below.
+    closest = scratch.store(
+        _sharing_enough(sharing.where(_can_link(threshold, "", "lead_")), threshold, ("node", "lead"), "", "lead_")
         .groupBy("node").agg(F.max(F.struct("shared", "lead")).alias("best"))
         .select(F.col("node").alias("a"), F.col("best.lead").alias("b"))
     )
@@ -331,21 +310,28 @@ def near_duplicates(
     apart = placed.where("at != lead_at")
     row = ["gram", "place", "size", "node", "at"]
     leaders = apart.select("gram", *(F.col(f"lead_{c}").alias(c) for c in ("place", "size")), F.col("lead").alias("node"), F.col("lead_at").alias("at")).distinct()
-    everyone = placed.select(row).join(apart.select("gram").distinct(), "gram", "left_semi").unionByName(leaders)
+    everyone = (
+        placed.select(*row, (F.col("at") != F.col("lead_at")).alias("apart"))
+        .join(apart.select("gram").distinct(), "gram", "left_semi")
+        .unionByName(leaders.withColumn("apart", F.lit(False)))
+    )
 
     def with_parity(rows: DataFrame, side: str) -> DataFrame:
         full = rows.join(nodes.select("node", *parity), "node")
-        return full.select("gram", *(F.col(c).alias(f"{side}_{c}") for c in [*row[1:], *parity]))
+        return full.select("gram", *(F.col(c).alias(f"{side}_{c}") for c in full.columns if c != "gram"))
 
     differing = sum(F.bit_count(F.col(f"a_{p}").bitwiseXOR(F.col(f"b_{p}"))) for p in parity)
     sizes = F.col("a_size"), F.col("b_size")
-    pairs = (
+    shared = (
         with_parity(apart.select(row), "a").join(with_parity(everyone, "b"), "gram")
         .where(F.col("a_at") != F.col("b_at"))
+        .where(~F.col("b_apart") | (F.col("a_node") < F.col("b_node")))  # each pair once per shingle
         .where(_can_link(threshold, "a_", "b_"))
         .where(differing <= sizes[0] + sizes[1] - 2 * _needed(threshold, *sizes))
-        .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"))
-        .distinct()
+        .withColumns({"a": F.least("a_node", "b_node"), "b": F.greatest("a_node", "b_node")})
+    )
+    pairs = (
+        _sharing_enough(shared, threshold, ("a", "b"), "a_", "b_").select("a", "b")
         .join(closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
     pairs = scratch.store(pairs)
