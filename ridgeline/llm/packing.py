@@ -10,6 +10,7 @@ other partitions, so that only a few sequences have padding at all.
 
 from __future__ import annotations
 
+import os
 import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -23,7 +24,8 @@ from tokenizers import Tokenizer
 from ridgeline.llm.words import blocks, encode_distinct
 from ridgeline.operators.scratch import Scratch
 
-REMEMBERED = 1 << 21
+REMEMBERED = 1 << 20
+AT_ONCE = 1 << 12  # the tokenizer's results take far more memory than the ids
 ID_BYTES = 4
 _COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 _KINDS = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
@@ -35,6 +37,7 @@ class WordTokens:
     distinct run is encoded once while it is remembered."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -44,8 +47,10 @@ class WordTokens:
         if len(self.known) + len(words) > REMEMBERED:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        made = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, pack_ids(e.ids)) for w, e in zip(new, made))
+        for at in range(0, len(new), AT_ONCE):
+            part = new[at : at + AT_ONCE]
+            made = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.known.update((w, pack_ids(e.ids)) for w, e in zip(part, made))
         return [self.known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -100,7 +105,7 @@ def _best_fit(width: int, windows: int, end_id: int, shared):
         room: list[tuple[int, int]] = []
         held: dict[int, list[tuple]] = {}
         opened = 0
-        for batch in blocks(batches, most=1 << 22):
+        for batch in blocks(batches):
             encoded = tokens.encode(batch.column("text"))
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 ids += end
