@@ -345,17 +345,7 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def stratified_sales_sample(
     spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
-    star = _star(spark, source_dir)
-    drawn = star.sales.withColumn("_draw", F.rand(seed))
-    keyed = gold.lookup_customer_key(
-        gold.lookup_product_key(drawn, star.dim_products, ("category",)), star.dim_customers
-    )
-    fact = keyed.select(
-        F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
-        F.col("sls_order_dt").alias("order_date"), F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"), "category", "_draw",
-    )
+    fact = _star(spark, source_dir).fact_with(product_attrs=("category",))
     return analytics.stratified_sales_sample(fact, fraction, seed)
 
 

@@ -1,12 +1,16 @@
 """Parallel dense keys, ranks and running sums equal their global-window
-definitions, whatever the bucket count."""
+definitions, whatever the bucket count, and samples do not depend on how rows
+are partitioned."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.keys import assign_dense_key, ordered_prefix
+from ridgeline.plans.analytics import stratified_sales_sample
 
 from comparison import as_bag
 
@@ -49,3 +53,18 @@ def test_rank_and_running_sum(spark):
         values = [r.v for r in ranked]
         for r in ranked:
             assert r.rk == 1 + sum(1 for v in values if v < r.v)
+
+
+def test_sample_does_not_depend_on_partitions(spark):
+    fact = spark.range(3000).selectExpr(
+        "concat('SO', id % 1000) AS order_number", "id % 7 AS product_key", "id % 1000 AS customer_key",
+        "IF(id % 5 = 0, NULL, DATE'2024-01-31') AS order_date", "DATE'2024-02-01' AS shipping_date",
+        "DATE'2024-02-09' AS due_date", "10 AS sales_amount", "1 AS quantity", "10 AS price", "'Bikes' AS category",
+    )
+    repeated = fact.unionByName(fact)
+    few, many = (
+        Counter(map(tuple, stratified_sales_sample(repeated.repartition(n), 0.2, 7).collect())) for n in (2, 9)
+    )
+    assert few == many
+    assert abs(sum(few.values()) - 1200) < 130
+    assert not few - Counter({row: 2 for row in few})
