@@ -150,7 +150,8 @@ def revenue_by_country(fact_with_country: DataFrame) -> DataFrame:
         total("quantity").alias("units"),
         total("sales_amount").alias("revenue"),
     )
-    grand_total = per.agg(F.sum("revenue")).scalar()
+    # One row per country: a small single-partition window, and one read of the sales.
+    grand_total = F.sum("revenue").over(Window.partitionBy())
     return per.select("country", "orders", "customers", "units", "revenue",
                       ratio(F.col("revenue"), grand_total).alias("revenue_share"))
 
