@@ -387,7 +387,8 @@ def order_summary(fact: DataFrame) -> DataFrame:
 
 def order_size_distribution(orders: DataFrame) -> DataFrame:
     """Histogram of orders by total units, with revenue and share of orders."""
-    n_orders = orders.agg(F.count(F.lit(1))).scalar()
+    # One row per order size: a small single-partition window.
+    n_orders = F.sum("orders").over(Window.partitionBy())
     return orders.groupBy("units").agg(
         F.count(F.lit(1)).alias("orders"), total("revenue").alias("revenue")
     ).withColumn("share", ratio(F.col("orders"), n_orders))
@@ -496,13 +497,9 @@ def revenue_yoy_by_category(fact_with_category: DataFrame) -> DataFrame:
         .groupBy("category", F.year("order_date").cast("int").alias("year"))
         .agg(total("sales_amount").alias("revenue"))
     )
-    prior = per.select(
-        F.col("category").alias("_pc"), (F.col("year") + 1).alias("_py"), F.col("revenue").alias("prior_revenue")
-    )
-    joined = per.join(
-        prior, F.col("category").eqNullSafe(F.col("_pc")) & (F.col("year") == F.col("_py")), "left"
-    )
-    return joined.select(
+    year_before = Window.partitionBy("category").orderBy("year").rangeBetween(-1, -1)
+    prior = F.sum("revenue").over(year_before).cast("bigint")
+    return per.withColumn("prior_revenue", prior).select(
         "category", "year", "revenue", "prior_revenue",
         (ratio(F.col("revenue"), F.col("prior_revenue")) - F.lit(1.0)).alias("growth"),
     )
