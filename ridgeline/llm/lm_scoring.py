@@ -9,9 +9,12 @@ Training covers the whole corpus. Every partition trains a copy of the network
 on its own positions, and Spark averages the copies by the number of positions
 that each has seen. This repeats for a few rounds.
 
-The vocabulary holds the most frequent words. All others share a fixed number
-of entries by their hash. A word's entry is predicted in two steps, its upper
-half and then its lower half, so no step has more than a few dozen outcomes.
+The vocabulary grows with the corpus: it holds every word that occurs more than
+once. A word is predicted in steps. Two steps tell the most frequent words apart
+and choose a band of similar frequency for all others; three more steps choose
+the word within its band. Each step depends on the surroundings and starts from
+the frequencies of its outcomes. Words that occur only once have one entry
+together, and its probability is spread evenly over them.
 """
 
 from __future__ import annotations
@@ -24,49 +27,108 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.words import Words, blocks, scan
+from ridgeline.operators.scratch import Scratch
 
 HALF = 32
 ENTRIES = HALF * HALF
-SHARED = 64
+BANDS = 63
+# The entry of the words that occur once; those before it are frequent words.
+ONCE = ENTRIES - BANDS - 1
+STEPS = 3
+# Vectors besides those of the entries: for places outside of a text, and for
+# the steps within a band that a frequent word does not have.
+OUTSIDE, NO_STEP, FIRST_STEP = ENTRIES, ENTRIES + 1, ENTRIES + 2
 AROUND = (-2, -1, 1, 2)
 WIDTH, HIDDEN = 16, 32
-# The parts of a network, in the order in which they lie in one flat array.
-SHAPES = {
-    "words": (len(AROUND), ENTRIES + 1, WIDTH), "inner": (len(AROUND), WIDTH, HIDDEN), "inner_bias": (HIDDEN,),
-    "upper": (HIDDEN, HALF), "upper_bias": (HALF,), "lower": (HIDDEN, HALF), "lower_bias": (HALF, HALF),
-}
 
 
-def parts(flat: np.ndarray) -> dict[str, np.ndarray]:
-    """Views of a network's parts in its flat array."""
-    made, at = {}, 0
-    for name, shape in SHAPES.items():
-        made[name] = flat[at : at + int(np.prod(shape))].reshape(shape)
-        at += int(np.prod(shape))
-    return made
+def _log(counts: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.log(counts).astype(np.float32)
 
 
-def untrained(seed: int = 5) -> np.ndarray:
-    size = sum(int(np.prod(s)) for s in SHAPES.values())
-    return np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-
-
-def entries(words: Words, frequent: np.ndarray) -> np.ndarray:
-    """The vocabulary entry of each word; ``frequent`` has sorted hashes."""
-    ids = (ENTRIES - SHARED) + (words.hashes % np.uint64(SHARED)).astype(np.int64)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, words.hashes), len(frequent) - 1)
-        ids = np.where(frequent[at] == words.hashes, at, ids)
-    return ids
+class Vocabulary:
+    """The words that occur more than once, numbered by falling frequency.
 
+    The numbers below ``ONCE`` are frequent words. Those above it are all others,
+    whose distance from it has one digit for each step within a band.
+    """
 
-def surroundings(words: Words, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The entries around each position; places outside of its text have an
-    entry of their own."""
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, n_once: int):
+        order = np.lexsort((hashes, -counts))
+        numbers = np.empty(len(order), np.int32)
+        numbers[order] = np.arange(len(order)) + (np.arange(len(order)) >= ONCE)
+        sort = np.argsort(hashes)
+        self.hashes, self.numbers, self.n_once = hashes[sort], numbers[sort], n_once
+        others = counts[order][ONCE:]
+        self.base = 1
+        while BANDS * self.base**STEPS < len(others):
+            self.base += 1
+        places = np.zeros(BANDS * self.base**STEPS)
+        places[: len(others)] = others
+        # For each step, the logarithms of how often its outcomes occur.
+        self.within = [_log(places.reshape(-1, self.base, self.base**k).sum(2)) for k in reversed(range(STEPS))]
+        self.entries = np.zeros(ENTRIES)
+        self.entries[: min(ONCE, len(order))] = counts[order][:ONCE]
+        self.entries[ONCE] = n_once
+        self.entries[ONCE + 1 :] = places.reshape(BANDS, -1).sum(1)
+
+    def number(self, words: Words) -> np.ndarray:
+        """The number of each word."""
+        if not len(self.hashes):
+            return np.full(len(words.hashes), ONCE)
+        at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == words.hashes, self.numbers[at], ONCE)
+
+    def entry(self, ids: np.ndarray) -> np.ndarray:
+        return np.where(ids > ONCE, ONCE + 1 + (ids - ONCE - 1) // self.base**STEPS, ids)
+
+    def step(self, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where step ``k`` within a band starts from, and its outcome."""
+        return np.divmod((ids - ONCE - 1) // self.base ** (STEPS - 1 - k), self.base)
+
+    def vectors(self, ids: np.ndarray) -> np.ndarray:
+        """The vectors whose sum stands for each word, and in a last row those
+        for places outside of a text."""
+        made = np.full((len(ids) + 1, 1 + STEPS), NO_STEP)
+        made[:-1, 0], made[-1, 0] = self.entry(ids), OUTSIDE
+        others = np.flatnonzero(ids > ONCE)
+        for k in range(STEPS):
+            made[others, 1 + k] = FIRST_STEP + k * self.base + self.step(ids[others], k)[1]
+        return made
+
+    def shapes(self) -> dict[str, tuple[int, ...]]:
+        """The parts of a network, in the order in which they lie in one flat array."""
+        return {
+            "words": (FIRST_STEP + STEPS * self.base, WIDTH), "inner": (len(AROUND), WIDTH, HIDDEN), "inner_bias": (HIDDEN,),
+            "upper": (HIDDEN, HALF), "upper_bias": (HALF,), "lower": (HIDDEN, HALF), "lower_bias": (HALF, HALF),
+            "within": (STEPS, HIDDEN, self.base),
+        }
+
+    def parts(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """Views of a network's parts in its flat array."""
+        made, at = {}, 0
+        for name, shape in self.shapes().items():
+            made[name] = flat[at : at + int(np.prod(shape))].reshape(shape)
+            at += int(np.prod(shape))
+        return made
+
+    def untrained(self, seed: int = 5) -> np.ndarray:
+        """A network that knows little more than how frequent each word is."""
+        size = sum(int(np.prod(s)) for s in self.shapes().values())
+        flat = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
+        net, entries = self.parts(flat), self.entries.reshape(HALF, HALF) + 1e-3
+        net["upper_bias"][:], net["lower_bias"][:] = _log(entries.sum(1)), _log(entries)
+        return flat
+
+
+def surroundings(words: Words, at: np.ndarray) -> np.ndarray:
+    """The positions around each position; those outside of its text are the
+    number of all words."""
     rows = words.rows(at)
     near = at[:, None] + np.array(AROUND)
     inside = (near >= words.first[rows][:, None]) & (near < words.first[rows + 1][:, None])
-    return np.where(inside, ids[np.clip(near, 0, max(len(ids) - 1, 0))], ENTRIES)
+    return np.where(inside, near, len(words.hashes))
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -74,51 +136,78 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(1, keepdims=True))
 
 
-def log_likelihoods(net: dict[str, np.ndarray], context: np.ndarray, ids: np.ndarray) -> np.ndarray:
+def log_likelihoods(flat: np.ndarray, known: Vocabulary, words: Words) -> np.ndarray:
     """Logarithm of each word's probability, given the words around it."""
-    tables = np.einsum("kvw,kwh->kvh", net["words"], net["inner"])
-    total = np.empty(len(ids), np.float32)
-    for a in range(0, len(ids), 1 << 15):
-        some = slice(a, a + (1 << 15))
-        hidden = np.tanh(sum(tables[k][context[some, k]] for k in range(len(AROUND))) + net["inner_bias"])
-        upper, lower = np.divmod(ids[some], HALF)
-        row = np.arange(len(upper))
-        total[some] = _log_softmax(hidden @ net["upper"] + net["upper_bias"])[row, upper]
-        total[some] += _log_softmax(hidden @ net["lower"] + net["lower_bias"][upper])[row, lower]
+    net, all_ids = known.parts(flat), known.number(words)
+    vectors = sum(net["words"][v] for v in known.vectors(all_ids).T)
+    total = np.empty(len(all_ids), np.float32)
+    for a in range(0, len(all_ids), 1 << 13):
+        ids = all_ids[a : a + (1 << 13)]
+        near = surroundings(words, np.arange(a, a + len(ids)))
+        hidden = np.tanh(sum(vectors[near[:, k]] @ net["inner"][k] for k in range(len(AROUND))) + net["inner_bias"])
+        upper, lower = np.divmod(known.entry(ids), HALF)
+        row = np.arange(len(ids))
+        made = _log_softmax(hidden @ net["upper"] + net["upper_bias"])[row, upper]
+        made += _log_softmax(hidden @ net["lower"] + net["lower_bias"][upper])[row, lower]
+        made[ids == ONCE] -= np.log(max(known.n_once, 1))
+        others = np.flatnonzero(ids > ONCE)
+        for k in range(STEPS):
+            start, outcome = known.step(ids[others], k)
+            made[others] += _log_softmax(hidden[others] @ net["within"][k] + known.within[k][start])[row[: len(others)], outcome]
+        total[a : a + len(ids)] = made
     return total
 
 
-def train(flat: np.ndarray, context: np.ndarray, ids: np.ndarray, rate: float = 0.5, batch: int = 256) -> None:
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each of ``values`` to its row of ``table``; rows may repeat."""
+    width = table.shape[1]
+    np.add.at(table.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
+
+
+def train(flat: np.ndarray, known: Vocabulary, words: Words, at: np.ndarray, rate: float = 0.5, batch: int = 256) -> None:
     """One pass of gradient descent over the given positions, in place."""
-    net = parts(flat)
-    for a in range(0, len(ids), batch):
-        around, (upper, lower) = context[a : a + batch], np.divmod(ids[a : a + batch], HALF)
-        n, row = len(upper), np.arange(len(upper))
-        seen = [net["words"][k][around[:, k]] for k in range(len(AROUND))]
-        hidden = np.tanh(sum(x @ w for x, w in zip(seen, net["inner"])) + net["inner_bias"])
+    net, all_ids = known.parts(flat), known.number(words)
+    vectors, all_near = known.vectors(all_ids), surroundings(words, at)
+    for a in range(0, len(at), batch):
+        ids, near = all_ids[at[a : a + batch]], vectors[all_near[a : a + batch]]
+        upper, lower = np.divmod(known.entry(ids), HALF)
+        n, row = len(ids), np.arange(len(ids))
+        step = np.float32(rate / n)
+        seen = sum(net["words"][near[:, :, k]] for k in range(1 + STEPS))
+        hidden = np.tanh(seen.reshape(n, -1) @ net["inner"].reshape(-1, HIDDEN) + net["inner_bias"])
         off_upper = np.exp(_log_softmax(hidden @ net["upper"] + net["upper_bias"]))
         off_lower = np.exp(_log_softmax(hidden @ net["lower"] + net["lower_bias"][upper]))
         off_upper[row, upper] -= 1
         off_lower[row, lower] -= 1
-        step = rate / n
-        back = (off_upper @ net["upper"].T + off_lower @ net["lower"].T) * (1 - hidden**2)
-        net["upper"] -= step * hidden.T @ off_upper
-        net["lower"] -= step * hidden.T @ off_lower
+        back = off_upper @ net["upper"].T + off_lower @ net["lower"].T
+        others = np.flatnonzero(ids > ONCE)
+        some = hidden[others]
+        for k in range(STEPS if len(others) else 0):
+            start, outcome = known.step(ids[others], k)
+            off = np.exp(_log_softmax(some @ net["within"][k] + known.within[k][start]))
+            off[row[: len(others)], outcome] -= 1
+            back[others] += off @ net["within"][k].T
+            net["within"][k] -= step * (some.T @ off)
+        back *= 1 - hidden**2
+        net["upper"] -= step * (hidden.T @ off_upper)
+        net["lower"] -= step * (hidden.T @ off_lower)
         net["upper_bias"] -= step * off_upper.sum(0)
-        np.add.at(net["lower_bias"], upper, -step * off_lower)
-        for k in range(len(AROUND)):
-            to_words = back @ net["inner"][k].T
-            net["inner"][k] -= step * seen[k].T @ back
-            np.add.at(net["words"][k], around[:, k], -step * 8 * to_words)
+        _add_rows(net["lower_bias"], upper, -step * off_lower)
+        to_words = (back @ net["inner"].reshape(-1, HIDDEN).T).reshape(-1, WIDTH) * (-8 * step)
+        net["inner"] -= step * (seen.reshape(n, -1).T @ back).reshape(net["inner"].shape)
         net["inner_bias"] -= step * back.sum(0)
+        near = near.reshape(-1, 1 + STEPS)
+        _add_rows(net["words"], near[:, 0], to_words)
+        stepped = np.flatnonzero(near[:, 1] != NO_STEP)
+        _add_rows(net["words"], near[stepped, 1:].ravel(), np.repeat(to_words[stepped], STEPS, 0))
 
 
 def _counted(most: int = 1 << 22):
-    """Words that repeat among up to ``most`` successive ones, with counts."""
+    """The different words among up to ``most`` successive ones, with counts."""
 
     def batch_of(held: list[np.ndarray]) -> pa.RecordBatch:
         words, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(words[n > 1].view(np.int64)), pa.array(n[n > 1])], ["word", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [np.zeros(0, np.uint64)], 0
@@ -137,13 +226,12 @@ def _trained(shared, every: int, turn: int):
     """A partition's copy of the network, one row for each parameter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat, frequent = shared.value
+        flat, known = shared.value
         flat, seen = flat.copy(), 0
         for batch in blocks(batches):
             words = scan(batch.column("text"))
-            ids = entries(words, frequent)
-            at = np.random.default_rng(turn).permutation(np.arange(turn % every, len(ids), every))
-            train(flat, surroundings(words, ids, at), ids[at])
+            at = np.random.default_rng(turn).permutation(np.arange(turn % every, len(words.hashes), every))
+            train(flat, known, words, at)
             seen += len(at)
         if seen:
             yield pa.RecordBatch.from_arrays(
@@ -156,12 +244,10 @@ def _trained(shared, every: int, turn: int):
 
 def _scored(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat, frequent = shared.value
-        net = parts(flat)
+        flat, known = shared.value
         for batch in blocks(batches):
             words = scan(batch.column("text"))
-            ids = entries(words, frequent)
-            each = log_likelihoods(net, surroundings(words, ids, np.arange(len(ids))), ids)
+            each = log_likelihoods(flat, known, words)
             total = np.concatenate([[0.0], np.cumsum(each, dtype=np.float64)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(words.first)), pa.array(total[words.first[1:]] - total[words.first[:-1]])],
@@ -182,12 +268,12 @@ def score(docs: DataFrame, rounds: int = 2, every: int = 8) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    frequent = (
+    counts = Scratch(spark).store(
         texts.select("text").mapInArrow(_counted(), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word").limit(ENTRIES - SHARED).collect()
     )
-    known = np.sort(np.array([r.word for r in frequent], np.int64).view(np.uint64))
-    flat = untrained()
+    repeated = counts.where("n > 1").toArrow()
+    known = Vocabulary(repeated["word"].to_numpy().view(np.uint64), repeated["n"].to_numpy(), counts.where("n = 1").count())
+    flat = known.untrained()
     for turn in range(rounds):
         shared = spark.sparkContext.broadcast((flat, known))
         learned = (

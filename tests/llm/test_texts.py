@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ridgeline.llm import bpe, html_text, lm_scoring, near_duplicates, packing, quality, substrings, urls, vectors, warc
+from ridgeline.llm.words import Words
 
 SCHEMA = "doc_id long, text string, n_words string, ids string, signals string, node string"
 
@@ -116,6 +117,26 @@ def test_scores_prefer_texts_in_order(spark):
     assert all(got[i].per_word > got[1000 + i].per_word for i in range(20))
 
 
+def test_every_repeated_word_has_its_own_probability(spark):
+    rng = random.Random(3)
+    # Made-up words: 3,000 that occur 12 times each, and 400 that occur once.
+    known = [f"word{i}" for i in range(3000)] * 12
+    rng.shuffle(known)
+    rows = [(i, " ".join(known[i * 100 : i * 100 + 100])) for i in range(360)]
+    rows += [(1000 + i, " ".join(f"junk{i}x{k}" for k in range(100))) for i in range(4)]
+    got = {r.doc_id: r.per_word for r in lm_scoring.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert min(got[i] for i in range(360)) > max(got[1000 + i] for i in range(4)) + 0.5
+
+
+def test_probabilities_of_all_words_sum_to_one():
+    hashes = np.arange(1, 5001, dtype=np.uint64) * np.uint64(977)
+    known = lm_scoring.Vocabulary(hashes, np.arange(2, 5002), 10)
+    words = np.append(hashes, np.uint64(5))
+    # Each word is a text of its own, so all have the same surroundings.
+    each = lm_scoring.log_likelihoods(known.untrained(), known, Words(words, np.arange(len(words) + 1))).astype(float)
+    assert np.exp(each[:-1]).sum() + known.n_once * np.exp(each[-1]) == pytest.approx(1, abs=1e-3)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     definition = bpe.tokenizer_file("word_bpe_49k.json")
