@@ -5,9 +5,10 @@ the two after it. The sum of the logarithms of these conditional probabilities
 is the text's pseudo-log-likelihood. Texts whose words fit their surroundings
 score high; shuffled words, lists and debris score low.
 
-Training covers the whole corpus. Every partition trains a copy of the network
-on its own positions, and Spark averages the copies by the number of positions
-that each has seen. This repeats for a few rounds.
+Training covers the whole corpus, every word of it once. Every partition trains
+a copy of the network on its own positions, and Spark averages the copies by the
+number of positions that each has seen. This repeats for a few rounds, each on
+other positions.
 
 The vocabulary grows with the corpus: it holds every word that occurs more than
 once. A word is predicted in steps. Two steps tell the most frequent words apart
@@ -222,7 +223,7 @@ def _counted(most: int = 1 << 22):
     return count
 
 
-def _trained(shared, every: int, turn: int):
+def _trained(shared, rounds: int, turn: int):
     """A partition's copy of the network, one row for each parameter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +231,7 @@ def _trained(shared, every: int, turn: int):
         flat, seen = flat.copy(), 0
         for batch in blocks(batches):
             words = scan(batch.column("text"))
-            at = np.random.default_rng(turn).permutation(np.arange(turn % every, len(words.hashes), every))
+            at = np.random.default_rng(turn).permutation(np.arange(turn, len(words.hashes), rounds))
             train(flat, known, words, at)
             seen += len(at)
         if seen:
@@ -257,12 +258,12 @@ def _scored(shared):
     return run
 
 
-def score(docs: DataFrame, rounds: int = 2, every: int = 8) -> DataFrame:
+def score(docs: DataFrame, rounds: int = 2) -> DataFrame:
     """``doc_id, n_words, log_likelihood, per_word`` for every row of ``docs``
     (``doc_id, text``; other columns are ignored).
 
-    In each round the network trains on every ``every``-th position of all
-    texts, on other positions each time. A null or empty text has no words, a
+    Each of the ``rounds`` trains the network on an equal share of the positions
+    of all texts, and together they train it on every position once. A null or empty text has no words, a
     log-likelihood of 0 and a null ``per_word``. Rows may repeat and ids may be
     null.
     """
@@ -277,7 +278,7 @@ def score(docs: DataFrame, rounds: int = 2, every: int = 8) -> DataFrame:
     for turn in range(rounds):
         shared = spark.sparkContext.broadcast((flat, known))
         learned = (
-            texts.select("text").mapInArrow(_trained(shared, every, turn), "parameter int, value double, seen long")
+            texts.select("text").mapInArrow(_trained(shared, rounds, turn), "parameter int, value double, seen long")
             .groupBy("parameter").agg((F.sum("value") / F.sum("seen")).alias("value")).collect()
         )
         flat = flat.copy()

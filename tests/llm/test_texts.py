@@ -6,6 +6,7 @@ import collections
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -128,6 +129,17 @@ def test_every_repeated_word_has_its_own_probability(spark):
     assert min(got[i] for i in range(360)) > max(got[1000 + i] for i in range(4)) + 0.5
 
 
+def test_training_uses_every_position_once(spark, monkeypatch):
+    text = " ".join([f"w{i}" for i in range(50)] * 2)
+    made, calls, used = lm_scoring._trained, [], []
+    monkeypatch.setattr(lm_scoring, "_trained", lambda *how: calls.append(how) or made(*how))
+    lm_scoring.score(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    monkeypatch.setattr(lm_scoring, "train", lambda flat, known, words, at: used.extend(at.tolist()))
+    for how in calls:
+        list(made(*how)(iter([pa.RecordBatch.from_pydict({"text": [text]})])))
+    assert sorted(used) == list(range(100))
+
+
 def test_probabilities_of_all_words_sum_to_one():
     hashes = np.arange(1, 5001, dtype=np.uint64) * np.uint64(977)
     known = lm_scoring.Vocabulary(hashes, np.arange(2, 5002), 10)
