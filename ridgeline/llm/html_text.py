@@ -2,9 +2,10 @@
 
 Every paragraph passes points for its length and its commas to its parent,
 and half of them to its grandparent. A container's points are discounted by
-the share of its text that lies in links. The best container and those of its
-siblings that score well are kept. Elements that never hold article text, such
-as menus, forms and scripts, are left out of the tree.
+the share of its text that lies in links. The best container is kept, with all
+text beside it that is not mostly links, such as a title, an introduction or a
+short section. Elements that never hold article text, such as menus, forms and
+scripts, are left out of the tree.
 """
 
 from __future__ import annotations
@@ -73,9 +74,10 @@ def _is_around(tag: str, attributes: str, by_name: bool) -> bool:
     return bool(HIDDEN.search(attributes)) or (by_name and not AROUND.isdisjoint(re.split(r"[^a-z]+", LAYOUT.sub("", names))))
 
 
-def _blocks(page: str, by_name: bool) -> list[tuple[Element, str]]:
-    """The text blocks of a page in order, each with the element around it."""
-    found: list[tuple[Element, str]] = []
+def _blocks(page: str, by_name: bool) -> list[tuple[Element, str, int]]:
+    """The text blocks of a page in order, each with the element around it and
+    the number of its characters that lie in links."""
+    found: list[tuple[Element, str, int]] = []
     node = Element("html", None)
     texts: list[str] = []
     linked = 0
@@ -85,7 +87,7 @@ def _blocks(page: str, by_name: bool) -> list[tuple[Element, str]]:
         nonlocal texts, linked
         text = " ".join(html.unescape("".join(texts)).split())
         if text and not node.dropped:
-            found.append((node, text))
+            found.append((node, text, min(linked, len(text))))
             for each in node.above():
                 each.chars += len(text)
                 each.linked += min(linked, len(text))
@@ -132,20 +134,26 @@ def main_text(page: str | None) -> str:
     found = _blocks(page or "", True) or _blocks(page or "", False)
     if not found:
         return ""
-    for node, text in found:
+    for node, text, _ in found:
         points = min(len(text) / 25, 1) + text.count(",") + min(len(text) // 100, 3)
         around = [e for e in node.above() if e.parent is not None][1:3] or [node]
         for share, element in zip((1, 0.5), around):
             element.points += points * share
-    scored = {id(e): e for node, _ in found for e in node.above()}
+    scored = {id(e): e for node, _, _ in found for e in node.above()}
     best = max(scored.values(), key=Element.score)
     # A container inside an article element stands for the whole article.
     best = next((e for e in best.above() if e.tag in ARTICLE), best)
-    kept = {id(best)}
-    if best.tag not in ARTICLE:
-        least = max(best.score() * 0.2, 1)
-        kept |= {i for i, e in scored.items() if e.parent is best.parent and e.parent is not None and e.score() >= least}
-    return "\n\n".join(text for node, text in found if any(id(e) in kept for e in node.above()))
+    if best.tag in ARTICLE:
+        return "\n\n".join(text for node, text, _ in found if best in node.above())
+    # An element that holds nothing else stands for the container in it.
+    while best.parent is not None and best.parent.chars == best.chars:
+        best = best.parent
+    around = best.parent
+    kept = {id(best)} | {i for i, e in scored.items() if around is not None and e.parent is around and e.linked < 0.5 * e.chars}
+    return "\n\n".join(
+        text for node, text, linked in found
+        if any(id(e) in kept for e in node.above()) or (node is around and linked < 0.5 * len(text))
+    )
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -195,6 +195,14 @@ def test_article_text_leaves_out_its_surroundings():
     assert html_text.main_text(None) == html_text.main_text("<p></p>") == ""
 
 
+def test_article_text_beside_its_largest_part_is_kept():
+    long = "".join(f"<p>Paragraph {i}, with some words, and some more of them.</p>" for i in range(10))
+    links = "<ul><li><a href=x>Other page</a><li><a href=y>One more page</a></ul>"
+    page = f"<body><h1>Title</h1><p>Intro</p>{links}<div><div>{long}</div></div><section><h2>Note</h2><p>Short.</p></section>Bare<p>Closing</p></body>"
+    got = html_text.main_text(page).split("\n\n")
+    assert got[:2] == ["Title", "Intro"] and got[2].startswith("Paragraph 0") and got[12:] == ["Note", "Short.", "Bare", "Closing"]
+
+
 def test_vector_groups_match_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(60, 16))
