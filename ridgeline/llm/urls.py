@@ -92,13 +92,17 @@ def judge(pages: DataFrame, rules: list[Rule], most_samples: int = 20_000) -> Da
 
     ``rule`` is null where none fits; ``verdict`` is then the models'. They are
     fitted on at most about ``most_samples`` distinct URLs of each kind, chosen
-    by a hash. A null URL has empty host and path and is judged like an empty
-    text. ``score`` is the difference per character.
+    by a hash. Rules look at host and path, the models at the whole URL. A null
+    URL has empty host and path and is judged like an empty text. ``score`` is
+    the difference per character.
     """
     url = F.coalesce("url", F.lit(""))
     marked = F.instr(url, "://") > 0
+    # Scheme and host are the same in upper and lower case.
+    opening = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
     parts = pages.select(
         "page_id",
+        F.concat(F.translate(opening, UPPER, UPPER.lower()), url.substr(F.length(opening) + 1, F.length(url))).alias("url"),
         F.when(marked, F.translate(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), UPPER, UPPER.lower())).otherwise("").alias("host"),
         F.when(marked, F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1)).otherwise("").alias("path"),
     )
@@ -108,7 +112,7 @@ def judge(pages: DataFrame, rules: list[Rule], most_samples: int = 20_000) -> Da
         rule, decided = F.when(_fits(text), text).otherwise(rule), F.when(_fits(text), verdict).otherwise(decided)
     ruled = parts.withColumn("rule", rule).withColumn("decided", decided)
 
-    known = ruled.where("decided is not null").select(F.concat("host", "path").alias("url"), "decided").distinct()
+    known = ruled.where("decided is not null").select("url", "decided").distinct()
     counts = {r["decided"]: r["count"] for r in known.groupBy("decided").count().collect()}
     share = F.lit(0.0)
     for verdict, n in counts.items():
@@ -120,8 +124,7 @@ def judge(pages: DataFrame, rules: list[Rule], most_samples: int = 20_000) -> Da
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         good, bad, limit = shared.value
         for batch in batches:
-            texts = [h + p for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())]
-            made = [good.log_likelihood(t) - bad.log_likelihood(t) for t in texts]
+            made = [good.log_likelihood(t) - bad.log_likelihood(t) for t in batch.column("url").to_pylist()]
             verdicts = [d or ("allow" if s >= limit else "block") for d, s in zip(batch.column("decided").to_pylist(), made)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("page_id", "host", "path", "rule")), pa.array(verdicts, pa.string()), pa.array(made, pa.float64())],

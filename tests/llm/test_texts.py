@@ -187,6 +187,16 @@ def test_url_rules_and_models(spark):
     assert (got[203].verdict, got[204].verdict) == ("block", "allow")
 
 
+def test_url_models_see_the_whole_url(spark):
+    rules = [("good.org/", "allow"), ("bad.org/", "block")]
+    pages = [(i, f"http://good.org/p?topic=science{i}") for i in range(40)] + [(100 + i, f"http://bad.org/p?topic=casino{i}") for i in range(40)]
+    new = [(200, "http://new.net/p?topic=science7"), (201, "http://new.net/p?topic=casino7"), (202, "new.net/p?topic=science7"), (203, "new.net/p?topic=casino7"), (204, "HTTP://NEW.net/p?topic=casino7")]
+    got = {r.page_id: r for r in urls.judge(spark.createDataFrame(pages + new, "page_id long, url string"), rules).collect()}
+    assert got[200].score > got[201].score and got[202].score > got[203].score
+    assert got[204].score == got[201].score
+    assert (got[201].host, got[201].path, got[203].host) == ("new.net", "/p", "")
+
+
 def test_article_text_leaves_out_its_surroundings():
     page = """<html><head><title>t</title><script>"</p>"</script></head><body class="has-sidebar"><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies, many cookies.</div><div class="post"><h1>Head &amp; line</h1><p>One, two
