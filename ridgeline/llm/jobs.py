@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm import (
-    bpe, html_text, lm_scoring, near_duplicates, packing, quality, substrings, urls, vectors, warc,
+    bpe, html_text, lm_scoring, near_duplicates, packing, personal_data, quality, substrings, urls, vectors, warc,
 )
 from ridgeline.operators.scratch import Scratch
 
@@ -101,3 +101,19 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_fluency(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well the words of each document fit their surroundings."""
     return lm_scoring.score(_table(spark, source_dir, "documents"))
+
+
+def private_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where personal data lies in each document: counts and a digest of the plain
+    forms, and all spans."""
+    found = personal_data.find(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    plain = found.select("doc_id", "spans", F.filter("spans", lambda s: s["plain"]).alias("base"))
+    return plain.select(
+        "doc_id",
+        *(
+            F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+            for kind in ("email", "ip", "card", "phone")
+        ),
+        F.sha2(personal_data.listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        personal_data.listed(F.col("spans")).alias("spans"),
+    )
