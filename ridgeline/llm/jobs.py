@@ -3,7 +3,7 @@ it needs from ``source_dir`` and returns a digest of its operator's output."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm import (
@@ -108,12 +108,13 @@ def private_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     forms, and all spans."""
     found = personal_data.find(_table(spark, source_dir, "documents").select("doc_id", "text"))
     plain = found.select("doc_id", "spans", F.filter("spans", lambda s: s["plain"]).alias("base"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return plain.select(
         "doc_id",
-        *(
-            F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-            for kind in ("email", "ip", "card", "phone")
-        ),
+        *(count(kind) for kind in ("email", "ip", "card", "phone")),
         F.sha2(personal_data.listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         personal_data.listed(F.col("spans")).alias("spans"),
     )

@@ -3,7 +3,7 @@ tables with odd rows. All texts and numbers are made up for the tests."""
 
 from __future__ import annotations
 
-import collections
+import hashlib
 import random
 import re
 
@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.llm import hard_negatives, periodic_runs, personal_data
+from ridgeline.llm import hard_negatives, jobs, periodic_runs, personal_data
 
 
 def _luhn(digits: str) -> bool:
@@ -75,6 +75,15 @@ def test_very_long_texts_take_little_time(spark, unit, each):
     assert personal_data.find(spark.createDataFrame([(text,)], "text string")).select(F.size("spans")).first()[0] >= 30_000 * each
 
 
+def test_report_of_personal_data(spark, tmp_path):
+    texts = ["mail a@b.cd or 10.0.0.1", "4111111111111111 4111111111111111", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in jobs.private_documents(spark, str(tmp_path)).collect()}
+    assert [tuple(got[i])[1:5] for i in range(3)] == [(1, 1, 0, 0), (0, 0, 0, 0), (0, 0, 0, 0)]
+    assert [got[i].spans for i in range(3)] == ["email:5:11,ip:15:23", "card:0:16,card:17:33", ""]
+    assert [got[i].base_sha256 for i in range(3)] == [hashlib.sha256(t).hexdigest() for t in (b"email:5:11,ip:15:23", b"", b"")]
+
+
 def test_personal_data_of_an_empty_table(spark):
     assert personal_data.find(spark.createDataFrame([], "text string, row int")).collect() == []
 
