@@ -98,21 +98,21 @@ def parse_int_date(c: Column | str, strict: bool = False) -> Column:
     return F.when(usable, parsed)
 
 
-def repair_amount(amount: Column | str, qty: Column | str, price: Column | str) -> Column:
+def repair_amount(amount: Column | str, qty: Column | str, price: Column | str, kind: str = "int") -> Column:
     """Recompute a line amount as ``qty * |price|`` when it is missing, not
     positive, or inconsistent; a positive amount survives a NULL quantity or
-    price (SQL three-valued logic). A product that no int can hold gives NULL."""
+    price (SQL three-valued logic). A product that ``kind`` can't hold gives NULL."""
     a, q, p = _col(amount), _col(qty), _col(price)
     expected = q.cast("bigint") * F.abs(p.cast("bigint"))
-    return F.when(a.isNull() | (a <= F.lit(0)) | (a != expected), expected.try_cast("int")).otherwise(a)
+    return F.when(a.isNull() | (a <= F.lit(0)) | (a != expected), expected.try_cast(kind)).otherwise(a.cast(kind))
 
 
-def repair_price(amount: Column | str, qty: Column | str, price: Column | str) -> Column:
+def repair_price(amount: Column | str, qty: Column | str, price: Column | str, kind: str = "int") -> Column:
     """Recover a missing or non-positive unit price from the raw amount divided
     by the quantity, truncated toward zero; a zero quantity gives NULL."""
     a, q, p = _col(amount), _col(qty), _col(price)
-    recovered = F.call_function("div", a, F.nullif(q, F.lit(0))).cast("int")
-    return F.when(p.isNull() | (p <= F.lit(0)), recovered).otherwise(p)
+    recovered = F.call_function("div", a, F.nullif(q, F.lit(0))).cast(kind)
+    return F.when(p.isNull() | (p <= F.lit(0)), recovered).otherwise(p.cast(kind))
 
 
 def strip_prefix_any_case(c: Column | str, prefix: str) -> Column:

@@ -11,16 +11,19 @@ them as arguments.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.plans import analytics, gold, loads, merges, models, quality, reports
+from ridgeline.plans import analytics, erasure, gold, loads, merges, models, quality, reports
 from ridgeline.plans.star import Star
+from ridgeline.schemas import SILVER_SCHEMAS, with_wide_amounts
 from ridgeline.sources import extracts
 from ridgeline.sources.catalog import Warehouse
+from ridgeline.sources.csv_files import read_csv_lines
 from ridgeline.sources.raw import raw_path, read_extract_lines, read_raw
 from ridgeline.streaming import sales as sales_streams
 
@@ -245,22 +248,31 @@ def inactive_products(spark: SparkSession, source_dir: str) -> DataFrame:
 # over the same deliveries reuse (and leave unchanged) the same tables.
 
 
-def default_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+def default_warehouse(spark: SparkSession, source_dir: str, purpose: str = "") -> Warehouse:
     """The warehouse for deliveries in ``source_dir`` under the session's
-    warehouse directory."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    warehouse directory. Jobs that leave it in a special state name a ``purpose``
+    and get one of their own."""
+    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12] + (f"_{purpose}" if purpose else "")
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return Warehouse(spark, f"{root}/ridgeline_{tag}", name=f"ridgeline_{tag}")
 
 
 def load_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or default_warehouse(spark, source_dir)
-    report, _ = loads.load_bronze(spark, wh, read_extract_lines(spark, source_dir))
-    return report
+    try:
+        return loads.load_bronze(spark, wh, read_extract_lines(spark, source_dir))[0]
+    except loads.LoadFailed as failure:
+        # The audit records what failed; the report tells which files did.
+        return failure.report
 
 
-def extract_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return extracts.extract_rejects(read_extract_lines(spark, source_dir))
+def extract_rejects(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the malformed lines of the delivery in the quarantine table, and return it."""
+    wh = warehouse or default_warehouse(spark, source_dir)
+    wh.create_layers()
+    rejects = extracts.extract_rejects(read_extract_lines(spark, source_dir))
+    erasure.store(wh, "meta", "extract_rejects", rejects, loads.REJECTS_SCHEMA)
+    return wh.read("meta", "extract_rejects")
 
 
 def load_silver(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -290,18 +302,71 @@ def load_failures(spark: SparkSession, source_dir: str, warehouse: Warehouse | N
 
 
 def customer_upsert(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Start from the raw customer table, then upsert every delivered
-    customer extract file."""
-    wh = warehouse or default_warehouse(spark, source_dir)
+    """Upsert the raw customer table, then every delivered customer extract file."""
+    wh = warehouse or default_warehouse(spark, source_dir, "upsert")
     wh.create_layers()
-    state = wh.table("silver", "customer_state")
-    if wh.exists("silver", "customer_state"):
-        spark.sql(f"TRUNCATE TABLE {state}")
     merges.customer_upsert(wh, read_raw(spark, source_dir, "crm_cst_info"))
     batch = merges.extract_batch(read_extract_lines(spark, source_dir), "crm_cst_info")
     return merges.customer_upsert(wh, batch)
 
 
+def customer_upsert_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer table after two deliveries, merged in either order."""
+    deliveries = {1: "extract_lines", 2: "next_delivery"}
+    results = []
+    for first, second in ((1, 2), (2, 1)):
+        wh = default_warehouse(spark, source_dir, f"upsert_from_{first}")
+        wh.create_layers()
+        merges.customer_upsert(wh, read_raw(spark, source_dir, "crm_cst_info"))
+        for number in (first, second):
+            lines = read_extract_lines(spark, source_dir, deliveries[number])
+            merged = merges.customer_upsert(wh, merges.extract_batch(lines, "crm_cst_info"))
+        results.append(merged.select(F.lit(first).alias("first_batch"), "*"))
+    return results[0].union(results[1])
+
+
+def csv_folder_warehouse(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load a folder of CSV extracts into bronze, silver and gold; returns the
+    sales lines with product and customer attributes."""
+    wh = warehouse or default_warehouse(spark, folder)
+    steps = loads.warehouse_refresh(spark, wh, read_csv_lines(spark, folder)).collect()
+    failed = [f"{s.layer}.{s.table_name}" for s in steps if s.status == "failed"]
+    if failed:
+        raise loads.LoadFailed(f"{failed[0]} did not load from {folder}; the audit has the reason", [])
+    return loads.finished_sales(wh)
+
+
+def warehouse_refresh_failure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh a warehouse from one delivery and then from the next, and report
+    the second run: what loaded, failed or was skipped, and what tables hold now."""
+    wh = default_warehouse(spark, source_dir, "two_deliveries")
+    loads.warehouse_refresh(spark, wh, read_extract_lines(spark, source_dir))
+    return loads.refresh_report(wh, loads.warehouse_refresh(spark, wh, read_extract_lines(spark, source_dir, "next_delivery")))
+
+
+def schema_change(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Move the silver tables to 64-bit amounts and a load time in every table,
+    and describe the columns that they then have."""
+    wh = warehouse or default_warehouse(spark, source_dir, "wide")
+    raw = lambda table: read_raw(spark, source_dir, table)
+    loads.load_silver(spark, wh, raw)
+    loads.load_silver(spark, wh, raw, schemas=with_wide_amounts(SILVER_SCHEMAS))
+    return loads.describe_silver(wh)
+
+
+def customer_erasure(
+    spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2026, 1, 1), keep_years: int = 2, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the warehouse, erase the personal data of customers who have been
+    inactive for ``keep_years`` years, and return the customer dimension."""
+    wh = warehouse or default_warehouse(spark, source_dir, "erasure")
+    loads.store_bronze(wh, lambda table: read_raw(spark, source_dir, table))
+    loads.load_silver(spark, wh)
+    loads.publish_gold(spark, wh)
+    erasure.erase(wh, erasure.inactive_customers(wh, as_of, keep_years))
+    return erasure.customers_with_flag(wh)
+
+
 def product_history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     batch = merges.extract_batch(read_extract_lines(spark, source_dir), "crm_prd_info")
     return merges.product_history_merge(read_raw(spark, source_dir, "crm_prd_info"), batch)

@@ -10,6 +10,7 @@ recorded as skipped, and the job then raises :class:`LoadFailed`.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,18 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridgeline.plans import gold, silver
+from ridgeline.plans import erasure, gold, silver
 from ridgeline.schemas import GOLD_SCHEMAS, RAW_SCHEMAS, RAW_TABLES, SILVER_SCHEMAS, SILVER_SOURCES
 from ridgeline.sources import extracts
 from ridgeline.sources.catalog import AuditEntry, Warehouse, utc_now
 
 
 class LoadFailed(RuntimeError):
-    """A load step failed; ``entries`` holds every step's audit entry."""
+    """A load step failed; ``entries`` holds every step's audit entry, and
+    ``report`` what a bronze load found in each file."""
 
     def __init__(self, message: str, entries: list[AuditEntry]) -> None:
         super().__init__(message)
         self.entries = entries
+        self.report: DataFrame | None = None
 
 
 def _error_fields(exc: BaseException) -> tuple[str, str | None, str]:
@@ -45,16 +48,16 @@ class Step:
     run: Callable[[], int]
 
 
-def run_steps(wh: Warehouse, steps: list[Step], *, first_step: int = 1) -> list[AuditEntry]:
+def run_steps(wh: Warehouse, steps: list[Step], *, first_step: int = 1, go_on: bool = False) -> list[AuditEntry]:
     """Run steps in order, appending each outcome to the audit.
 
-    After a failure the remaining steps are recorded as skipped and
-    :class:`LoadFailed` is raised.
+    After a failure the remaining steps are recorded as skipped, or run all the
+    same with ``go_on``. :class:`LoadFailed` is then raised for the first failure.
     """
     entries: list[AuditEntry] = []
     failed: AuditEntry | None = None
     for number, step in enumerate(steps, start=first_step):
-        if failed is not None:
+        if failed is not None and not go_on:
             entries.append(AuditEntry(step.layer, step.table_name, number, "skipped"))
             continue
         started = utc_now()
@@ -63,10 +66,11 @@ def run_steps(wh: Warehouse, steps: list[Step], *, first_step: int = 1) -> list[
             entries.append(AuditEntry(step.layer, step.table_name, number, "loaded", rows, started, utc_now()))
         except Exception as exc:
             error_class, state, message = _error_fields(exc)
-            failed = AuditEntry(
+            entry = AuditEntry(
                 step.layer, step.table_name, number, "failed", None, started, utc_now(), error_class, state, message
             )
-            entries.append(failed)
+            entries.append(entry)
+            failed = failed or entry
     wh.append_audit(entries)
     if failed is not None:
         raise LoadFailed(f"{failed.layer} load of {failed.table_name} failed: {failed.error_class}", entries)
@@ -96,7 +100,7 @@ REJECTS_SCHEMA = T.StructType(
 
 
 def load_bronze(
-    spark: SparkSession, wh: Warehouse, lines: DataFrame, max_errors: int = 10
+    spark: SparkSession, wh: Warehouse, lines: DataFrame, max_errors: int = 10, complete: bool = False
 ) -> tuple[DataFrame, list[AuditEntry]]:
     """Load delivered extract lines into the six bronze tables.
 
@@ -107,6 +111,11 @@ def load_bronze(
     keeps its previous rows (its step fails). Malformed lines go to the
     ``extract_rejects`` quarantine table. Returns the per-file report and
     the audit entries.
+
+    If a step fails, the other delivered tables still load, and
+    :class:`LoadFailed` is then raised with the report. With ``complete`` the
+    delivery must have all six tables, and tables after the first failure are
+    skipped.
     """
     wh.create_layers()
     parsed_path = wh.staging("bronze", "_parsed")
@@ -114,8 +123,7 @@ def load_bronze(
     parsed = spark.read.parquet(parsed_path)
     report_rows = extracts.file_report(parsed, max_errors).collect()
     report = spark.createDataFrame([tuple(r) for r in report_rows], BRONZE_REPORT_SCHEMA)
-    rejects = parsed.where(F.col("reason").isNotNull()).select(*REJECTS_SCHEMA.names)
-    wh.full_refresh("meta", "extract_rejects", rejects, REJECTS_SCHEMA)
+    erasure.store(wh, "meta", "extract_rejects", extracts.rejected(parsed), REJECTS_SCHEMA)
 
     def loader(table: str) -> Callable[[], int]:
         def run() -> int:
@@ -123,14 +131,17 @@ def load_bronze(
             if not any(r["status"] == "loaded" for r in files):
                 raise RuntimeError(f"no file of {table} loaded")
             rows = extracts.loaded_rows(parsed, report, table)
-            return wh.full_refresh("bronze", table, rows, RAW_SCHEMAS[table])
+            return erasure.store(wh, "bronze", table, rows, RAW_SCHEMAS[table])
 
         return run
 
     delivered = {r["table_name"] for r in report_rows}
-    steps = [Step("bronze", t, loader(t)) for t in RAW_TABLES if t in delivered]
+    steps = [Step("bronze", t, loader(t)) for t in RAW_TABLES if complete or t in delivered]
     try:
-        entries = run_steps(wh, steps)
+        entries = run_steps(wh, steps, go_on=not complete)
+    except LoadFailed as failure:
+        failure.report = report
+        raise
     finally:
         wh._remove_staging(parsed_path)
     return report, entries
@@ -142,21 +153,31 @@ def silver_steps(
     as_of: dt.date | None = None,
     loaded_at: dt.datetime | None = None,
     strict: bool = False,
+    schemas: dict[str, T.StructType] = SILVER_SCHEMAS,
 ) -> list[Step]:
-    """The six silver loads, in order, reading raw tables through ``raw``."""
+    """The six silver loads, in order, reading raw tables through ``raw``.
+
+    Tables take on ``schemas``: a column ``dwh_create_date`` holds ``loaded_at``,
+    and sales amounts are repaired in their declared type.
+    """
+    amounts = schemas["crm_sales"]["sls_sales"].dataType.simpleString()
     builders: dict[str, Callable[[DataFrame], DataFrame]] = {
         "crm_customer": silver.silver_customers,
         "crm_product": lambda df: silver.silver_products(df, loaded_at),
-        "crm_sales": lambda df: silver.silver_sales(df, strict),
+        "crm_sales": lambda df: silver.silver_sales(df, strict, amounts),
         "erp_demographic": lambda df: silver.silver_demographics(df, as_of),
         "erp_location": silver.silver_locations,
         "erp_category": silver.silver_categories,
     }
 
     def loader(table: str) -> Callable[[], int]:
-        return lambda: wh.full_refresh(
-            "silver", table, builders[table](raw(SILVER_SOURCES[table])), SILVER_SCHEMAS[table]
-        )
+        def run() -> int:
+            rows = builders[table](raw(SILVER_SOURCES[table]))
+            if "dwh_create_date" in schemas[table].names and "dwh_create_date" not in rows.columns:
+                rows = rows.withColumn("dwh_create_date", silver.load_stamp(loaded_at))
+            return erasure.store(wh, "silver", table, rows, schemas[table])
+
+        return run
 
     return [Step("silver", t, loader(t)) for t in SILVER_SOURCES]
 
@@ -178,17 +199,44 @@ def load_silver(
     as_of: dt.date | None = None,
     loaded_at: dt.datetime | None = None,
     strict: bool = False,
+    schemas: dict[str, T.StructType] = SILVER_SCHEMAS,
 ) -> DataFrame:
     """Rebuild the six silver tables (from the bronze tables unless ``raw``
-    is given); returns one report row per table."""
+    is given) with the declared ``schemas``; returns one report row per table.
+    A table whose load fails keeps its rows and its old schema."""
     wh.create_layers()
     raw = raw or (lambda table: wh.read("bronze", table))
-    entries = run_steps(wh, silver_steps(wh, raw, as_of, loaded_at, strict))
+    entries = run_steps(wh, silver_steps(wh, raw, as_of, loaded_at, strict, schemas))
     return spark.createDataFrame(
         [(e.table_name, e.step, e.status, e.row_count) for e in entries], SILVER_REPORT_SCHEMA
     )
 
 
+def store_bronze(wh: Warehouse, raw: Callable[[str], DataFrame]) -> None:
+    """Fill the bronze tables from tables that are typed already."""
+    wh.create_layers()
+    run_steps(wh, [Step("bronze", t, lambda t=t: erasure.store(wh, "bronze", t, raw(t), RAW_SCHEMAS[t])) for t in RAW_TABLES])
+
+
+def describe_silver(wh: Warehouse) -> DataFrame:
+    """Every column of the stored silver tables, with its type and its NULLs."""
+    parts = []
+    for table in SILVER_SCHEMAS:
+        rows = wh.read("silver", table)
+        counts = rows.agg(F.count("*").alias("_rows"), *(F.count(c).alias(c) for c in rows.columns))
+        described = F.array(
+            *(
+                F.struct(
+                    F.lit(f.name).alias("column_name"), F.lit(i).alias("position"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                    F.col("_rows").alias("row_count"), (F.col("_rows") - F.col(f.name)).alias("nulls"),
+                )
+                for i, f in enumerate(rows.schema.fields, 1)
+            )
+        )
+        parts.append(counts.select(F.lit(table).alias("table_name"), F.inline(described)))
+    return functools.reduce(DataFrame.union, parts)
+
+
 def fact_view_sql(wh: Warehouse) -> str:
     """SQL of the fact view over the stored dimensions and silver sales."""
     return f"""
@@ -224,7 +272,7 @@ def gold_steps(wh: Warehouse) -> list[Step]:
         df = gold.dim_customers(
             wh.read("silver", "crm_customer"), wh.read("silver", "erp_demographic"), wh.read("silver", "erp_location")
         )
-        return wh.full_refresh("gold", "dim_customers", df, GOLD_SCHEMAS["dim_customers"])
+        return erasure.store(wh, "gold", "dim_customers", df, GOLD_SCHEMAS["dim_customers"])
 
     def dim_products() -> int:
         df = gold.dim_products(wh.read("silver", "crm_product"), wh.read("silver", "erp_category"))
@@ -269,18 +317,24 @@ def warehouse_refresh(
     as_of: dt.date | None = None,
     loaded_at: dt.datetime | None = None,
     max_errors: int = 10,
+    reset: bool = False,
 ) -> DataFrame:
     """Run bronze, silver and gold in order from delivered extract lines.
 
+    With ``reset``, and only then, the three layers are first dropped with
+    everything in them.
+
     Returns one row per step. After the first failed step every later step
     is reported skipped (and the tables keep their previous rows); the
     report is returned rather than raised so a scheduler can read it.
     """
+    if reset:
+        wh.reset()
     wh.create_layers()
     entries: list[AuditEntry] = []
     failed = False
     try:
-        _, bronze_entries = load_bronze(spark, wh, lines, max_errors)
+        _, bronze_entries = load_bronze(spark, wh, lines, max_errors, complete=True)
         entries += bronze_entries
     except LoadFailed as exc:
         entries += exc.entries
@@ -301,6 +355,29 @@ def warehouse_refresh(
     )
 
 
+def refresh_report(wh: Warehouse, steps: DataFrame) -> DataFrame:
+    """The rows of :func:`warehouse_refresh` with their position, ``step``, and
+    ``rows_now``: what each table or view holds (NULL if it was never loaded)."""
+    rows = []
+    for number, r in enumerate(steps.collect(), 1):
+        held = wh.read(r.layer, r.table_name).count() if wh.exists(r.layer, r.table_name) else None
+        rows.append((r.layer, r.table_name, number, r.status, r.row_count, held))
+    return wh.spark.createDataFrame(
+        rows, "layer string, table_name string, step int, status string, row_count bigint, rows_now bigint"
+    )
+
+
+def finished_sales(wh: Warehouse) -> DataFrame:
+    """The lines of the published sales fact with product and customer attributes."""
+    products = wh.read("gold", "dim_products").select("product_key", "product_number", "product_name", "category", "subcategory")
+    customers = wh.read("gold", "dim_customers").select("customer_key", "customer_number", "last_name", "country")
+    return (
+        wh.read("gold", "fact_sales").join(products, "product_key", "left").join(customers, "customer_key", "left")
+        .select("order_number", "order_date", "product_number", "product_name", "category", "subcategory",
+                "customer_number", "last_name", "country", "quantity", "price", "sales_amount")
+    )
+
+
 def batch_audit(wh: Warehouse, layer: str) -> DataFrame:
     """The audit rows of this run for ``layer`` plus one batch row (NULL
     table name) spanning them, with the total row count."""

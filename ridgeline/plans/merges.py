@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ridgeline.operators.history import latest_per_key
 from ridgeline.operators.keys import broadcast_if_small
-from ridgeline.plans import silver
+from ridgeline.plans import erasure, silver
 from ridgeline.schemas import RAW_SCHEMAS, SILVER_SCHEMAS
 from ridgeline.sources import extracts
 from ridgeline.sources.catalog import Warehouse
@@ -63,8 +63,8 @@ def customer_upsert(wh: Warehouse, batch: DataFrame, *, buckets: int = CUSTOMER_
     """Merge raw customer records into the stored customer state.
 
     The state keeps each id's winning raw record, partitioned by id bucket.
-    Only buckets holding batch ids are recomputed and overwritten. Returns
-    the silver customer table over the whole state.
+    Only buckets holding batch ids are recomputed and overwritten. The silver
+    customer table is then renewed from the state, and returned.
     """
     spark = wh.spark
     name = wh.ensure_table("silver", "customer_state", CUSTOMER_STATE_SCHEMA, ("bucket",))
@@ -74,18 +74,9 @@ def customer_upsert(wh: Warehouse, batch: DataFrame, *, buckets: int = CUSTOMER_
     touched = incoming.select("bucket").distinct()
     current = spark.table(name).join(broadcast_if_small(touched, MAX_BROADCAST_KEYS), "bucket", "left_semi")
     merged = newest_records(current.unionByName(incoming))
-    staged, _ = wh.stage(merged, CUSTOMER_STATE_SCHEMA, "silver", "customer_state")
-    staged.createOrReplaceTempView("customer_state_batch")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {name} BY NAME SELECT * FROM customer_state_batch")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        spark.catalog.dropTempView("customer_state_batch")
-        wh._remove_staging(wh.staging("silver", "customer_state"))
-    spark.catalog.refreshTable(name)
-    return clean_customer_records(spark.table(name).drop("bucket"))
+    wh.overwrite_partitions("silver", "customer_state", erasure.without_erased(wh, "silver", "customer_state", merged), CUSTOMER_STATE_SCHEMA)
+    erasure.store(wh, "silver", "crm_customer", clean_customer_records(spark.table(name).drop("bucket")), SILVER_SCHEMAS["crm_customer"])
+    return wh.read("silver", "crm_customer")
 
 
 def extract_batch(lines: DataFrame, table: str) -> DataFrame:
@@ -125,23 +116,6 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
-def _overwrite_partitions(wh: Warehouse, name: str, df: DataFrame, schema: T.StructType, *parts: str) -> int:
-    spark = wh.spark
-    staged, rows = wh.stage(df, schema, *parts)
-    view = "incremental_batch"
-    staged.createOrReplaceTempView(view)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {name} BY NAME SELECT * FROM {view}")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        spark.catalog.dropTempView(view)
-        wh._remove_staging(wh.staging(*parts))
-    spark.catalog.refreshTable(name)
-    return rows
-
-
 def incremental_sales_load(wh: Warehouse, start: DataFrame, lines: DataFrame) -> DataFrame:
     """Append sales extract files not loaded before to the silver sales table.
 
@@ -157,13 +131,13 @@ def incremental_sales_load(wh: Warehouse, start: DataFrame, lines: DataFrame) ->
     ledger = wh.ensure_table("meta", "loaded_sales_files", LEDGER_SCHEMA)
     if spark.table(name).where(F.col("source_file").isNull()).limit(1).count() == 0:
         initial = silver.silver_sales(start).withColumn("source_file", F.lit(None).cast("string"))
-        _overwrite_partitions(wh, name, initial, INCREMENTAL_SCHEMA, "silver", "sales_start")
+        wh.overwrite_partitions("silver", "crm_sales_incremental", initial, INCREMENTAL_SCHEMA)
     seen = spark.table(ledger).select("file_name")
     batch = extract_batch(lines, "crm_sales_details").join(
         broadcast_if_small(seen, MAX_BROADCAST_KEYS), "file_name", "left_anti"
     )
     new_rows = batch.select(*silver.silver_sales_columns(), F.col("file_name").alias("source_file"))
-    rows = _overwrite_partitions(wh, name, new_rows, INCREMENTAL_SCHEMA, "silver", "sales_files")
+    rows = wh.overwrite_partitions("silver", "crm_sales_incremental", new_rows, INCREMENTAL_SCHEMA)
     if rows:
         # Files now in the table but not yet in the ledger (one row per file).
         unrecorded = (

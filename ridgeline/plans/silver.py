@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.functions import cleaning as C
@@ -19,6 +19,11 @@ DEFAULT_AS_OF = dt.date(2026, 1, 1)
 DEFAULT_LOADED_AT = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
+def load_stamp(loaded_at: dt.datetime | None = None) -> Column:
+    """A naive UTC load time as a timestamp."""
+    return F.lit((loaded_at or DEFAULT_LOADED_AT).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+
+
 def silver_customers(raw: DataFrame) -> DataFrame:
     """One newest CRM record per customer id, names trimmed, codes decoded.
 
@@ -55,7 +60,6 @@ def silver_products(
     before the next version starts, ordered by start date then ``prd_id``;
     the source end date is ignored and the last version stays open.
     """
-    loaded_at = loaded_at or DEFAULT_LOADED_AT
     with_end = derive_end_dates(raw, ["prd_key"], "prd_start_dt", ["prd_id"], "_derived_end")
     return with_end.select(
         F.col("prd_id").cast("bigint").alias("prd_id"),
@@ -66,7 +70,7 @@ def silver_products(
         C.decode_codes("prd_line", C.PRODUCT_LINE_CODES, "n/a").alias("prd_line"),
         "prd_start_dt",
         F.col("_derived_end").alias("prd_end_dt"),
-        F.lit(loaded_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp").alias("dwh_create_date"),
+        load_stamp(loaded_at).alias("dwh_create_date"),
         *passthrough,
     )
 
@@ -84,11 +88,11 @@ SALES_COLUMNS = [
 ]
 
 
-def silver_sales_columns(strict: bool = False) -> list:
+def silver_sales_columns(strict: bool = False, amounts: str = "int") -> list:
     """The silver sales projection over raw sales columns.
 
     Shared by the batch, incremental and streaming loads so all apply the
-    same rules. Amount and price repairs both read raw values.
+    same rules. Amount and price repairs both read raw values, and give ``amounts``.
     """
     a, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     return [
@@ -98,19 +102,19 @@ def silver_sales_columns(strict: bool = False) -> list:
         C.parse_int_date("sls_order_dt", strict).alias("sls_order_dt"),
         C.parse_int_date("sls_ship_dt", strict).alias("sls_ship_dt"),
         C.parse_int_date("sls_due_dt", strict).alias("sls_due_dt"),
-        C.repair_amount(a, q, p).alias("sls_sales"),
+        C.repair_amount(a, q, p, amounts).alias("sls_sales"),
         "sls_quantity",
-        C.repair_price(a, q, p).alias("sls_price"),
+        C.repair_price(a, q, p, amounts).alias("sls_price"),
     ]
 
 
-def silver_sales(raw: DataFrame, strict: bool = False) -> DataFrame:
+def silver_sales(raw: DataFrame, strict: bool = False, amounts: str = "int") -> DataFrame:
     """Every order line with parsed dates and repaired amount and price.
 
     Map-only. With ``strict``, an eight-digit value that is no calendar date
     raises instead of becoming NULL.
     """
-    return raw.select(*silver_sales_columns(strict))
+    return raw.select(*silver_sales_columns(strict, amounts))
 
 
 def silver_demographics(raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:

@@ -83,6 +83,20 @@ SILVER_SCHEMAS: dict[str, T.StructType] = {
     "erp_category": _schema("id string, cat string, subcat string, maintenance string"),
 }
 
+
+
+def with_wide_amounts(schemas: dict[str, T.StructType]) -> dict[str, T.StructType]:
+    """Silver schemas with 64-bit sales amounts and prices, and with a load time in
+    every table."""
+    changed = {}
+    for table, schema in schemas.items():
+        fields = [T.StructField(f.name, T.LongType() if f.name in ("sls_sales", "sls_price") else f.dataType) for f in schema.fields]
+        if "dwh_create_date" not in schema.names:
+            fields.append(T.StructField("dwh_create_date", T.TimestampType()))
+        changed[table] = T.StructType(fields)
+    return changed
+
+
 # Silver table -> raw table it is cleaned from, in load order.
 SILVER_SOURCES = {
     "crm_customer": "crm_cst_info",

@@ -17,13 +17,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LAYERS = ("bronze", "silver", "gold", "meta")
+# The layers that hold data. "meta" holds the audit, rejected lines and lists.
+DATA_LAYERS = ("bronze", "silver", "gold")
+LAYERS = (*DATA_LAYERS, "meta")
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -43,6 +46,10 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
+# Version folders are named by when they were begun.
+_STAMP = "%Y%m%dT%H%M%S%f"
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -104,6 +111,29 @@ class Warehouse:
                 f"LOCATION '{self.root.rstrip('/')}/{layer}'"
             )
 
+    def reset(self) -> None:
+        """Drop the bronze, silver and gold layers with everything in them, whoever
+        made it, and recreate them empty. Other namespaces and the audit stay.
+
+        Stored versions from before the reset are not taken up again.
+        """
+        files, folder = self._folder(f"{self.root.rstrip('/')}/_resets/{utc_now():{_STAMP}}")
+        files.mkdirs(folder)
+        for layer in DATA_LAYERS:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.namespace(layer)} CASCADE")
+        self.create_layers()
+
+    def objects(self) -> DataFrame:
+        """The tables and views in the three data layers, with their row counts."""
+        found = []
+        for layer in DATA_LAYERS:
+            for entry in self.spark.catalog.listTables(self.namespace(layer)):
+                if entry.isTemporary:
+                    continue
+                kind = "view" if entry.tableType == "VIEW" else "table"
+                found.append((layer, entry.name, kind, self.read(layer, entry.name).count()))
+        return self.spark.createDataFrame(found, "layer string, object_name string, kind string, row_count bigint")
+
     def ensure_table(
         self, layer: str, table: str, schema: T.StructType, partitioned_by: tuple[str, ...] = ()
     ) -> str:
@@ -134,7 +164,65 @@ class Warehouse:
         if not files.exists(folder):
             return None
         done = files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS"))
-        return max((str(f.getPath().getParent().toString()) for f in done), default=None)
+        versions = [str(f.getPath().getParent().toString()) for f in done]
+        if layer in DATA_LAYERS:
+            since = self._last_reset()
+            versions = [v for v in versions if v.rsplit("/", 1)[1] > since]
+        return max(versions, default=None)
+
+    def _last_reset(self) -> str:
+        """When the data layers were last reset; empty if never."""
+        files, folder = self._folder(f"{self.root.rstrip('/')}/_resets")
+        return max((f.getPath().getName() for f in files.listStatus(folder)), default="") if files.exists(folder) else ""
+
+    def find(self, layer: str, table: str, schema: T.StructType) -> bool:
+        """Whether a table is stored; registers it if another session stored it."""
+        if not self.exists(layer, table):
+            path = self._newest_version(layer, table)
+            if path is None:
+                return False
+            self._register(self.table(layer, table), schema, path)
+        return True
+
+    def rewrite_old_versions(self, layer: str, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply ``change`` to the stored versions that a table no longer uses."""
+        files, folder = self._folder(self._versions(layer, table))
+        if not files.exists(folder):
+            return
+        current = self._location_in_use(layer, table)
+        for number, status in enumerate(files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS"))):
+            path = str(status.getPath().getParent().toString())
+            if path.rsplit("/", 1)[1] == current.rsplit("/", 1)[1]:
+                continue
+            parts = ("old_versions", layer, table, str(number))
+            rows = self.spark.read.parquet(path)
+            changed, _ = self.stage(change(rows), rows.schema, *parts)
+            changed.write.mode("overwrite").parquet(path)
+            self._remove_staging(self.staging(*parts))
+
+    def _location_in_use(self, layer: str, table: str) -> str:
+        if not self.exists(layer, table):
+            return ""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table(layer, table)}")
+        return details.where("col_name = 'Location'").first().data_type.rstrip("/")
+
+    def overwrite_partitions(self, layer: str, table: str, rows: DataFrame, schema: T.StructType) -> int:
+        """Replace the partitions of a stored table that ``rows`` has; returns rows written."""
+        name = self.table(layer, table)
+        parts = (layer, f"{table}_partitions")
+        staged, count = self.stage(rows, schema, *parts)
+        view = f"staged_{uuid.uuid4().hex}"
+        staged.createOrReplaceTempView(view)
+        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {name} BY NAME SELECT * FROM {view}")
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            self.spark.catalog.dropTempView(view)
+            self._remove_staging(self.staging(*parts))
+        self.spark.catalog.refreshTable(name)
+        return count
 
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.table(layer, table))
@@ -151,10 +239,9 @@ class Warehouse:
         """Write ``df`` (columns by name, cast to ``schema``) to a staging
         folder of this run; return the staged rows and their count."""
         path = self.staging(*parts)
-        counter = Observation(f"rows_{uuid.uuid4().hex}")
-        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        typed.observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-        return self.spark.read.schema(schema).parquet(path), int(counter.get["rows"])
+        df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(path)
+        staged = self.spark.read.schema(schema).parquet(path)
+        return staged, staged.count()
 
     def full_refresh(self, layer: str, table: str, df: DataFrame, schema: T.StructType) -> int:
         """Replace all rows of a stored table with ``df``; returns rows written.
@@ -163,11 +250,10 @@ class Warehouse:
         write fails the table keeps its previous rows. Rerunning with the same
         input gives the same table.
         """
-        path = f"{self._versions(layer, table)}/{utc_now():%Y%m%dT%H%M%S%f}-{self.run_id}"
-        counter = Observation(f"rows_{uuid.uuid4().hex}")
+        path = f"{self._versions(layer, table)}/{utc_now():{_STAMP}}-{self.run_id}"
         typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         try:
-            typed.observe(counter, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+            typed.write.parquet(path)
         except Exception:
             self._remove_staging(path)
             raise
@@ -178,7 +264,8 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self._register(name, schema, path)
         self.spark.catalog.refreshTable(name)
-        return int(counter.get["rows"])
+        # The file footers hold the row counts.
+        return self.spark.read.schema(schema).parquet(path).count()
 
     def publish_view(self, layer: str, view: str, sql: str) -> str:
         """Create or replace a named view over stored tables."""

@@ -41,15 +41,14 @@ def extract_table(file_name: Column) -> Column:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of known extracts with ``table_name`` and ``fields``.
+    """Lines of known extracts, headers included, with ``table_name`` and ``fields``.
 
     Adds the cleaned ``line`` (one trailing carriage return removed).
     """
     raw = F.col("line")
     cleaned = F.when(raw.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(raw)
     return (
-        lines.where(F.col("line_no") > 1)
-        .select("file_name", "line_no", cleaned.alias("line"), extract_table(F.col("file_name")).alias("table_name"))
+        lines.select("file_name", "line_no", cleaned.alias("line"), extract_table(F.col("file_name")).alias("table_name"))
         .where(F.col("table_name").isNotNull())
         .withColumn("fields", F.split(F.col("line"), ",", -1))
     )
@@ -88,8 +87,8 @@ def _first_bad_column(table: str) -> Column:
 
 
 def classify(split: DataFrame) -> DataFrame:
-    """Add ``reason`` (``field_count``, ``bad_value`` or NULL when well
-    formed) and ``column`` (first non-converting column) to split lines."""
+    """Add ``reason`` (``header``, ``field_count``, ``bad_value`` or NULL when
+    well formed) and ``column`` (first non-converting column) to split lines."""
     count_ok = F
     bad_col = F
     for table, schema in RAW_SCHEMAS.items():
@@ -97,18 +96,23 @@ def classify(split: DataFrame) -> DataFrame:
         count_ok = count_ok.when(is_table, F.size("fields") == F.lit(len(schema.fields)))
         bad_col = bad_col.when(is_table, _first_bad_column(table))
     with_count = split.withColumn("_count_ok", count_ok)
-    column = F.when(F.col("_count_ok"), bad_col)
-    reason = F.when(~F.col("_count_ok"), F.lit("field_count")).when(column.isNotNull(), F.lit("bad_value"))
+    column = F.when(F.col("_count_ok") & (F.col("line_no") > 1), bad_col)
+    reason = (
+        F.when(F.col("line_no") == 1, F.lit("header"))
+        .when(~F.col("_count_ok"), F.lit("field_count"))
+        .when(column.isNotNull(), F.lit("bad_value"))
+    )
     return with_count.select("*", reason.alias("reason"), column.alias("column")).drop("_count_ok")
 
 
-def extract_rejects(lines: DataFrame) -> DataFrame:
+def rejected(classified: DataFrame) -> DataFrame:
     """Every malformed data line with the reason it was rejected."""
-    return (
-        classify(split_lines(lines))
-        .where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "line", "reason", "column")
-    )
+    return classified.where(F.col("reason") != F.lit("header")).select("file_name", "line_no", "line", "reason", "column")
+
+
+def extract_rejects(lines: DataFrame) -> DataFrame:
+    """Every malformed data line of delivered extract lines."""
+    return rejected(classify(split_lines(lines)))
 
 
 def typed_rows(classified: DataFrame, table: str) -> DataFrame:
@@ -125,10 +129,10 @@ def typed_rows(classified: DataFrame, table: str) -> DataFrame:
 def file_report(classified: DataFrame, max_errors: int = 10) -> DataFrame:
     """One row per delivered file: data lines, rows loaded, rows rejected and
     status (``failed`` when more than ``max_errors`` lines are malformed, in
-    which case the file loads nothing)."""
+    which case the file loads nothing). A file may have a header only."""
     per_file = classified.groupBy("file_name", "table_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected"),
+        F.count(F.when(F.col("line_no") > 1, 1)).alias("data_lines"),
+        F.count(F.when(F.col("reason") != F.lit("header"), 1)).alias("rows_rejected"),
     )
     failed = F.col("rows_rejected") > F.lit(max_errors)
     return per_file.select(

@@ -38,8 +38,8 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_extract_lines(spark: SparkSession, source_dir: str, delivery: str = "extract_lines") -> DataFrame:
     """Read the raw text lines of delivered CSV extract files."""
-    return spark.read.parquet(raw_path(source_dir, "extract_lines")).select(
+    return spark.read.parquet(raw_path(source_dir, delivery)).select(
         "file_name", F.col("line_no").cast("bigint").alias("line_no"), "line"
     )
