@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.plans import analytics, erasure, gold, loads, merges, models, quality, reports
+from ridgeline.plans import analytics, erasure, gold, loads, merges, models, monthly, quality, recommendations, reports
 from ridgeline.plans.star import Star
 from ridgeline.schemas import SILVER_SCHEMAS, with_wide_amounts
 from ridgeline.sources import extracts
@@ -93,9 +93,10 @@ def customer_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store accepted and quarantined order lines in a table each, and return the latter."""
     star = _star(spark, source_dir)
-    _, quarantined = quality.split_quarantine(star.sales, star.dim_products, star.dim_customers)
-    return quarantined
+    wh = default_warehouse(spark, source_dir)
+    return quality.store_quarantine(wh, star.sales, star.dim_products, star.dim_customers)
 
 
 def orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -367,9 +368,11 @@ def customer_erasure(
     return erasure.customers_with_flag(wh)
 
 
-def product_history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_history_merge(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the delivered product snapshot into the stored product history."""
+    wh = warehouse or default_warehouse(spark, source_dir, "products")
     batch = merges.extract_batch(read_extract_lines(spark, source_dir), "crm_prd_info")
-    return merges.product_history_merge(read_raw(spark, source_dir, "crm_prd_info"), batch)
+    return merges.product_history_merge(wh, read_raw(spark, source_dir, "crm_prd_info"), batch)
 
 
 def incremental_sales_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -379,6 +382,23 @@ def incremental_sales_load(spark: SparkSession, source_dir: str, warehouse: Ware
     )
 
 
+def monthly_revenue_increment(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Monthly sales totals after a delivery, which renews only the months it touches."""
+    wh = warehouse or default_warehouse(spark, source_dir)
+    start = read_raw(spark, source_dir, "crm_sales_details")
+    return monthly.monthly_revenue_increment(wh, start, read_extract_lines(spark, source_dir))
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_restatement(read_raw(spark, source_dir, "crm_sales_details", landed=True))
+
+
+def product_recommendations(
+    spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2025, 10, 1), n: int = 5
+) -> DataFrame:
+    return recommendations.product_recommendations(_star(spark, source_dir).fact_sales, cutoff, n)
+
+
 # Analytics.
 
 
@@ -437,8 +457,13 @@ SALES_GLOB = os.path.basename(raw_path("", "crm_sales_details"))
 
 
 def streaming_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    paths = _stream_paths(spark, source_dir, "silver_sales")
-    return sales_streams.streaming_silver_sales(spark, *paths, file_glob=SALES_GLOB)
+    """Clean landed lines into the silver table ``landed_sales``."""
+    wh = default_warehouse(spark, source_dir)
+    wh.create_layers()
+    source, sink, checkpoint = _stream_paths(spark, source_dir, "silver_sales")
+    return sales_streams.streaming_silver_sales(
+        spark, source, sink, checkpoint, file_glob=SALES_GLOB, table=wh.table("silver", "landed_sales")
+    )
 
 
 def streaming_sales_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -103,11 +103,21 @@ def merge_product_versions(existing: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def product_history_merge(
-    existing: DataFrame, batch: DataFrame, loaded_at: dt.datetime | None = None
+    wh: Warehouse, start: DataFrame, batch: DataFrame, loaded_at: dt.datetime | None = None
 ) -> DataFrame:
-    """Silver product history after merging a delivered product snapshot;
-    end dates are rebuilt for every product key from the merged versions."""
-    return silver.silver_products(merge_product_versions(existing, batch), loaded_at)
+    """Merge a delivered product snapshot into the stored product history.
+
+    Raw versions are kept in bronze (``start`` if the warehouse has none yet). The
+    silver table is rebuilt from them, with end dates for every product key.
+    Merging a batch again changes nothing. Returns the silver table.
+    """
+    wh.create_layers()
+    raw = RAW_SCHEMAS["crm_prd_info"]
+    existing = wh.read("bronze", "crm_prd_info") if wh.find("bronze", "crm_prd_info", raw) else start
+    wh.full_refresh("bronze", "crm_prd_info", merge_product_versions(existing, batch), raw)
+    history = silver.silver_products(wh.read("bronze", "crm_prd_info"), loaded_at)
+    wh.full_refresh("silver", "crm_product", history, SILVER_SCHEMAS["crm_product"])
+    return wh.read("silver", "crm_product")
 
 
 INCREMENTAL_SCHEMA = T.StructType(SILVER_SCHEMAS["crm_sales"].fields + [T.StructField("source_file", T.StringType())])
@@ -133,27 +143,12 @@ def incremental_sales_load(wh: Warehouse, start: DataFrame, lines: DataFrame) ->
         initial = silver.silver_sales(start).withColumn("source_file", F.lit(None).cast("string"))
         wh.overwrite_partitions("silver", "crm_sales_incremental", initial, INCREMENTAL_SCHEMA)
     seen = spark.table(ledger).select("file_name")
-    batch = extract_batch(lines, "crm_sales_details").join(
-        broadcast_if_small(seen, MAX_BROADCAST_KEYS), "file_name", "left_anti"
-    )
-    new_rows = batch.select(*silver.silver_sales_columns(), F.col("file_name").alias("source_file"))
-    rows = wh.overwrite_partitions("silver", "crm_sales_incremental", new_rows, INCREMENTAL_SCHEMA)
-    if rows:
-        # Files now in the table but not yet in the ledger (one row per file).
-        unrecorded = (
-            spark.table(name)
-            .where(F.col("source_file").isNotNull())
-            .join(spark.table(ledger).select(F.col("file_name").alias("source_file")), "source_file", "left_anti")
-            .groupBy("source_file")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.col("source_file").alias("file_name"), "rows", F.current_timestamp().alias("loaded_at"))
-        )
-        staged, _ = wh.stage(unrecorded, LEDGER_SCHEMA, "meta", "ledger")
-        staged.createOrReplaceTempView("ledger_rows")
-        try:
-            spark.sql(f"INSERT INTO {ledger} BY NAME SELECT * FROM ledger_rows")
-        finally:
-            spark.catalog.dropTempView("ledger_rows")
-            wh._remove_staging(wh.staging("meta", "ledger"))
-        spark.catalog.refreshTable(ledger)
+    sent = extracts.classify(extracts.split_lines(lines)).where(F.col("table_name") == "crm_sales_details")
+    new = sent.join(seen, "file_name", "left_anti")
+    rows = extracts.typed_rows(new, "crm_sales_details")
+    rows = rows.select(*silver.silver_sales_columns(), F.col("file_name").alias("source_file"))
+    wh.overwrite_partitions("silver", "crm_sales_incremental", rows, INCREMENTAL_SCHEMA)
+    # A file counts as loaded also if none of its lines is well formed.
+    loaded = new.groupBy("file_name").agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("rows"))
+    wh.append("meta", "loaded_sales_files", loaded.withColumn("loaded_at", F.current_timestamp()))
     return spark.table(name)

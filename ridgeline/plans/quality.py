@@ -12,11 +12,15 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridgeline.functions import cleaning as C
 from ridgeline.operators.keys import broadcast_if_small
+from ridgeline.operators.scratch import Scratch
 from ridgeline.plans.gold import PRODUCT_BROADCAST_ROWS
 from ridgeline.plans.silver import DEFAULT_AS_OF, SALES_COLUMNS, silver_products, silver_sales_columns
+from ridgeline.schemas import SILVER_SCHEMAS
+from ridgeline.sources.catalog import Warehouse
 
 
 def with_match_flags(lines: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -197,15 +201,21 @@ def quarantine_reasons(flagged: DataFrame) -> Column:
     return F.array_compact(F.array(*[F.when(conditions[r], F.lit(r)) for r in QUARANTINE_REASONS]))
 
 
-def split_quarantine(
-    sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Split silver lines into (accepted, quarantined with ``reasons``)."""
+QUARANTINE_SCHEMA = T.StructType([*SILVER_SCHEMAS["crm_sales"].fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
+
+
+def store_quarantine(wh: Warehouse, sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Store accepted lines as silver table ``accepted_sales`` and the others, with
+    their ``reasons``, as ``sales_quarantine`` beside the audit. Returns the latter."""
+    wh.create_layers()
     flagged = with_match_flags(sales, dim_products, dim_customers)
-    flagged = flagged.withColumn("reasons", quarantine_reasons(flagged))
-    accepted = flagged.where(F.size("reasons") == 0).select(*SALES_COLUMNS)
-    quarantined = flagged.where(F.size("reasons") > 0).select(*SALES_COLUMNS, "reasons")
-    return accepted, quarantined
+    scratch = Scratch(wh.spark)
+    # Stored once, so that both tables come from the same check.
+    checked = scratch.store(flagged.select(*SALES_COLUMNS, quarantine_reasons(flagged).alias("reasons")))
+    wh.full_refresh("silver", "accepted_sales", checked.where(F.size("reasons") == 0), SILVER_SCHEMAS["crm_sales"])
+    wh.full_refresh("meta", "sales_quarantine", checked.where(F.size("reasons") > 0), QUARANTINE_SCHEMA)
+    scratch.drop(checked)
+    return wh.read("meta", "sales_quarantine")
 
 
 def orphan_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:

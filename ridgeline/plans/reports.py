@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.keys import ordered_prefix
+from ridgeline.plans.silver import silver_sales_columns
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
@@ -541,3 +542,24 @@ def shipping_lead_times(sales: DataFrame) -> DataFrame:
             F.count(F.when(d.isNull(), 1)).alias("missing_due"),
         )
     )
+
+
+def revenue_restatement(raw_sales: DataFrame) -> DataFrame:
+    """How each order month's revenue becomes known as late lines land.
+
+    ``raw_sales`` includes ``landed_at``. ``lag`` counts calendar months (UTC) from
+    the order month to the month of landing, 0 for earlier landings. Repeated lines
+    count each time; lines without an order date count nowhere.
+    """
+    lines = raw_sales.select(*silver_sales_columns(), "landed_at").where(F.col("sls_order_dt").isNotNull())
+    months = lambda c: F.year(c) * 12 + F.month(c)
+    lag = F.greatest(months("landed_at") - months("sls_order_dt"), F.lit(0))
+    per = lines.groupBy(month_of("sls_order_dt").alias("month"), lag.alias("lag")).agg(
+        F.count(F.lit(1)).alias("lines"), sum0("sls_sales").alias("revenue")
+    )
+    month = Window.partitionBy("month")
+    known = F.sum("revenue").over(month.orderBy("lag")).cast("bigint")
+    return per.select(
+        "month", "lag", "lines", "revenue", known.alias("known_revenue"),
+        ratio(known, F.sum("revenue").over(month)).alias("known_share"),
+    )

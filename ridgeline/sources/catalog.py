@@ -267,6 +267,16 @@ class Warehouse:
         # The file footers hold the row counts.
         return self.spark.read.schema(schema).parquet(path).count()
 
+    def append(self, layer: str, table: str, rows: DataFrame) -> None:
+        """Add rows to a stored table, which they may have been computed from."""
+        name, parts = self.table(layer, table), (layer, f"{table}_rows")
+        staged, _ = self.stage(rows, self.spark.table(name).schema, *parts)
+        try:
+            staged.write.insertInto(name)
+        finally:
+            self._remove_staging(self.staging(*parts))
+        self.spark.catalog.refreshTable(name)
+
     def publish_view(self, layer: str, view: str, sql: str) -> str:
         """Create or replace a named view over stored tables."""
         name = self.table(layer, view)

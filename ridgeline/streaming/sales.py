@@ -3,7 +3,7 @@
 Each job reads landed sales files as a stream, keeps its progress in a
 checkpoint folder, and writes to a sink that tolerates restarts: the file
 sink commits each micro-batch exactly once, and ``foreachBatch`` sinks
-overwrite their whole output, so replaying a batch after a stop neither
+overwrite what the batch wrote, so replaying a batch after a stop neither
 loses nor doubles rows. ``trigger_once`` drains what has landed and stops
 (``availableNow``), which is how a scheduler runs them; leave it off to run
 continuously.
@@ -11,7 +11,7 @@ continuously.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -56,13 +56,14 @@ def streaming_silver_sales(
     sink: str,
     checkpoint: str,
     *,
+    table: str | None = None,
     file_glob: str | None = None,
     trigger_once: bool = True,
 ) -> DataFrame:
     """Clean lines as they land and append them to a Parquet sink.
 
-    The file sink with a checkpoint commits every micro-batch exactly once.
-    Returns the sink read as a table.
+    The file sink with a checkpoint commits every micro-batch exactly once. With
+    ``table``, the sink is that table of the session catalog. Returns the sink.
     """
     writer = (
         silver_sales_stream(landing_stream(spark, source, file_glob))
@@ -72,22 +73,26 @@ def streaming_silver_sales(
         .option("path", sink)
     )
     _run(writer, trigger_once)
-    return spark.read.parquet(sink)
-
-
-DEDUP_STATE = T.StructType(
-    [T.StructField("line_hashes", T.ArrayType(T.LongType())), T.StructField("earliest_us", T.ArrayType(T.LongType()))]
-)
-# Hash buckets of line identities; each bucket's state is one row.
+    rows = spark.read.parquet(sink)
+    if table:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{sink}'")
+        spark.catalog.refreshTable(table)
+        return spark.table(table)
+    return rows
+
+
+# Two hashes name a line, so that no two of very many lines are taken for one.
+DEDUP_STATE = T.StructType([T.StructField(n, T.ArrayType(T.LongType())) for n in ("first_hash", "second_hash", "kept_us")])
+# Hash buckets of line identities; each bucket's state is one row. More buckets
+# hold more lines for the same memory of a task.
 DEDUP_BUCKETS = 1024
 
 
 def _first_arrivals(max_redelivery_days: int, watermark_us: int):
-    """A stateful function over one hash bucket of lines: keeps each line's
-    first copy and copies landing more than ``max_redelivery_days`` after
-    it, vectorised with pandas. State maps line hashes to first landing
-    times and forgets lines whose window has closed. Self-contained so it
-    ships to Python workers by value."""
+    """A stateful function over one hash bucket of lines. State maps each line to
+    when its last kept copy landed, until a next copy would be kept anyway.
+    Self-contained so it ships to Python workers by value."""
     window_us = max_redelivery_days * 86_400 * 1_000_000
 
     def keep(key, batches, state):
@@ -100,27 +105,34 @@ def _first_arrivals(max_redelivery_days: int, watermark_us: int):
         rows = pd.concat(frames, ignore_index=True).sort_values("landed_at", kind="stable").reset_index(drop=True)
         # Timestamps arrive naive in the session time zone, which is UTC.
         landed = rows["landed_at"].astype("datetime64[us]").astype("int64").to_numpy()
-        hashes = rows["_line"].to_numpy()
-        if state.exists:
-            known = pd.Series(np.asarray(state.get[1], dtype="int64"), index=np.asarray(state.get[0], dtype="int64"))
-        else:
-            known = pd.Series(dtype="int64")
-        first_here = ~pd.Series(hashes).duplicated(keep="first").to_numpy()
-        new_first = pd.Series(landed[first_here], index=hashes[first_here])
-        new_first = new_first[~new_first.index.isin(known.index)]
-        earliest = pd.concat([known, new_first])
-        line_earliest = earliest.reindex(hashes).to_numpy()
-        keep_mask = (landed - line_earliest > window_us) | (first_here & np.isin(hashes, new_first.index))
-        # Forget lines whose redelivery window closed before the watermark.
+        lines = pd.MultiIndex.from_arrays([rows["_line"], rows["_check"]])
+        known = dict(zip(zip(*state.get[:2]), state.get[2])) if state.exists else {}
+        # Most lines land once and are new.
+        kept = ~lines.duplicated(keep=False)
+        if known:
+            kept &= ~lines.isin(list(known))
+        last = dict(zip(lines[kept], landed[kept].tolist()))
+        for at in np.flatnonzero(~kept):
+            line = lines[at]
+            before = last.get(line, known.get(line))
+            if before is None or landed[at] - before > window_us:
+                kept[at] = True
+                last[line] = int(landed[at])
         horizon = landed.max() - watermark_us - window_us
-        earliest = earliest[earliest.to_numpy() >= horizon]
-        state.update((earliest.index.tolist(), earliest.tolist()))
-        if keep_mask.any():
-            yield rows[keep_mask].drop(columns=["_line", "_bucket"])
+        held = {line: us for line, us in (known | last).items() if us >= horizon}
+        state.update(([int(a) for a, _ in held], [int(b) for _, b in held], list(held.values())))
+        if kept.any():
+            yield rows[kept].drop(columns=["_line", "_check", "_bucket"])
 
     return keep
 
 
+def line_hashes() -> tuple[Column, Column]:
+    """Two hashes of a line's nine columns that also tell which of them are NULL."""
+    missing = [F.col(c).isNull() for c in SALES_COLUMNS]
+    return F.xxhash64(*SALES_COLUMNS, *missing), F.xxhash64(*missing, *reversed(SALES_COLUMNS))
+
+
 def streaming_sales_dedup(
     spark: SparkSession,
     source: str,
@@ -128,23 +140,23 @@ def streaming_sales_dedup(
     checkpoint: str,
     *,
     file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
     max_redelivery_days: int = 30,
     buckets: int = DEDUP_BUCKETS,
     trigger_once: bool = True,
 ) -> DataFrame:
     """Drop repeated and re-delivered lines, keeping the first arrival.
 
-    Copies are lines equal in all nine raw columns (NULLs equal, text
-    exact), identified by a 64-bit hash of those columns. A copy landing at
-    most ``max_redelivery_days`` after the line's first copy is dropped; a
-    later one is kept as its own row. Lines are grouped into hash buckets,
-    so the Python step runs once per bucket and micro-batch, and each
-    bucket's state keeps only lines whose window is still open (bounded by
-    the volume of one redelivery window).
+    Copies are lines equal in all nine raw columns (NULLs equal, text exact). A copy
+    that lands at most ``max_redelivery_days`` after the line's last kept copy is
+    dropped; a later one is kept as its own row. Dropped copies don't extend the
+    time. Lines are grouped into hash buckets, so the Python step runs once per
+    bucket and micro-batch, and each bucket's state keeps only lines whose time is
+    still running.
     """
-    line = F.xxhash64(*[F.col(c) for c in SALES_COLUMNS])
-    stream = landing_stream(spark, source, file_glob).select(
-        "*", line.alias("_line"), F.pmod(line, F.lit(buckets)).alias("_bucket")
+    line, check = line_hashes()
+    stream = landing_stream(spark, source, file_glob, max_files_per_trigger).select(
+        "*", line.alias("_line"), check.alias("_check"), F.pmod(line, F.lit(buckets)).alias("_bucket")
     )
     output = T.StructType(LANDED_SALES_SCHEMA.fields)
     deduped = stream.groupBy("_bucket").applyInPandasWithState(
@@ -164,10 +176,9 @@ def streaming_sales_dedup(
     return spark.read.parquet(sink)
 
 
-def daily_revenue_stream(stream: DataFrame, lateness_hours: int = 72) -> DataFrame:
-    """Per order date: on-time lines and revenue and late line counts, as a
-    running aggregation (state is one row per order date)."""
-    cleaned = silver_sales_stream(stream).where(F.col("sls_order_dt").isNotNull())
+def daily_revenue(lines: DataFrame, lateness_hours: int = 72) -> DataFrame:
+    """Per order date of landed raw lines: on-time lines and revenue, and late lines."""
+    cleaned = silver_sales_stream(lines).where(F.col("sls_order_dt").isNotNull())
     late = landed_late(F.col("sls_order_dt"), F.col("landed_at"), lateness_hours)
     return cleaned.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
         F.count(F.when(~late, 1)).alias("lines"),
@@ -176,6 +187,13 @@ def daily_revenue_stream(stream: DataFrame, lateness_hours: int = 72) -> DataFra
     )
 
 
+def _summed(days: DataFrame) -> DataFrame:
+    return days.groupBy("order_date").agg(*(F.sum(c).cast("bigint").alias(c) for c in ("lines", "revenue", "late_lines")))
+
+
+DAILY_SCHEMA = "order_date date, lines bigint, revenue bigint, late_lines bigint, landed timestamp, batch bigint"
+
+
 def streaming_daily_revenue(
     spark: SparkSession,
     source: str,
@@ -183,23 +201,52 @@ def streaming_daily_revenue(
     checkpoint: str,
     *,
     file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    lateness_hours: int = 72,
     trigger_once: bool = True,
 ) -> DataFrame:
     """Daily revenue by order date from the landing stream.
 
-    Each micro-batch rewrites the complete daily table, so a replayed batch
-    after a restart produces the same table; the totals are sums and do not
-    depend on how lines were split into batches.
-    """
+    A day is open until a line has landed after its lateness limit. It is then
+    written to ``<sink>/final`` once, and no later batch touches that row. Lines that
+    land for such a day afterwards add a row of their own, so they are still
+    counted. ``<sink>/open`` holds the sums of the open days after each batch, with
+    the latest landing so far. Both are written by batch from the sums of the batch
+    before, so a batch that is repeated after a stop writes the same rows again.
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+    Returns the sums per day of all final rows and of the days that are still open.
+    """
+    final, still_open = f"{sink}/final", f"{sink}/open"
+
+    def stored(path: str, batch: int) -> DataFrame:
+        return spark.read.schema(DAILY_SCHEMA).parquet(path).where(F.col("batch") == batch)
+
+    def publish(lines: DataFrame, number: int) -> None:
+        lines = lines.persist()
+        days = daily_revenue(lines, lateness_hours)
+        landed = lines.agg(F.max("landed_at")).first()[0]
+        if number > 0:
+            before = stored(still_open, number - 1)
+            earlier = before.agg(F.max("landed")).first()[0]
+            landed = max((t for t in (landed, earlier) if t is not None), default=None)
+            days = _summed(days.union(before.where("order_date is not null").select(days.columns)))
+        closed = F.coalesce(landed_late(F.col("order_date"), F.lit(landed).cast("timestamp"), lateness_hours), F.lit(False))
+        days = days.withColumn("closed", closed).persist()
+        days.where("closed").drop("closed").write.mode("overwrite").parquet(f"{final}/batch={number}")
+        # The row without a day keeps the latest landing when no day is open.
+        clock = spark.range(1).select(*(F.lit(None).alias(c) for c in ("order_date", "lines", "revenue", "late_lines")))
+        rest = days.where("not closed").drop("closed").union(clock).withColumn("landed", F.lit(landed).cast("timestamp"))
+        rest.coalesce(1).write.mode("overwrite").parquet(f"{still_open}/batch={number}")
+        days.unpersist()
+        lines.unpersist()
 
     writer = (
-        daily_revenue_stream(landing_stream(spark, source, file_glob))
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
+        landing_stream(spark, source, file_glob, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
     _run(writer, trigger_once)
-    return spark.read.parquet(sink)
+    days = spark.read.schema(DAILY_SCHEMA).parquet(still_open)
+    last = days.agg(F.max("batch")).first()[0]
+    rows = spark.read.schema(DAILY_SCHEMA).parquet(final).union(days.where(F.col("batch") == last))
+    return _summed(rows.where("order_date is not null"))
