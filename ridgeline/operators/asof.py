@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.cleaning import match_key
-from ridgeline.operators.keys import broadcast_if_small
-
-MAX_BROADCAST_VERSIONS = 2_000_000
 
 
 def line_days(lines: DataFrame) -> DataFrame:
@@ -39,13 +36,7 @@ def version_on(days: DataFrame, versions: DataFrame) -> DataFrame:
     """Attach ``prd_cost`` of the version valid on each product-day (NULL
     when none is): start <= day <= end (NULL end open), latest start then
     larger ``prd_id`` winning."""
-    lookup = broadcast_if_small(
-        versions.select(
-            match_key("prd_key").alias("_pn"), "prd_id", "prd_start_dt", "prd_end_dt", "prd_cost"
-        ),
-        MAX_BROADCAST_VERSIONS,
-        size_of=versions,
-    )
+    lookup = versions.select(match_key("prd_key").alias("_pn"), "prd_id", "prd_start_dt", "prd_end_dt", "prd_cost")
     valid = (
         (F.col("_pn") == F.col("product_number"))
         & (F.col("prd_start_dt") <= F.col("order_date"))

@@ -1,41 +1,19 @@
-"""Surrogate keys and key lookups.
-
-Dense keys (1..N over a whole table in a given order) are the one place a
-naive plan collapses onto a single task: ``row_number()`` over an unpartitioned
-window. :func:`assign_dense_key` instead splits the sort order into range
-buckets fixed from a bounded sample, numbers rows inside each bucket in
-parallel, and adds the counts of earlier buckets (one row per bucket,
-broadcast).
+"""Numbers, ranks and running sums over the order of a whole table.
+
+``row_number()`` over an unpartitioned window moves the table to one task. Here
+Spark's range partitioning splits the order into parts, each part is numbered on
+its own, and the totals of the parts before it are added. The plan is the same at
+every size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridgeline.functions.cleaning import match_key
-
-# Rows numbered by one task; the bucket count follows the table size.
-ROWS_PER_BUCKET = 4_000_000
-MAX_BUCKETS = 2048
-# Sampled rows per bucket boundary.
-OVERSAMPLE = 40
-
-
-def _bucket_expr(row: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Bucket index in ``[lo, hi]``: the number of bounds not above ``row``.
-
-    A balanced decision tree, so each row makes log2(buckets) comparisons.
-    """
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(row >= bounds[mid], _bucket_expr(row, bounds, mid + 1, hi)).otherwise(
-        _bucket_expr(row, bounds, lo, mid)
-    )
+from ridgeline.operators.scratch import Scratch
 
 
 def ordered_prefix(
@@ -45,10 +23,7 @@ def ordered_prefix(
     row_number: str | None = None,
     rank: str | None = None,
     running_sums: dict[str, str] | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-    seed: int = 7,
-    total: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Global row numbers, ranks and running sums over a total order, in parallel.
 
@@ -61,166 +36,57 @@ def ordered_prefix(
     * ``running_sums``: ``{out: column}``, the sum of ``column`` over this
       row and all rows before it in row-number order.
 
-    The order is split into range buckets whose boundaries come from a
-    bounded sample. Equal sort keys always land in one bucket, each bucket
-    is numbered by its own task, and the totals of earlier buckets (one row
-    per bucket, broadcast) are added. The bucket count follows the row count,
-    so no task handles more than about ``rows_per_bucket`` rows unless a
-    single key value holds more. ``total`` passes a known row count of
-    ``df`` to skip counting it.
+    Rows with equal keys share a part, so order by enough columns to tell most
+    rows apart. The parts are stored, so that numbers stay fixed when the result is
+    read again. ``partitions`` sets their number (default: Spark's).
     """
-    running_sums = running_sums or {}
-    sort_names = [f"_sort{i}" for i in range(len(keys))]
-    sort_exprs = [
-        (F.col(c) if asc else -F.col(c)).alias(name) for (c, asc), name in zip(keys, sort_names)
-    ]
-    base = df.select("*", *sort_exprs)
-    order = [F.asc_nulls_first(n) for n in sort_names]
-    total = df.count() if total is None else total
-    buckets = max(1, min(max_buckets, math.ceil(total / rows_per_bucket)))
-    bucket = None
-    if buckets > 1:
-        fraction = min(1.0, buckets * OVERSAMPLE / total)
-        sample = base.select(*sort_names).sample(False, fraction, seed).orderBy(*order).collect()
-        picks = [tuple(sample[i * len(sample) // buckets]) for i in range(1, buckets)] if sample else []
-        distinct_picks = sorted(set(picks), key=picks.index)
-        types = {f.name: f.dataType for f in base.schema.fields}
-        bounds = [
-            F.struct(*[F.lit(v).cast(types[n]).alias(n) for n, v in zip(sort_names, pick)])
-            for pick in distinct_picks
-        ]
-        if bounds:
-            bucket = _bucket_expr(F.struct(*[F.col(n) for n in sort_names]), bounds, 0, len(bounds))
-    if bucket is None:
-        # The row count was checked to fit one task: number it directly.
-        return remember_rows(_single_task_prefix(base, order, df.columns, row_number, rank, running_sums), total)
-    keyed = base.withColumn("_bucket", bucket)
-    within = Window.partitionBy("_bucket").orderBy(*order)
-    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = []
-    if row_number:
-        cols.append(F.row_number().over(within).alias("_rn"))
-    if rank:
-        cols.append(F.rank().over(within).alias("_rk"))
-    for out, c in running_sums.items():
-        cols.append(F.sum(c).over(running).alias(f"_rs_{out}"))
-    numbered = keyed.select("*", *cols)
-    totals = keyed.groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_t_{out}") for out, c in running_sums.items()]
+    sums = running_sums or {}
+    names = [f"_sort{i}" for i in range(len(keys))]
+    order = [F.asc_nulls_first(n) for n in names]
+    rows = df.select("*", *((F.col(c) if up else -F.col(c)).alias(n) for (c, up), n in zip(keys, names)))
+    split = rows.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
+    # The place grows by one from row to row within a part.
+    parts = Scratch(df.sparkSession).store(
+        split.withColumn("_part", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id())
     )
-    # One row per bucket, so this window and the broadcast stay small.
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
-        *[F.sum(f"_t_{out}").over(before).alias(f"_off_{out}") for out in running_sums],
+    # One row per part: a small window.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = parts.groupBy("_part").agg(
+        F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"), *(F.sum(c).alias(f"_t_{out}") for out, c in sums.items())
     )
-    result = numbered.join(F.broadcast(offsets), "_bucket")
-    if row_number:
-        result = result.withColumn(row_number, (F.col("_off_n") + F.col("_rn")).cast("bigint"))
-    if rank:
-        result = result.withColumn(rank, (F.col("_off_n") + F.col("_rk")).cast("bigint"))
-    for out in running_sums:
-        prior = F.col(f"_off_{out}")
-        current = F.col(f"_rs_{out}")
-        result = result.withColumn(
-            out, F.when(prior.isNull(), current).when(current.isNull(), prior).otherwise(prior + current)
-        )
-    return remember_rows(
-        result.select(*df.columns, *[c for c in (row_number, rank) if c], *running_sums), total
+    offsets = totals.select(
+        "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        *(F.sum(f"_t_{out}").over(before).alias(f"_o_{out}") for out in sums),
     )
-
-
-def _single_task_prefix(base, order, columns, row_number, rank, running_sums):
-    within = Window.orderBy(*order)
-    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = []
+    result = parts.join(offsets, "_part")
+    added = []
     if row_number:
-        cols.append(F.row_number().over(within).cast("bigint").alias(row_number))
+        added.append((F.col("_before") + F.col("_place") - F.col("_first") + 1).cast("bigint").alias(row_number))
     if rank:
-        cols.append(F.rank().over(within).cast("bigint").alias(rank))
-    for out, c in running_sums.items():
-        cols.append(F.sum(c).over(running).alias(out))
-    return base.select(*columns, *cols)
+        added.append((F.col("_before") + F.rank().over(Window.partitionBy("_part").orderBy(*order))).cast("bigint").alias(rank))
+    running = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for out, c in sums.items():
+        here, earlier = F.sum(c).over(running), F.col(f"_o_{out}")
+        added.append(F.coalesce(here + earlier, here, earlier).alias(out))
+    return result.select(*df.columns, *added)
 
 
-def assign_dense_key(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    out: str,
-    *,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-    seed: int = 7,
-) -> DataFrame:
+def assign_dense_key(df: DataFrame, order_cols: Sequence[str], out: str, *, partitions: int | None = None) -> DataFrame:
     """Add ``out`` numbering all rows 1..N by ``order_cols`` ascending, NULLs first.
 
     Strings sort in binary order. Rows equal in every order column receive
     consecutive keys in arbitrary order, so order by all columns that can
-    tell rows apart. Equals ``row_number()`` over a global window, without
-    funnelling the table through one task.
+    tell rows apart.
     """
-    return ordered_prefix(
-        df,
-        [(c, True) for c in order_cols],
-        row_number=out,
-        rows_per_bucket=rows_per_bucket,
-        max_buckets=max_buckets,
-        seed=seed,
-    )
-
+    return ordered_prefix(df, [(c, True) for c in order_cols], row_number=out, partitions=partitions)
 
-def remember_rows(df: DataFrame, rows: int) -> DataFrame:
-    """Note on ``df`` that it holds exactly ``rows`` rows (already counted)."""
-    df._known_rows = rows
-    return df
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows.
-
-    Uses a row count noted by :func:`remember_rows` when there is one, else
-    counts at most ``max_rows + 1`` rows.
-    """
-    known = getattr(df, "_known_rows", None)
-    if known is not None:
-        return known <= max_rows
-    return df.limit(max_rows + 1).count() <= max_rows
 
+def rows_below(df: DataFrame, column: str, out: str, *, ascending: bool = True) -> DataFrame:
+    """Add how many rows have a smaller (or, descending, larger) ``column``.
 
-def broadcast_if_small(df: DataFrame, max_rows: int, *, size_of: DataFrame | None = None) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows``.
-
-    ``size_of`` names a DataFrame with at least as many rows as ``df`` to
-    check instead (for example the table ``df`` projects). Larger inputs are
-    returned unhinted, leaving a shuffle join (with adaptive skew splitting)
-    to Spark.
-    """
-    if fits(size_of if size_of is not None else df, max_rows):
-        return F.broadcast(df)
-    return df
-
-
-def lookup_left(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    *,
-    normalize: bool = True,
-    broadcast_rows: int | None = None,
-) -> DataFrame:
-    """Left outer equi-join on one key column per side.
-
-    With ``normalize`` both keys compare upper-cased with trailing spaces
-    removed. Unmatched left rows keep NULLs; a key matching several right
-    rows yields one row per match. ``broadcast_rows`` enables a broadcast of
-    the right side when it is checked to hold at most that many rows.
+    Rows are counted per distinct value first, so many equal values stay cheap.
     """
-    lk = match_key(left_key) if normalize else F.col(left_key)
-    rk = match_key(right_key) if normalize else F.col(right_key)
-    l = left.withColumn("_lookup_key", lk)
-    r = right.withColumn("_lookup_key", rk)
-    if broadcast_rows is not None:
-        r = broadcast_if_small(r, broadcast_rows)
-    return l.join(r, "_lookup_key", "left").drop("_lookup_key")
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    upto = ordered_prefix(counts, [(column, ascending)], running_sums={"_upto": "_rows"})
+    values = upto.select(F.col(column).alias("_value"), (F.col("_upto") - F.col("_rows")).alias(out))
+    return df.join(values, df[column].eqNullSafe(values["_value"]), "left").drop("_value")

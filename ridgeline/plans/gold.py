@@ -1,13 +1,10 @@
 """Gold layer: the customer and product dimensions and the sales fact.
 
-Join strategy. The product dimension and the category lookup are small and
-bounded by the catalogue, so they are broadcast once their row count has
-been checked; above the bound the joins fall back to a shuffle join. The
-customer dimension grows with the customer base, so its join with the fact
-is left to Spark: adaptive execution broadcasts it when its measured size is
-small and otherwise runs a sort-merge join, splitting hot customers on the
-fact side. Both customer-side ERP joins share one normalised key column, so
-they reuse a single hash partitioning of the customers.
+Join strategy. All lookups are plain equi-joins. Spark broadcasts a dimension or
+the category lookup when its measured size is small and otherwise runs a
+sort-merge join, splitting hot products and customers on the fact side. Both
+customer-side ERP joins share one normalised key column, so they reuse a single
+hash partitioning of the customers.
 """
 
 from __future__ import annotations
@@ -17,10 +14,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.cleaning import match_key, prefer_unless_unknown
 from ridgeline.operators.history import current_rows
-from ridgeline.operators.keys import assign_dense_key, broadcast_if_small, remember_rows
-
-# Largest product dimension or category lookup that is broadcast.
-PRODUCT_BROADCAST_ROWS = 2_000_000
+from ridgeline.operators.keys import assign_dense_key
 
 CUSTOMER_COLUMNS = [
     "customer_id",
@@ -88,13 +82,7 @@ def customers_with_erp(
     return joined.drop("_k")
 
 
-def dim_customers(
-    customers: DataFrame,
-    demographics: DataFrame,
-    locations: DataFrame,
-    *,
-    rows_per_bucket: int | None = None,
-) -> DataFrame:
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension with dense surrogate keys.
 
     Gender is the CRM value unless it is ``n/a`` ignoring case, then the ERP
@@ -112,27 +100,20 @@ def dim_customers(
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
-    kwargs = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
-    keyed = assign_dense_key(rows, CUSTOMER_COLUMNS, "customer_key", **kwargs)
-    return remember_rows(keyed.select("customer_key", *CUSTOMER_COLUMNS), keyed._known_rows)
+    return assign_dense_key(rows, CUSTOMER_COLUMNS, "customer_key").select("customer_key", *CUSTOMER_COLUMNS)
 
 
 def products_with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product rows left-joined to the category lookup on ``cat_id = id``
     (upper-cased, trailing spaces removed); adds ``cat``, ``subcat``,
     ``maintenance`` and ``_cat_matched``."""
-    lookup = broadcast_if_small(
-        categories.select(
-            match_key("id").alias("_k"), "cat", "subcat", "maintenance", F.lit(True).alias("_cat_matched")
-        ),
-        PRODUCT_BROADCAST_ROWS,
+    lookup = categories.select(
+        match_key("id").alias("_k"), "cat", "subcat", "maintenance", F.lit(True).alias("_cat_matched")
     )
     return products.withColumn("_k", match_key("cat_id")).join(lookup, "_k", "left").drop("_k")
 
 
-def dim_products(
-    products: DataFrame, categories: DataFrame, *, rows_per_bucket: int | None = None
-) -> DataFrame:
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension: current versions with their categories.
 
     The current-row filter runs before numbering, so keys have no gaps. Keys
@@ -163,9 +144,7 @@ def dim_products(
         "cost",
         "product_line",
     ]
-    kwargs = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
-    keyed = assign_dense_key(rows, order, "product_key", **kwargs)
-    return remember_rows(keyed.select("product_key", *PRODUCT_COLUMNS), keyed._known_rows)
+    return assign_dense_key(rows, order, "product_key").select("product_key", *PRODUCT_COLUMNS)
 
 
 def lookup_product_key(
@@ -174,11 +153,7 @@ def lookup_product_key(
     """Add ``product_key`` (and dimension ``attrs``) of the current version(s)
     of each line's product number, whatever the order date; unmatched lines
     get NULL."""
-    lookup = broadcast_if_small(
-        dim_products.select(match_key("product_number").alias("_pk"), "product_key", *attrs),
-        PRODUCT_BROADCAST_ROWS,
-        size_of=dim_products,
-    )
+    lookup = dim_products.select(match_key("product_number").alias("_pk"), "product_key", *attrs)
     return sales.withColumn("_pk", match_key("sls_prd_key")).join(lookup, "_pk", "left").drop("_pk")
 
 

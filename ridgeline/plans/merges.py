@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.operators.history import latest_per_key
-from ridgeline.operators.keys import broadcast_if_small
 from ridgeline.plans import erasure, silver
 from ridgeline.schemas import RAW_SCHEMAS, SILVER_SCHEMAS
 from ridgeline.sources import extracts
@@ -26,8 +25,6 @@ from ridgeline.sources.catalog import Warehouse
 # Hash buckets of the customer id in the stored customer state; a batch
 # rewrites only the buckets of the ids it carries.
 CUSTOMER_BUCKETS = 64
-# Largest number of touched buckets or delivered files that is broadcast.
-MAX_BROADCAST_KEYS = 1_000_000
 
 CUSTOMER_RAW = RAW_SCHEMAS["crm_cst_info"]
 CUSTOMER_TIES = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
@@ -72,7 +69,7 @@ def customer_upsert(wh: Warehouse, batch: DataFrame, *, buckets: int = CUSTOMER_
         "bucket", _bucket(F.col("cst_id"), buckets)
     )
     touched = incoming.select("bucket").distinct()
-    current = spark.table(name).join(broadcast_if_small(touched, MAX_BROADCAST_KEYS), "bucket", "left_semi")
+    current = spark.table(name).join(touched, "bucket", "left_semi")
     merged = newest_records(current.unionByName(incoming))
     wh.overwrite_partitions("silver", "customer_state", erasure.without_erased(wh, "silver", "customer_state", merged), CUSTOMER_STATE_SCHEMA)
     erasure.store(wh, "silver", "crm_customer", clean_customer_records(spark.table(name).drop("bucket")), SILVER_SCHEMAS["crm_customer"])

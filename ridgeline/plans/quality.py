@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.functions import cleaning as C
-from ridgeline.operators.keys import broadcast_if_small
 from ridgeline.operators.scratch import Scratch
-from ridgeline.plans.gold import PRODUCT_BROADCAST_ROWS
 from ridgeline.plans.silver import DEFAULT_AS_OF, SALES_COLUMNS, silver_products, silver_sales_columns
 from ridgeline.schemas import SILVER_SCHEMAS
 from ridgeline.sources.catalog import Warehouse
@@ -26,11 +24,8 @@ from ridgeline.sources.catalog import Warehouse
 def with_match_flags(lines: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Add ``_product_matched`` and ``_customer_matched`` to sales lines,
     matched as the fact matches them (product number normalised)."""
-    product_keys = broadcast_if_small(
-        dim_products.select(C.match_key("product_number").alias("_pk")).distinct()
-        .withColumn("_pm", F.lit(True)),
-        PRODUCT_BROADCAST_ROWS,
-        size_of=dim_products,
+    product_keys = (
+        dim_products.select(C.match_key("product_number").alias("_pk")).distinct().withColumn("_pm", F.lit(True))
     )
     customer_keys = (
         dim_customers.select(F.col("customer_id").alias("sls_cust_id")).distinct().withColumn("_cm", F.lit(True))
@@ -240,7 +235,7 @@ def products_missing_category(dim_products: DataFrame, categories: DataFrame, fa
     fact line counts."""
     ids = categories.select(C.match_key("id").alias("_k")).distinct()
     missing = dim_products.withColumn("_k", C.match_key("category_id")).join(
-        broadcast_if_small(ids, PRODUCT_BROADCAST_ROWS), "_k", "left_anti"
+        ids, "_k", "left_anti"
     )
     lines = fact.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(F.count(F.lit(1)).alias("_lines"))
     return missing.join(lines, "product_key", "left").select(

@@ -17,7 +17,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridgeline.operators.keys import ordered_prefix
+from ridgeline.operators.keys import ordered_prefix, rows_below
+from ridgeline.operators.scratch import Scratch
 from ridgeline.plans.silver import silver_sales_columns
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -88,6 +89,8 @@ def product_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
         sum0("quantity").alias("units"),
         sum0("sales_amount").alias("revenue"),
     )
+    # Stored, so that the sales are read once for the products and their total.
+    per_key = Scratch(fact.sparkSession).store(per_key)
     grand_total = per_key.agg(F.sum("revenue")).scalar()
     dims = dim_products.select("product_key", "product_number", "category")
     rows = dims.join(per_key, "product_key", "full").select(
@@ -268,26 +271,26 @@ def _buyers(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
 
 
-def rfm_segments(fact: DataFrame, as_of: dt.date | None = None, **bucketing) -> DataFrame:
+def rfm_segments(fact: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 per buying customer.
 
     A score is 1 + floor(5 * L / N), L counting customers with a strictly
-    worse value. L comes from a global rank computed in parallel range
-    buckets, not from one window over all customers.
+    worse value. L comes from the number of customers with each value, summed up
+    in parallel, not from one window over all customers.
     """
     per = _buyers(fact).groupBy("customer_key").agg(
         F.datediff(_as_of(as_of), F.max("order_date")).cast("int").alias("recency_days"),
         F.count_distinct("order_number").alias("frequency"),
         total("sales_amount").alias("monetary"),
     )
+    per = Scratch(fact.sparkSession).store(per)
     n = per.count()
-    # Worse recency is larger, so rank it descending; the others ascending.
-    scored = ordered_prefix(per, [("recency_days", False)], rank="_r", total=n, **bucketing)
-    scored = ordered_prefix(scored, [("frequency", True)], rank="_f", total=n, **bucketing)
-    scored = ordered_prefix(scored, [("monetary", True)], rank="_m", total=n, **bucketing)
+    # Worse recency is larger.
+    scored = rows_below(per, "recency_days", "_r", ascending=False)
+    scored = rows_below(rows_below(scored, "frequency", "_f"), "monetary", "_m")
 
-    def score(rank_col: str) -> Column:
-        return (F.lit(1) + F.floor(F.lit(5) * (F.col(rank_col) - 1) / F.lit(max(n, 1)))).cast("int")
+    def score(below: str) -> Column:
+        return (F.lit(1) + F.floor(F.lit(5) * F.col(below) / F.lit(max(n, 1)))).cast("int")
 
     return scored.select(
         "customer_key",
@@ -465,7 +468,7 @@ def product_monthly_price(fact: DataFrame) -> DataFrame:
     )
 
 
-def abc_classes(fact: DataFrame, dim_products: DataFrame, **bucketing) -> DataFrame:
+def abc_classes(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Classify products A, B or C by cumulative share of total revenue.
 
     Products are ordered by revenue descending then key; the cumulative
@@ -478,10 +481,11 @@ def abc_classes(fact: DataFrame, dim_products: DataFrame, **bucketing) -> DataFr
     products = dim_products.select("product_key").join(per, "product_key", "left").select(
         "product_key", F.coalesce(F.col("_rev"), F.lit(0)).cast("bigint").alias("revenue")
     )
+    products = Scratch(fact.sparkSession).store(products)
     grand_total = products.agg(F.sum("revenue")).scalar()
     ordered = ordered_prefix(
         products, [("revenue", False), ("product_key", True)], row_number="rank",
-        running_sums={"_cum": "revenue"}, **bucketing,
+        running_sums={"_cum": "revenue"},
     )
     cum_share = ratio(F.col("_cum"), grand_total)
     before = ratio(F.col("_cum") - F.col("revenue"), grand_total)

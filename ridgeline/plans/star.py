@@ -2,21 +2,26 @@
 
 ``Star`` wires the silver and gold jobs together so reports can ask for
 ``star.fact_sales`` or ``star.dim_products`` without repeating the plumbing.
-Each attribute is a lazy DataFrame built on first use; nothing is cached in
-memory, so Spark plans every report end to end from the raw scans (and
-prunes what a report does not read).
+Each attribute is a lazy DataFrame built on first use. Nothing is cached in
+memory. Both dimensions are stored, and reports of one session share them for as
+long as the files that they come from are the same.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgeline.operators.scratch import Scratch
 from ridgeline.plans import gold, silver
-from ridgeline.sources.raw import read_raw, spread
+from ridgeline.sources.raw import file_versions, raw_path, read_raw, spread
+
+
+# Stored dimensions of this process.
+_STORED: dict[tuple, DataFrame] = {}
 
 
 class Star:
@@ -28,8 +33,12 @@ class Star:
         *,
         as_of: dt.date | None = None,
         loaded_at: dt.datetime | None = None,
+        version: Callable[[Sequence[str]], str] | None = None,
     ) -> None:
+        """``version`` names the present content of some raw tables. Without it,
+        dimensions are built anew for each star."""
         self._raw = raw
+        self._version = version
         self.as_of = as_of or silver.DEFAULT_AS_OF
         self.loaded_at = loaded_at or silver.DEFAULT_LOADED_AT
 
@@ -41,7 +50,10 @@ class Star:
             # The sales lines are the one table large enough to need all cores.
             return spread(df) if table == "crm_sales_details" else df
 
-        return cls(scan, **kwargs)
+        def version(tables: Sequence[str]) -> str:
+            return " ".join(file_versions(spark, raw_path(source_dir, t)) for t in tables)
+
+        return cls(scan, version=version, **kwargs)
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame], **kwargs) -> Star:
@@ -75,13 +87,29 @@ class Star:
     def categories(self) -> DataFrame:
         return silver.silver_categories(self.raw("erp_px_cat_g1v2"))
 
+    def _shared(self, build: Callable[[], DataFrame], tables: Sequence[str]) -> DataFrame:
+        """What ``build`` gives, stored once per session and state of ``tables``."""
+        if self._version is None:
+            return build()
+        spark = self.raw(tables[0]).sparkSession
+        key = (spark.sparkContext.applicationId, build.__name__, self.as_of, self.loaded_at, self._version(tables))
+        if key not in _STORED:
+            _STORED[key] = Scratch(spark).store(build())
+        return _STORED[key]
+
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return gold.dim_customers(self.customers, self.demographics, self.locations)
+        def customers() -> DataFrame:
+            return gold.dim_customers(self.customers, self.demographics, self.locations)
+
+        return self._shared(customers, ("crm_cst_info", "erp_cust_az12", "erp_loc_a101"))
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return gold.dim_products(self.products, self.categories)
+        def products() -> DataFrame:
+            return gold.dim_products(self.products, self.categories)
+
+        return self._shared(products, ("crm_prd_info", "erp_px_cat_g1v2"))
 
     @cached_property
     def fact_sales(self) -> DataFrame:

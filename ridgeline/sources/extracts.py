@@ -19,12 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridgeline.operators.keys import broadcast_if_small
 from ridgeline.schemas import EXTRACT_TABLES, RAW_SCHEMAS
 
-# Largest number of delivered files whose names are broadcast.
-MAX_BROADCAST_FILES = 1_000_000
-
 # Whole-field patterns; \z anchors at the very end (a trailing carriage
 # return left in a field must not pass as a line end).
 _INTEGER = r"^-?[0-9]+\z"
@@ -150,6 +146,4 @@ def loaded_rows(classified: DataFrame, report: DataFrame, table: str) -> DataFra
     loaded_files = report.where(
         (F.col("table_name") == F.lit(table)) & (F.col("status") == F.lit("loaded"))
     ).select("file_name")
-    return typed_rows(classified, table).join(
-        broadcast_if_small(loaded_files, MAX_BROADCAST_FILES), "file_name", "left_semi"
-    )
+    return typed_rows(classified, table).join(loaded_files, "file_name", "left_semi")

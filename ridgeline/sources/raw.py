@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,17 @@ def raw_path(source_dir: str, table: str) -> str:
     return os.path.join(source_dir, f"{table}.parquet")
 
 
+def file_versions(spark: SparkSession, path: str) -> str:
+    """The files under ``path`` with their sizes and times of change, in short."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+    seen = []
+    while found.hasNext():
+        f = found.next()
+        seen.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()
+
+
 def read_raw(spark: SparkSession, source_dir: str, table: str, *, landed: bool = False) -> DataFrame:
     """Read one raw table with its declared columns and types.
 

@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ridgeline.operators.keys import assign_dense_key, ordered_prefix
+from ridgeline.operators.keys import assign_dense_key, ordered_prefix, rows_below
 from ridgeline.plans.analytics import stratified_sales_sample
 
 from comparison import as_bag
@@ -23,8 +23,8 @@ def _rows(spark):
 
 def test_dense_key_equals_global_row_number(spark):
     df = _rows(spark)
-    for rows_per_bucket in (1_000_000, 37):
-        got = assign_dense_key(df, ["a", "b", "v"], "key", rows_per_bucket=rows_per_bucket)
+    for partitions in (1, 11):
+        got = assign_dense_key(df, ["a", "b", "v"], "key", partitions=partitions)
         keys = sorted(r.key for r in got.collect())
         assert keys == list(range(1, 401))
         expected = df.withColumn(
@@ -36,25 +36,34 @@ def test_dense_key_equals_global_row_number(spark):
 
 def test_rank_and_running_sum(spark):
     df = _rows(spark)
-    for rows_per_bucket in (1_000_000, 50):
+    for partitions in (1, 8):
         got = ordered_prefix(
             df.withColumn("id", F.monotonically_increasing_id()),
             [("v", False), ("id", True)],
             row_number="rn",
             running_sums={"cum": "v"},
-            rows_per_bucket=rows_per_bucket,
+            partitions=partitions,
         ).collect()
         ordered = sorted(got, key=lambda r: r.rn)
         running = 0
         for i, r in enumerate(ordered, start=1):
             running += r.v
             assert r.rn == i and r.cum == running
-        ranked = ordered_prefix(df, [("v", True)], rank="rk", rows_per_bucket=rows_per_bucket).collect()
+        ranked = ordered_prefix(df, [("v", True)], rank="rk", partitions=partitions).collect()
         values = [r.v for r in ranked]
         for r in ranked:
             assert r.rk == 1 + sum(1 for v in values if v < r.v)
 
 
+def test_rows_below(spark):
+    df = _rows(spark)
+    values = [r.a for r in df.collect()]
+    for r in rows_below(df, "a", "n").collect():
+        smaller = 0 if r.a is None else sum(v is None or v < r.a for v in values)
+        assert r.n == smaller
+    assert {r.n for r in rows_below(df.where("a is not null"), "a", "n", ascending=False).where("a = 6").collect()} == {0}
+
+
 def test_sample_does_not_depend_on_partitions(spark):
     fact = spark.range(3000).selectExpr(
         "concat('SO', id % 1000) AS order_number", "id % 7 AS product_key", "id % 1000 AS customer_key",
