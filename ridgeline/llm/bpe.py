@@ -4,8 +4,8 @@ Words that were not seen before are encoded together. The symbols of all of
 them lie in one flat array. In each round every word merges its adjacent
 pair of lowest rank, wherever the pair occurs in it; ranks come from a binary
 search over the sorted keys of all mergeable pairs. Words without a mergeable
-pair leave the array. Each Python worker remembers the words it has encoded,
-up to a fixed number.
+pair leave the array. Each Python worker remembers words that it has encoded
+lately.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridgeline.llm.remembered import Remembered
 from ridgeline.llm.words import blocks, encode_distinct
 
 # How texts are split before merging: contractions, letters, numbers and other
@@ -29,7 +30,6 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-REMEMBERED = 1 << 21
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -58,8 +58,7 @@ class BytePairs:
         value = {c: b for b, c in enumerate(letters)}
         self.bytes = {i: bytes(value[c] for c in t) for t, i in vocabulary.items() if t not in self.special}
         self.bytes |= {i: t.encode() for t, i in self.special.items()}
-        self.pieces: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.remembered = Remembered()
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         wanted = left << 32 | right
@@ -105,18 +104,15 @@ class BytePairs:
         ends = (np.cumsum(np.bincount(word, minlength=len(words))) * 4).tolist()
         return [data[a:b] for a, b in zip([0, *ends], ends)]
 
-    def _known(self, chunks: list[bytes]) -> list[bytes]:
+    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         """The ids of parts of texts that are encoded independently."""
-        if len(self.chunks) + len(chunks) > REMEMBERED:
-            self.chunks.clear()
-            self.pieces.clear()
-        new = [c for c in chunks if c not in self.chunks]
-        split = [PIECES.findall(c.decode()) for c in new]
-        fresh = [p for p in {p for s in split for p in s} if p not in self.pieces]
-        self.pieces.update(zip(fresh, self.merge([p.encode() for p in fresh])))
-        of = self.pieces.__getitem__
-        self.chunks.update((c, b"".join(map(of, s))) for c, s in zip(new, split))
-        return [self.chunks[c] for c in chunks]
+        split = [PIECES.findall(c.decode()) for c in chunks]
+        pieces = list({p for s in split for p in s})
+        ids = dict(zip(pieces, self.merge([p.encode() for p in pieces])))
+        return [b"".join(map(ids.__getitem__, s)) for s in split]
+
+    def _known(self, chunks: list[bytes]) -> list[bytes]:
+        return self.remembered.values(chunks, self._encode_chunks)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -175,7 +171,7 @@ def _mapped(docs: DataFrame, name: str, kind: T.DataType, source: str, work) ->
     names, arrow = docs.columns, {"binary": pa.binary(), "string": pa.string()}[kind.simpleString()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, source, 1 << 22):
+        for batch in blocks(batches, source, 1 << 19):
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(work(batch.column(source)), arrow)], [*names, name])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField(name, kind)]))
