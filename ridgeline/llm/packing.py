@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ridgeline.llm.remembered import Remembered
 from ridgeline.llm.words import blocks, encode_distinct
 from ridgeline.operators.scratch import Scratch
 
-REMEMBERED = 1 << 20
 AT_ONCE = 1 << 12  # the tokenizer's results take far more memory than the ids
 ID_BYTES = 4
 _COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
@@ -41,17 +41,17 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        self.remembered = Remembered()
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        ids = []
+        for at in range(0, len(words), AT_ONCE):
+            part = [w.decode() for w in words[at : at + AT_ONCE]]
+            ids += [pack_ids(e.ids) for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        return ids
 
     def _known(self, words: list[bytes]) -> list[bytes]:
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for at in range(0, len(new), AT_ONCE):
-            part = new[at : at + AT_ONCE]
-            made = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, pack_ids(e.ids)) for w, e in zip(part, made))
-        return [self.known[w] for w in words]
+        return self.remembered.values(words, self._encode_words)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
