@@ -132,7 +132,8 @@ def fit(signals: DataFrame, tolerance: float = 1e-6) -> tuple[float, dict[str, d
             for n in votes:
                 sums[n][row[n]][0] += p * row["count"]
                 sums[n][row[n]][1] += (1 - p) * row["count"]
-        updated = min(max(good / total, 0.5), 0.99)
+        # Away from 0 and 1, where no vote could change a verdict.
+        updated = min(max(good / total, 0.001), 0.999)
         moved = abs(updated - prior)
         prior = updated
         for n in votes:
