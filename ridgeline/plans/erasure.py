@@ -5,8 +5,9 @@ personal data reads it and writes NULL in place of their values, so a delivery t
 still has them doesn't bring them back. A customer who returns stays on the list.
 Sales and totals don't change: customers keep their ids, numbers and keys.
 
-Earlier versions of the tables are rewritten in the same way, so they stay
-readable without the erased values.
+Earlier versions of the tables still hold the values. Those of the same run are
+deleted. Those of earlier runs are not this run's to delete: ``old_versions`` in the
+meta layer names their folders, for whoever runs the warehouse to delete.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ def _record_mark() -> Column:
 
 
 _RECORD = ("cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
+OLD_VERSIONS_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in ("layer", "table_name", "path")])
 # Tables with personal data: what marks a row's customer, and the columns to erase.
 PERSONAL = {
     ("bronze", "crm_cst_info"): (_record_mark, _RECORD),
@@ -105,8 +107,10 @@ def inactive_customers(wh: Warehouse, as_of: dt.date, keep_years: int) -> DataFr
     return wh.read("silver", "crm_customer").where(old).join(buyers, "cst_id", "left_anti")
 
 
-def erase(wh: Warehouse, customers: DataFrame) -> None:
-    """Erase the personal data of silver ``customers`` in every layer and version.
+def erase(wh: Warehouse, customers: DataFrame) -> DataFrame:
+    """Erase the personal data of silver ``customers`` in every layer.
+
+    Returns the folders of earlier runs that may still hold it and are to be deleted.
 
     They join the list first, so a run that stops halfway can be repeated. A
     number that another customer has too marks nobody: that customer's ERP data
@@ -118,6 +122,7 @@ def erase(wh: Warehouse, customers: DataFrame) -> None:
     marks = ids.select(_id_mark("cst_id").alias("mark")).union(numbers.where("mark is not null"))
     known = erased_marks(wh)
     wh.full_refresh("meta", "erased_customers", (marks if known is None else marks.union(known)).distinct(), LIST_SCHEMA)
+    left = []
     for layer, table in [*PERSONAL, ("meta", "extract_rejects")]:
         if wh.exists(layer, table):
             rows = wh.read(layer, table)
@@ -125,7 +130,9 @@ def erase(wh: Warehouse, customers: DataFrame) -> None:
                 wh.overwrite_partitions(layer, table, without_erased(wh, layer, table, rows), rows.schema)
             else:
                 store(wh, layer, table, rows, rows.schema)
-        wh.rewrite_old_versions(layer, table, lambda rows, at=(layer, table): without_erased(wh, *at, rows))
+        left += [(layer, table, path) for path in wh.drop_old_versions(layer, table)]
+    wh.full_refresh("meta", "old_versions", wh.spark.createDataFrame(left, OLD_VERSIONS_SCHEMA), OLD_VERSIONS_SCHEMA)
+    return wh.read("meta", "old_versions")
 
 
 def customers_with_flag(wh: Warehouse) -> DataFrame:

@@ -143,7 +143,7 @@ def load_bronze(
         failure.report = report
         raise
     finally:
-        wh._remove_staging(parsed_path)
+        wh._remove(parsed_path)
     return report, entries
 
 

@@ -9,16 +9,17 @@ root should be shared storage on a cluster (the warehouse folder).
 A full refresh writes a new version of the table once, to a folder of its
 own, and then switches the table to it. A load that fails at any point leaves
 the table with its previous rows. A version counts once Spark has marked it
-complete, so a new session finds the newest one. Versions of earlier runs stay
-in storage until whoever runs the warehouse expires them.
+complete, so a new session finds the newest one. Partitions are replaced in the
+same way, each on its own. No file of an earlier run is ever changed or deleted:
+old versions stay in storage until whoever runs the warehouse deletes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,13 @@ AUDIT_SCHEMA = T.StructType(
 _STAMP = "%Y%m%dT%H%M%S%f"
 
 
+def _partition(folder: str) -> str:
+    """The SQL partition clause for a partition folder such as ``a=1/b=x``."""
+    pairs = (part.split("=", 1) for part in folder.split("/"))
+    values = ((column, unquote(value).replace("\\", "\\\\").replace("'", "\\'")) for column, value in pairs)
+    return "PARTITION (" + ", ".join(f"`{column}` = '{value}'" for column, value in values) + ")"
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -97,7 +105,9 @@ class Warehouse:
         return f"{self.namespace(layer)}.{table}"
 
     def location(self, layer: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/{table}"
+        """Where a table starts out: a new folder after each reset of the data layers."""
+        since = self._last_reset() if layer in DATA_LAYERS else ""
+        return "/".join(filter(None, [self.root.rstrip("/"), layer, since, table]))
 
     def staging(self, *parts: str) -> str:
         """A staging folder private to this run."""
@@ -112,16 +122,32 @@ class Warehouse:
             )
 
     def reset(self) -> None:
-        """Drop the bronze, silver and gold layers with everything in them, whoever
-        made it, and recreate them empty. Other namespaces and the audit stay.
+        """Drop every table and view in the bronze, silver and gold layers, whoever
+        made it. Other namespaces and the audit stay.
 
-        Stored versions from before the reset are not taken up again.
+        Stored files stay where they are, but are not taken up again.
         """
+        self.create_layers()
         files, folder = self._folder(f"{self.root.rstrip('/')}/_resets/{utc_now():{_STAMP}}")
         files.mkdirs(folder)
         for layer in DATA_LAYERS:
-            self.spark.sql(f"DROP DATABASE IF EXISTS {self.namespace(layer)} CASCADE")
-        self.create_layers()
+            for entry in self.spark.catalog.listTables(self.namespace(layer)):
+                if not entry.isTemporary:
+                    self._unregister(self.table(layer, f"`{entry.name}`"), entry.tableType)
+
+    def _unregister(self, name: str, kind: str) -> None:
+        """Drop a table or view, but none of its files."""
+        if kind == "VIEW":
+            self.spark.sql(f"DROP VIEW {name}")
+            return
+        if kind == "MANAGED":
+            # Dropping a managed table deletes its folders, so it gets an empty one first.
+            empty = self.staging("dropped", uuid.uuid4().hex)
+            if self.spark.sql(f"DESCRIBE TABLE {name}").where("col_name = '# Partition Information'").count():
+                for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
+                    self.spark.sql(f"ALTER TABLE {name} {_partition(row.partition)} SET LOCATION '{empty}'")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{empty}'")
+        self.spark.sql(f"DROP TABLE {name}")
 
     def objects(self) -> DataFrame:
         """The tables and views in the three data layers, with their row counts."""
@@ -140,15 +166,19 @@ class Warehouse:
         """Register the stored table (creating it empty if new)."""
         name = self.table(layer, table)
         if not self.exists(layer, table):
-            self._register(name, schema, self._newest_version(layer, table) or self.location(layer, table), partitioned_by)
+            newest = None if partitioned_by else self._newest_version(layer, table)
+            self._register(layer, table, schema, newest or self.location(layer, table), partitioned_by)
         return name
 
-    def _register(self, name: str, schema: T.StructType, path: str, partitioned_by: tuple[str, ...] = ()) -> None:
+    def _register(self, layer: str, table: str, schema: T.StructType, path: str, partitioned_by: tuple[str, ...] = ()) -> None:
+        name = self.table(layer, table)
         partition = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{partition} LOCATION '{path}'")
         files, folder = self._folder(path)
         if partitioned_by and files.exists(folder):
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        if partitioned_by:
+            self._use_partitions(name, self._complete_versions(layer, table))
 
     def _folder(self, path: str):
         """The file system of a path, and the path on it."""
@@ -158,17 +188,34 @@ class Warehouse:
     def _versions(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/_versions/{layer}/{table}"
 
-    def _newest_version(self, layer: str, table: str) -> str | None:
-        """The newest complete version of a table, if it has any."""
+    def _new_version(self, layer: str, table: str) -> str:
+        return f"{self._versions(layer, table)}/{utc_now():{_STAMP}}-{self.run_id}"
+
+    def _complete_versions(self, layer: str, table: str, since_reset: bool = True) -> list[str]:
+        """The complete versions of a table, oldest first."""
         files, folder = self._folder(self._versions(layer, table))
         if not files.exists(folder):
-            return None
+            return []
         done = files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS"))
+        since = self._last_reset() if since_reset and layer in DATA_LAYERS else ""
         versions = [str(f.getPath().getParent().toString()) for f in done]
-        if layer in DATA_LAYERS:
-            since = self._last_reset()
-            versions = [v for v in versions if v.rsplit("/", 1)[1] > since]
-        return max(versions, default=None)
+        return sorted(v for v in versions if v.rsplit("/", 1)[1] > since)
+
+    def _newest_version(self, layer: str, table: str) -> str | None:
+        """The newest complete version of a table, if it has any."""
+        return max(self._complete_versions(layer, table), default=None)
+
+    def _use_partitions(self, name: str, versions: list[str]) -> None:
+        """Point each partition of a table to the last of the versions that has it."""
+        newest = {}
+        for version in versions:
+            files, folder = self._folder(version)
+            found = (f.getPath() for f in files.listStatus(folder) if f.isDirectory())
+            newest |= {p.getName(): p.toString() for p in found if "=" in p.getName()}
+        for partition, path in newest.items():
+            clause, place = _partition(partition), path.replace("'", "\\'")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clause} LOCATION '{place}'")
+            self.spark.sql(f"ALTER TABLE {name} {clause} SET LOCATION '{place}'")
 
     def _last_reset(self) -> str:
         """When the data layers were last reset; empty if never."""
@@ -181,48 +228,33 @@ class Warehouse:
             path = self._newest_version(layer, table)
             if path is None:
                 return False
-            self._register(self.table(layer, table), schema, path)
+            self._register(layer, table, schema, path)
         return True
 
-    def rewrite_old_versions(self, layer: str, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply ``change`` to the stored versions that a table no longer uses."""
-        files, folder = self._folder(self._versions(layer, table))
-        if not files.exists(folder):
-            return
-        current = self._location_in_use(layer, table)
-        for number, status in enumerate(files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS"))):
-            path = str(status.getPath().getParent().toString())
-            if path.rsplit("/", 1)[1] == current.rsplit("/", 1)[1]:
-                continue
-            parts = ("old_versions", layer, table, str(number))
-            rows = self.spark.read.parquet(path)
-            changed, _ = self.stage(change(rows), rows.schema, *parts)
-            changed.write.mode("overwrite").parquet(path)
-            self._remove_staging(self.staging(*parts))
-
-    def _location_in_use(self, layer: str, table: str) -> str:
-        if not self.exists(layer, table):
-            return ""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table(layer, table)}")
-        return details.where("col_name = 'Location'").first().data_type.rstrip("/")
+    def drop_old_versions(self, layer: str, table: str) -> list[str]:
+        """Delete the versions that this run wrote before the table's newest one,
+        which must hold all of the table's partitions.
+
+        Returns the remaining old versions, which earlier runs wrote.
+        """
+        left = []
+        for path in self._complete_versions(layer, table, since_reset=False)[:-1]:
+            if path.endswith(f"-{self.run_id}"):
+                self._remove(path)
+            else:
+                left.append(path)
+        return left
 
     def overwrite_partitions(self, layer: str, table: str, rows: DataFrame, schema: T.StructType) -> int:
-        """Replace the partitions of a stored table that ``rows`` has; returns rows written."""
-        name = self.table(layer, table)
-        parts = (layer, f"{table}_partitions")
-        staged, count = self.stage(rows, schema, *parts)
-        view = f"staged_{uuid.uuid4().hex}"
-        staged.createOrReplaceTempView(view)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {name} BY NAME SELECT * FROM {view}")
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-            self.spark.catalog.dropTempView(view)
-            self._remove_staging(self.staging(*parts))
+        """Replace the partitions of a stored table that ``rows`` has; returns rows written.
+
+        The table is partitioned by the last column of ``schema``.
+        """
+        name, path = self.table(layer, table), self._new_version(layer, table)
+        self._write(rows, schema, path, schema.names[-1])
+        self._use_partitions(name, [path])
         self.spark.catalog.refreshTable(name)
-        return count
+        return self.spark.read.schema(schema).parquet(path).count()
 
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.table(layer, table))
@@ -230,8 +262,8 @@ class Warehouse:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.table(layer, table))
 
-    def _remove_staging(self, path: str) -> None:
-        """Delete a staging folder this run created."""
+    def _remove(self, path: str) -> None:
+        """Delete a folder that this run made."""
         files, folder = self._folder(path)
         files.delete(folder, True)
 
@@ -243,6 +275,15 @@ class Warehouse:
         staged = self.spark.read.schema(schema).parquet(path)
         return staged, staged.count()
 
+    def _write(self, df: DataFrame, schema: T.StructType, path: str, *partitioned_by: str) -> None:
+        """Write ``df`` to a new folder, or leave nothing there."""
+        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        try:
+            typed.write.partitionBy(*partitioned_by).parquet(path)
+        except Exception:
+            self._remove(path)
+            raise
+
     def full_refresh(self, layer: str, table: str, df: DataFrame, schema: T.StructType) -> int:
         """Replace all rows of a stored table with ``df``; returns rows written.
 
@@ -250,19 +291,15 @@ class Warehouse:
         write fails the table keeps its previous rows. Rerunning with the same
         input gives the same table.
         """
-        path = f"{self._versions(layer, table)}/{utc_now():{_STAMP}}-{self.run_id}"
-        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        try:
-            typed.write.parquet(path)
-        except Exception:
-            self._remove_staging(path)
-            raise
+        path = self._new_version(layer, table)
+        self._write(df, schema, path)
         name = self.table(layer, table)
         if self.exists(layer, table) and _ddl(self.spark.table(name).schema) == _ddl(schema):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self._register(name, schema, path)
+            if self.exists(layer, table):
+                self._unregister(name, self.spark.catalog.getTable(name).tableType)
+            self._register(layer, table, schema, path)
         self.spark.catalog.refreshTable(name)
         # The file footers hold the row counts.
         return self.spark.read.schema(schema).parquet(path).count()
@@ -274,7 +311,7 @@ class Warehouse:
         try:
             staged.write.insertInto(name)
         finally:
-            self._remove_staging(self.staging(*parts))
+            self._remove(self.staging(*parts))
         self.spark.catalog.refreshTable(name)
 
     def publish_view(self, layer: str, view: str, sql: str) -> str:

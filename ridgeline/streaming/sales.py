@@ -3,14 +3,16 @@
 Each job reads landed sales files as a stream, keeps its progress in a
 checkpoint folder, and writes to a sink that tolerates restarts: the file
 sink commits each micro-batch exactly once, and ``foreachBatch`` sinks
-overwrite what the batch wrote, so replaying a batch after a stop neither
-loses nor doubles rows. ``trigger_once`` drains what has landed and stops
+give each try of a batch a folder of its own, of which readers take the finished
+one, so replaying a batch after a stop neither loses nor doubles rows. ``trigger_once`` drains what has landed and stops
 (``availableNow``), which is how a scheduler runs them; leave it off to run
 continuously.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -191,6 +193,19 @@ def _summed(days: DataFrame) -> DataFrame:
     return days.groupBy("order_date").agg(*(F.sum(c).cast("bigint").alias(c) for c in ("lines", "revenue", "late_lines")))
 
 
+def _finished(spark: SparkSession, path: str, batch: int | str = "*") -> list[str]:
+    """The folders under ``path`` that hold the whole result of a batch, or of any."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{batch}-*/_SUCCESS")
+    done = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [f.getPath().getParent().toString() for f in done or ()]
+
+
+def _write_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Store a batch's rows in a folder of their own, unless an earlier try finished that."""
+    if not _finished(rows.sparkSession, path, batch):
+        rows.withColumn("batch", F.lit(batch).cast("bigint")).write.parquet(f"{path}/{batch}-{uuid.uuid4().hex}")
+
+
 DAILY_SCHEMA = "order_date date, lines bigint, revenue bigint, late_lines bigint, landed timestamp, batch bigint"
 
 
@@ -212,14 +227,14 @@ def streaming_daily_revenue(
     land for such a day afterwards add a row of their own, so they are still
     counted. ``<sink>/open`` holds the sums of the open days after each batch, with
     the latest landing so far. Both are written by batch from the sums of the batch
-    before, so a batch that is repeated after a stop writes the same rows again.
+    before. A batch that is repeated after a stop writes only what isn't finished.
 
     Returns the sums per day of all final rows and of the days that are still open.
     """
     final, still_open = f"{sink}/final", f"{sink}/open"
 
-    def stored(path: str, batch: int) -> DataFrame:
-        return spark.read.schema(DAILY_SCHEMA).parquet(path).where(F.col("batch") == batch)
+    def stored(path: str, batch: int | str = "*") -> DataFrame:
+        return spark.read.schema(DAILY_SCHEMA).parquet(*_finished(spark, path, batch))
 
     def publish(lines: DataFrame, number: int) -> None:
         lines = lines.persist()
@@ -232,11 +247,11 @@ def streaming_daily_revenue(
             days = _summed(days.union(before.where("order_date is not null").select(days.columns)))
         closed = F.coalesce(landed_late(F.col("order_date"), F.lit(landed).cast("timestamp"), lateness_hours), F.lit(False))
         days = days.withColumn("closed", closed).persist()
-        days.where("closed").drop("closed").write.mode("overwrite").parquet(f"{final}/batch={number}")
+        _write_batch(days.where("closed").drop("closed"), final, number)
         # The row without a day keeps the latest landing when no day is open.
         clock = spark.range(1).select(*(F.lit(None).alias(c) for c in ("order_date", "lines", "revenue", "late_lines")))
         rest = days.where("not closed").drop("closed").union(clock).withColumn("landed", F.lit(landed).cast("timestamp"))
-        rest.coalesce(1).write.mode("overwrite").parquet(f"{still_open}/batch={number}")
+        _write_batch(rest.coalesce(1), still_open, number)
         days.unpersist()
         lines.unpersist()
 
@@ -246,7 +261,7 @@ def streaming_daily_revenue(
         .foreachBatch(publish)
     )
     _run(writer, trigger_once)
-    days = spark.read.schema(DAILY_SCHEMA).parquet(still_open)
+    days = stored(still_open)
     last = days.agg(F.max("batch")).first()[0]
-    rows = spark.read.schema(DAILY_SCHEMA).parquet(final).union(days.where(F.col("batch") == last))
+    rows = stored(final).union(days.where(F.col("batch") == last))
     return _summed(rows.where("order_date is not null"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 import pytest
@@ -23,8 +22,9 @@ def wh(spark, scratch) -> Warehouse:
     return Warehouse(spark, f"{scratch}/wh_{tag}", name=f"m_{tag}")
 
 
-def _files(folder: str) -> dict[str, list[str]]:
-    return {d: sorted(os.listdir(f"{folder}/{d}")) for d in os.listdir(folder) if d.startswith("month=")}
+def _files(wh: Warehouse) -> dict[str, list[str]]:
+    files = wh.read("gold", "monthly_sales").select("month", F.input_file_name().alias("file")).distinct()
+    return {r.month: r.files for r in files.groupBy("month").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()}
 
 
 def test_only_touched_months_are_renewed(spark, wh):
@@ -36,7 +36,7 @@ def test_only_touched_months_are_renewed(spark, wh):
     schema = "file_name string, line_no long, line string"
     nothing = spark.createDataFrame([("crm/sales_details_1.csv", 1, "header")], schema)
     before = {r.month: r for r in monthly.monthly_revenue_increment(wh, start, nothing).collect()}
-    stored = _files(wh.location("gold", "monthly_sales"))
+    stored = _files(wh)
     delivery = spark.createDataFrame([("crm/sales_details_2.csv", 1, "h"), ("crm/sales_details_2.csv", 2, line)], schema)
     for _ in range(2):
         after = {r.month: r for r in monthly.monthly_revenue_increment(wh, start, delivery).collect()}
@@ -44,8 +44,8 @@ def test_only_touched_months_are_renewed(spark, wh):
         assert [r.month for r in after.values() if r.touched] == [month]
         assert (after[month].lines, after[month].orders) == (before[month].lines + 1, before[month].orders)
         assert after[month].revenue == before[month].revenue + 20
-        files = _files(wh.location("gold", "monthly_sales"))
-        assert {m for m in files if files[m] != stored[m]} == {"month=2024-03-01"}
+        files = _files(wh)
+        assert {m for m in files if files[m] != stored[m]} == {month}
 
 
 def test_monthly_totals_equal_those_computed_afresh(spark, wh):

@@ -70,7 +70,7 @@ def test_days_close_once_and_late_lines_still_count(spark, folders):
         rows.append(_line("SO1", START + 7 * week * DAY, sls_order_dt=0))
         _land(spark, folders[0], rows)
         got = sales.streaming_daily_revenue(spark, *folders)
-        final = Counter(map(tuple, spark.read.parquet(f"{folders[1]}/final").drop("batch").collect()))
+        final = Counter(map(tuple, spark.read.parquet(f"{folders[1]}/final/*").drop("batch").collect()))
         assert not seen_final - final
         seen_final = final
     assert {r.order_date: [r.lines, r.revenue or 0, r.late_lines] for r in got.collect()} == dict(want)

@@ -8,6 +8,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridgeline import jobs
 from ridgeline.plans import erasure, loads, merges
@@ -91,10 +92,13 @@ def test_reset_drops_everything_only_on_request(spark, wh, tmp_path):
     loads.warehouse_refresh(spark, wh, lines)
     expected = as_bag(wh.objects().collect())
     for layer in DATA_LAYERS:
-        spark.sql(f"CREATE TABLE {wh.table(layer, 'left_over')} USING parquet AS SELECT 1 AS id")
+        parted = "PARTITIONED BY (id)" if layer == "gold" else ""
+        spark.sql(f"CREATE TABLE {wh.table(layer, 'left_over')} USING parquet {parted} AS SELECT 1 AS n, 'a b' AS id")
     loads.warehouse_refresh(spark, wh, lines)
     assert wh.objects().where("object_name = 'left_over'").count() == 3
+    kept = set(pathlib.Path(wh.root).rglob("*.parquet"))
     loads.warehouse_refresh(spark, wh, lines, reset=True)
+    assert kept <= set(pathlib.Path(wh.root).rglob("*.parquet"))
     assert as_bag(wh.objects().collect()) == expected
     audit = wh.table("meta", "load_audit")
     assert spark.table(audit).count() == 45
@@ -122,14 +126,14 @@ def test_schemas_change_with_the_refill_or_not_at_all(spark, wh):
         assert got["erp_location", "dwh_create_date"] == (3, "timestamp", 0, 0)
 
 
-def _stored_text(wh: Warehouse) -> str:
-    """Everything that any Parquet file of the warehouse holds."""
-    root = pathlib.Path(wh.root)
-    folders = {p.parent for p in root.rglob("*.parquet")}
+def _stored_text(wh: Warehouse, but: tuple[str, ...] = ()) -> str:
+    """Everything that any Parquet file of the warehouse holds, leaving out some folders."""
+    folders = {p.parent for p in pathlib.Path(wh.root).rglob("*.parquet")} - {pathlib.Path(f.removeprefix("file:")) for f in but}
     return "\n".join(str(r) for f in folders for r in wh.spark.read.parquet(str(f)).collect())
 
 
-def test_erased_values_are_gone_from_every_version_and_stay_away(spark, wh, tmp_path):
+@pytest.mark.parametrize("same_run", [True, False])
+def test_erased_values_are_gone_from_every_version_and_stay_away(spark, wh, tmp_path, same_run):
     delivery = dict(DELIVERY)
     delivery["crm/cust_info_00001.csv"] += "\n2,CU2,Bobby,Old,S,M,2019-01-01\n,CU2,Bobert,Older,S,M,\n2,CU2,Boris"
     lines = read_csv_lines(spark, _write(tmp_path, delivery))
@@ -137,8 +141,8 @@ def test_erased_values_are_gone_from_every_version_and_stay_away(spark, wh, tmp_
     before = wh.read("gold", "dim_customers").collect()
     facts = as_bag(wh.read("gold", "fact_sales").collect())
     assert "Bobert" in _stored_text(wh) and "Boris" in _stored_text(wh)
-    # Another run of the program erases.
-    later = Warehouse(spark, wh.root, wh.name)
+    # The same run deletes its old versions, a later one names them.
+    later = wh if same_run else Warehouse(spark, wh.root, wh.name)
     for action in (
         lambda: erasure.erase(later, erasure.inactive_customers(later, dt.date(2026, 1, 1), 2)),
         lambda: erasure.erase(later, erasure.inactive_customers(later, dt.date(2026, 1, 1), 2)),
@@ -149,7 +153,10 @@ def test_erased_values_are_gone_from_every_version_and_stay_away(spark, wh, tmp_
         assert rows[1].erased is False and tuple(rows[1])[:-1] == tuple(next(r for r in before if r.customer_id == 1))
         assert tuple(rows[2]) == (2, 2, "CU2", None, None, "United States", None, None, None, dt.date(2020, 1, 1), True)
         assert as_bag(later.read("gold", "fact_sales").collect()) == facts
-        held = _stored_text(wh)
+        old = [r.path for r in wh.read("meta", "old_versions").collect()]
+        assert same_run or all(pathlib.Path(f.removeprefix("file:")).exists() for f in old)
+        assert not (same_run and old)
+        held = _stored_text(wh, old)
         assert "Ruiz" in held and "1990, 1, 1" in held
         for value in ("Bo", "Older", "1980, 1, 1", "Å"):
             assert value not in held
@@ -163,3 +170,20 @@ def test_customer_batches_merge_in_any_order(spark):
     for delivery in ("extract_lines", "next_delivery"):
         rows = rows.union(merges.extract_batch(read_extract_lines(spark, source, delivery), "crm_cst_info").select(*rows.columns))
     assert runs[0] == runs[1] == as_bag(silver_customers(rows).collect())
+
+
+def test_a_new_session_finds_the_newest_partitions(spark, wh):
+    wh.create_layers()
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("part", T.StringType())])
+    wh.ensure_table("silver", "parted", schema, ("part",))
+    for rows in ([(1, None), (2, "it's a/b"), (3, "c")], [(4, None), (5, "it's a/b")], []):
+        assert wh.overwrite_partitions("silver", "parted", spark.createDataFrame(rows, schema), schema) == len(rows)
+    want = as_bag([(4, None), (5, "it's a/b"), (3, "c")])
+    assert as_bag(wh.read("silver", "parted").collect()) == want
+    later = Warehouse(spark, wh.root, f"{wh.name}_later")
+    later.create_layers()
+    later.ensure_table("silver", "parted", schema, ("part",))
+    assert as_bag(later.read("silver", "parted").collect()) == want
+    later.reset()
+    later.ensure_table("silver", "parted", schema, ("part",))
+    assert later.read("silver", "parted").isEmpty()
