@@ -24,6 +24,9 @@ from ridgeline.operators.scratch import Scratch
 DICTIONARY_FRAME = 0x184D2A5D
 VERSION = b"WARC/1.1"
 DICTIONARY_BYTES = 32 << 10
+# How much of an archive the reader hands to the decoder at once. What lies behind
+# the end of a frame is copied, so this is small.
+READ_BYTES = 16 << 10
 
 
 def dictionary_frame(samples: list[bytes]) -> tuple[bytes, zstandard.ZstdCompressionDict | None]:
@@ -60,16 +63,20 @@ def read_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     if magic != DICTIONARY_FRAME or len(data) < 8 + size:
         raise ValueError("the archive does not begin with a dictionary frame")
     words = zstandard.ZstdCompressionDict(data[8 : 8 + size]) if size else None
-    rest = memoryview(data)[8 + size :]
-    while rest:
-        frame = zstandard.ZstdDecompressor(dict_data=words).decompressobj()
-        try:
-            whole = frame.decompress(rest)
-        except zstandard.ZstdError as error:
-            raise ValueError(f"a frame cannot be decoded: {error}") from error
-        if not frame.eof:
-            raise ValueError("the archive ends inside a frame")
-        rest = rest[len(rest) - len(frame.unused_data) :]
+    decoder = zstandard.ZstdDecompressor(dict_data=words)
+    held, at = memoryview(data), 8 + size
+    while at < len(held):
+        frame = decoder.decompressobj()
+        parts = []
+        while not frame.eof:
+            if at >= len(held):
+                raise ValueError("the archive ends inside a frame")
+            try:
+                parts.append(frame.decompress(held[at : at + READ_BYTES]))
+            except zstandard.ZstdError as error:
+                raise ValueError(f"a frame cannot be decoded: {error}") from error
+            at = min(at + READ_BYTES, len(held)) - len(frame.unused_data)
+        whole = b"".join(parts)
         head, found, body = whole.partition(b"\r\n\r\n")
         version, *lines = head.split(b"\r\n")
         if not found or version != VERSION:
@@ -128,8 +135,10 @@ def write_archives(pages: DataFrame, root: str, least_bytes: int = 1000, archive
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with
     the largest page_id keeps the payload and the others revisit it. A null
     html is an empty payload. Rows without page_id, and all rows with the
-    largest id of their payload, are responses.
+    largest id of their payload, are responses. Repeated rows get a record each.
     """
+    folder = pages.sparkSession._jvm.org.apache.hadoop.fs.Path(root)
+    folder.getFileSystem(pages.sparkSession._jsc.hadoopConfiguration()).mkdirs(folder)
     pages = pages.select("page_id", "url", "html", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     pages = pages.select("page_id", "url", "html", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("bytes"))
     shared = (
@@ -174,7 +183,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_archives(spark, root: str) -> DataFrame:
     """``page_id, url, record_type, refers_to, payload_digest, payload_bytes,
-    block`` for every record of the archives in ``root``."""
+    block`` for every record of the archives in ``root``, none if it holds no archive."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(root).select("content")
     return files.mapInArrow(
         _records,
