@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.plans import analytics, erasure, gold, loads, merges, models, monthly, quality, recommendations, reports
+from ridgeline.plans import analytics, deliveries, erasure, gold, loads, merges, models, monthly, quality, recommendations, reports
 from ridgeline.plans.star import Star
 from ridgeline.schemas import SILVER_SCHEMAS, with_wide_amounts
 from ridgeline.sources import extracts
@@ -235,6 +235,10 @@ def revenue_yoy_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_yoy_by_category(_star(spark, source_dir).fact_with(product_attrs=("category",)))
 
 
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_change_drivers(_star(spark, source_dir).fact_with(product_attrs=("category",)))
+
+
 def shipping_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.shipping_lead_times(_star(spark, source_dir).sales)
 
@@ -276,6 +280,11 @@ def extract_rejects(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     return wh.read("meta", "extract_rejects")
 
 
+def delivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the next delivery changes in customers and products against the present one."""
+    return deliveries.delivery_changes(read_extract_lines(spark, source_dir), read_extract_lines(spark, source_dir, "next_delivery"))
+
+
 def load_silver(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or default_warehouse(spark, source_dir)
     return loads.load_silver(spark, wh, lambda t: read_raw(spark, source_dir, t))

@@ -510,6 +510,51 @@ def revenue_yoy_by_category(fact_with_category: DataFrame) -> DataFrame:
     )
 
 
+def revenue_change_drivers(fact_with_category: DataFrame) -> DataFrame:
+    """What drove each category's revenue change from the year before.
+
+    Products sold in both years explain it by their total units (volume), their
+    revenue per unit (price) and the shares of dear and cheap ones (mix). All
+    other products are the range effect. The four add up to the change.
+    """
+    sold = (
+        fact_with_category.where(F.col("product_key").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("category", "product_key", F.year("order_date").alias("year"))
+        .agg(sum0("quantity").alias("q"), sum0("sales_amount").alias("r"))
+    )
+    # Each year's sums count for that year, and as the past of the next one.
+    none = F.lit(0).cast("bigint")
+    q, r = F.col("q"), F.col("r")
+    as_now = F.struct(F.col("year"), q.alias("q"), r.alias("r"), none.alias("q0"), none.alias("r0"), F.lit(True).alias("now"))
+    as_past = F.struct((F.col("year") + 1).alias("year"), none.alias("q"), none.alias("r"), q.alias("q0"), r.alias("r0"), F.lit(False).alias("now"))
+    pairs = (
+        sold.select("category", "product_key", F.inline(F.array(as_now, as_past)))
+        .groupBy("category", "product_key", "year")
+        .agg(*(F.sum(c).alias(c) for c in ("q", "r", "q0", "r0")), F.max("now").alias("now"), F.min("now").alias("only_now"))
+    )
+    stays = (F.col("q") > 0) & (F.col("q0") > 0)
+    price = F.col("r") - F.when(stays, F.col("q").cast("double") * F.col("r0") / F.col("q0"))
+    sums = (
+        pairs.groupBy("category", "year")
+        .agg(
+            total("r").alias("revenue"), total("r0").alias("prior_revenue"),
+            *(F.sum(F.when(stays, F.col(c))).alias(f"s_{c}") for c in ("q", "r", "q0", "r0")),
+            F.sum(price).alias("price"),
+            F.coalesce(F.sum(F.when(~stays, F.col("r") - F.col("r0"))), F.lit(0)).cast("bigint").alias("range_effect"),
+            F.max("now").alias("_now"), F.min("only_now").alias("_only_now"),
+        )
+        .where(F.col("_now") & ~F.col("_only_now"))
+    )
+    volume = (F.col("s_q") - F.col("s_q0")) * F.col("s_r0").cast("double") / F.col("s_q0")
+    mix = F.col("s_r") - F.col("s_r0") - volume - F.col("price")
+    effects = {"volume_effect": volume, "price_effect": F.col("price"), "mix_effect": mix}
+    return sums.select(
+        "category", "year", "revenue", "prior_revenue",
+        *(F.coalesce(F.round(effect, 2), F.lit(0.0)).alias(name) for name, effect in effects.items()),
+        "range_effect",
+    )
+
+
 def inactive_products(
     fact: DataFrame, dim_products: DataFrame, as_of: dt.date | None = None, window_days: int = 365
 ) -> DataFrame:

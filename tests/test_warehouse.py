@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline import jobs
-from ridgeline.plans import erasure, loads, merges
+from ridgeline.plans import deliveries, erasure, loads, merges
 from ridgeline.plans.silver import silver_customers
 from ridgeline.schemas import RAW_SCHEMAS, SILVER_SCHEMAS, with_wide_amounts
 from ridgeline.sources.catalog import DATA_LAYERS, Warehouse
@@ -187,3 +187,27 @@ def test_a_new_session_finds_the_newest_partitions(spark, wh):
     later.reset()
     later.ensure_table("silver", "parted", schema, ("part",))
     assert later.read("silver", "parted").isEmpty()
+
+
+def test_changes_between_deliveries(spark, tmp_path):
+    # Made-up customers and products: one stays, one changes, one goes, one comes.
+    old = DELIVERY | {"crm/cust_info_00001.csv": "h\n1,CU1,Ana,Ruiz,M,F,2024-01-02\n2,CU2,Bo,,S,M,2020-01-01\n3,CU3,Cy,Fox,S,M,2020-01-01\n,CU4,No,Id,S,M,"}
+    new = old | {
+        "crm/cust_info_00001.csv": "h\n1,CU1, Ana,Ruiz,m,F,2024-01-02\n2,CU2,bo,Å,S,M,\n4,CU4,Di,Gil,S,M,2020-01-01",
+        "crm/prd_info_00001.csv": "h\n7,CA-TE-A1,Tent,5,M ,2020-01-01,\n7,CA-TE-A1,Tent,6,M ,2020-01-01,\n",
+    }
+    folders = [tmp_path / "old", tmp_path / "new"]
+    for folder in folders:
+        folder.mkdir()
+    before, after = (read_csv_lines(spark, _write(f, files)) for f, files in zip(folders, (old, new)))
+    want = [
+        ("crm_customer", 2, "changed", "cst_firstname", "Bo", "bo"),
+        ("crm_customer", 2, "changed", "cst_lastname", None, "Å"),
+        ("crm_customer", 2, "changed", "cst_create_date", "2020-01-01", None),
+        ("crm_customer", 3, "removed", None, None, None),
+        ("crm_customer", 4, "added", None, None, None),
+        ("crm_product", 7, "changed", "prd_cost", "5", "6"),
+    ]
+    assert as_bag(deliveries.delivery_changes(before, after).collect()) == as_bag(want)
+    swapped = {"added": "removed", "removed": "added", "changed": "changed"}
+    assert as_bag(deliveries.delivery_changes(after, before).collect()) == as_bag([(t, i, swapped[c], n, b, a) for t, i, c, n, a, b in want])
