@@ -28,9 +28,13 @@ def landing_stream(
 ) -> DataFrame:
     """Landed order lines (raw columns plus ``landed_at``) as a stream.
 
-    ``source`` is the landing folder; ``file_glob`` picks the files in it
-    that belong to the stream (all files when unset).
+    ``source`` is the landing folder, or a single landed file; ``file_glob`` picks
+    the files in it that belong to the stream (all files when unset).
     """
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        # Spark streams folders only.
+        source, file_glob = path.getParent().toString(), path.getName()
     reader = spark.readStream.schema(LANDED_SALES_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -67,9 +71,9 @@ def streaming_silver_sales(
     The file sink with a checkpoint commits every micro-batch exactly once. With
     ``table``, the sink is that table of the session catalog. Returns the sink.
     """
+    cleaned = silver_sales_stream(landing_stream(spark, source, file_glob))
     writer = (
-        silver_sales_stream(landing_stream(spark, source, file_glob))
-        .writeStream.format("parquet")
+        cleaned.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .option("path", sink)
@@ -175,7 +179,7 @@ def streaming_sales_dedup(
         .option("path", sink)
     )
     _run(writer, trigger_once)
-    return spark.read.parquet(sink)
+    return spark.read.schema(output).parquet(sink)
 
 
 def daily_revenue(lines: DataFrame, lateness_hours: int = 72) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
+import shutil
 import uuid
 from collections import Counter, defaultdict
 
 import pytest
 
+from ridgeline import jobs
 from ridgeline.plans.silver import SALES_COLUMNS
 from ridgeline.schemas import LANDED_SALES_SCHEMA
 from ridgeline.streaming import sales
@@ -80,3 +83,20 @@ def test_days_close_once_and_late_lines_still_count(spark, folders):
     # A restart without new lines changes nothing.
     again = sales.streaming_daily_revenue(spark, *folders)
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, got.collect()))
+
+
+@pytest.mark.parametrize("one_file", [False, True])
+def test_streams_read_a_table_of_one_or_many_files(spark, folders, tmp_path, one_file):
+    table = f"{folders[0]}/crm_sales_details.parquet"
+    rows = [_line(f"SO{n}", START) for n in range(6)]
+    if one_file:
+        _land(spark, str(tmp_path), rows)
+        part = next(tmp_path.glob("part-*.parquet"))
+        os.makedirs(folders[0])
+        shutil.copy(part, table)
+    else:
+        _land(spark, table, rows[:4])
+        _land(spark, table, rows[4:])
+    assert jobs.streaming_silver_sales(spark, folders[0]).count() == 6
+    assert Counter(map(tuple, jobs.streaming_sales_dedup(spark, folders[0]).collect())) == Counter(rows)
+    assert [tuple(r) for r in jobs.streaming_daily_revenue(spark, folders[0]).collect()] == [(START.date(), 6, 120, 0)]
