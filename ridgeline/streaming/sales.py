@@ -79,7 +79,8 @@ def streaming_silver_sales(
         .option("path", sink)
     )
     _run(writer, trigger_once)
-    rows = spark.read.parquet(sink)
+    # Before the first line lands, the sink holds no file that tells its columns.
+    rows = spark.read.schema(cleaned.schema).parquet(sink)
     if table:
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{sink}'")

@@ -100,3 +100,8 @@ def test_streams_read_a_table_of_one_or_many_files(spark, folders, tmp_path, one
     assert jobs.streaming_silver_sales(spark, folders[0]).count() == 6
     assert Counter(map(tuple, jobs.streaming_sales_dedup(spark, folders[0]).collect())) == Counter(rows)
     assert [tuple(r) for r in jobs.streaming_daily_revenue(spark, folders[0]).collect()] == [(START.date(), 6, 120, 0)]
+
+
+def test_a_stream_without_lines_gives_an_empty_table(spark, folders):
+    os.makedirs(folders[0])
+    assert sales.streaming_silver_sales(spark, *folders).count() == 0
