@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import uuid
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +83,24 @@ def test_recommendations_are_new_complete_and_hit(spark):
     assert 2 * hits >= baseline > 0
 
 
+def test_neighbours_are_counted_without_a_row_for_each_pair(spark):
+    rng = random.Random(3)
+    baskets = {c: set(rng.sample(range(1, 40), rng.randrange(1, 12))) | ({7} if c % 3 else set()) for c in range(120)}
+    bought = spark.createDataFrame([(c, p) for c, b in baskets.items() for p in b], "customer_key long, product_key long")
+    buyers = bought.groupBy("product_key").agg(F.count("*").alias("buyers"))
+    want = set()
+    for p in range(1, 40):
+        theirs = [b for b in baskets.values() if p in b]
+        both = Counter(q for b in theirs for q in b if q != p)
+        want |= {(p, q, both[q] / len(theirs)) for q in sorted(both, key=lambda q: (-both[q], q))[:5]}
+    # Several blocks, and one product with its buyers in several parts.
+    got = recommendations.neighbours(bought, buyers, 5, block_rows=100, task_buyers=50)
+    assert set(map(tuple, got.collect())) == want
+    # One buyer of 300 products has 89,700 pairs, of which each product hands on two.
+    group = pa.table({"products": [list(range(300))], "mine": [list(range(300))], "split": [False]})
+    assert recommendations._bought_together(2)(group).num_rows == 600
+
+
 def test_few_neighbours_are_filled_up_with_popular_products(spark):
     day = dt.date(2025, 1, 1)
     rows = [(1, p, day) for p in (1, 2)] + [(2, p, day) for p in (3, 4)] + [(3, p, day) for p in (3, 5, 6)] + [(4, p, day) for p in range(1, 7)]
