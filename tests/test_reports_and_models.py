@@ -135,3 +135,21 @@ def test_forecast_follows_a_season_and_counts_months_without_sales(spark):
     months = [dt.date(2025, m, 1) for m in (1, 2, 3)]
     assert set(got) == {(c, m) for c in ("Tents", "Ropes") for m in months}
     assert all(got["Tents", m] < 40 and got["Ropes", m] < 10 for m in months)
+
+
+@pytest.mark.parametrize("model", ["repurchase_propensity"])
+def test_models_read_the_facts_once_for_each_set_of_features(spark, model):
+    rows = [(c, f"SO{c}-{n}", dt.date(2025, 1 + n, 1 + c % 28), 10 * c) for c in range(1, 40) for n in range(1 + c % 9)]
+    fact = spark.createDataFrame(rows, "customer_key long, order_number string, order_date date, sales_amount int")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def noted(key):
+        read.add(1)
+        return key
+
+    noted = noted.asNondeterministic()
+    got = getattr(models, model)(fact.withColumn("customer_key", noted("customer_key")))
+    (got[0] if isinstance(got, tuple) else got).collect()
+    # Features, and for the propensity those of an earlier time and both labels.
+    assert 0 < read.value <= len(rows) * (1 if model == "customer_kmeans_segments" else 4)
