@@ -137,7 +137,7 @@ def test_forecast_follows_a_season_and_counts_months_without_sales(spark):
     assert all(got["Tents", m] < 40 and got["Ropes", m] < 10 for m in months)
 
 
-@pytest.mark.parametrize("model", ["repurchase_propensity"])
+@pytest.mark.parametrize("model", ["customer_kmeans_segments", "repurchase_propensity"])
 def test_models_read_the_facts_once_for_each_set_of_features(spark, model):
     rows = [(c, f"SO{c}-{n}", dt.date(2025, 1 + n, 1 + c % 28), 10 * c) for c in range(1, 40) for n in range(1 + c % 9)]
     fact = spark.createDataFrame(rows, "customer_key long, order_number string, order_date date, sales_amount int")
