@@ -132,29 +132,60 @@ def surroundings(words: Words, at: np.ndarray) -> np.ndarray:
     return np.where(inside, near, len(words.hashes))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _below_most(x: np.ndarray) -> np.ndarray:
+    """Logarithms less their largest of each column, in place, so that none overflows."""
+    x -= x.max(-2, keepdims=True)
+    return x
+
+
+def _chances(x: np.ndarray) -> np.ndarray:
+    """The probabilities of each column's outcomes, in place of their logarithms."""
+    np.exp(_below_most(x), out=x)
+    x /= x.sum(-2, keepdims=True)
+    return x
+
+
+def _log_chance(x: np.ndarray, outcome: np.ndarray) -> np.ndarray:
+    """The logarithm of the probability of one outcome of each column."""
+    _below_most(x)
+    chosen = np.take_along_axis(x, np.expand_dims(outcome, -2), -2)
+    return (chosen - np.log(np.exp(x, out=x).sum(-2, keepdims=True))).squeeze(-2)
+
+
+def _hidden(net: dict[str, np.ndarray], seen: np.ndarray) -> np.ndarray:
+    """What the network makes of the vectors around each position, one column each."""
+    made = net["inner"].reshape(-1, HIDDEN).T @ seen.T
+    made += net["inner_bias"][:, None]
+    return np.tanh(made, out=made)
+
+
+def _entry_logs(net: dict[str, np.ndarray], hidden: np.ndarray, upper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the two steps to an entry choose from, one column for each position."""
+    first = net["upper"].T @ hidden
+    first += net["upper_bias"][:, None]
+    second = net["lower"].T @ hidden
+    second += net["lower_bias"].take(upper, 0).T
+    return first, second
 
 
 def log_likelihoods(flat: np.ndarray, known: Vocabulary, words: Words) -> np.ndarray:
     """Logarithm of each word's probability, given the words around it."""
     net, all_ids = known.parts(flat), known.number(words)
-    vectors = sum(net["words"][v] for v in known.vectors(all_ids).T)
+    vectors = sum(net["words"].take(v, 0) for v in known.vectors(all_ids).T)
     total = np.empty(len(all_ids), np.float32)
-    for a in range(0, len(all_ids), 1 << 13):
-        ids = all_ids[a : a + (1 << 13)]
+    for a in range(0, len(all_ids), 1 << 11):
+        ids = all_ids[a : a + (1 << 11)]
         near = surroundings(words, np.arange(a, a + len(ids)))
-        hidden = np.tanh(sum(vectors[near[:, k]] @ net["inner"][k] for k in range(len(AROUND))) + net["inner_bias"])
+        hidden = _hidden(net, vectors.take(near, 0).reshape(len(ids), -1))
         upper, lower = np.divmod(known.entry(ids), HALF)
-        row = np.arange(len(ids))
-        made = _log_softmax(hidden @ net["upper"] + net["upper_bias"])[row, upper]
-        made += _log_softmax(hidden @ net["lower"] + net["lower_bias"][upper])[row, lower]
+        first, second = _entry_logs(net, hidden, upper)
+        made = _log_chance(first, upper) + _log_chance(second, lower)
         made[ids == ONCE] -= np.log(max(known.n_once, 1))
         others = np.flatnonzero(ids > ONCE)
+        some = hidden.take(others, 1)
         for k in range(STEPS):
             start, outcome = known.step(ids[others], k)
-            made[others] += _log_softmax(hidden[others] @ net["within"][k] + known.within[k][start])[row[: len(others)], outcome]
+            made[others] += _log_chance(net["within"][k].T @ some + known.within[k].take(start, 0).T, outcome)
         total[a : a + len(ids)] = made
     return total
 
@@ -168,39 +199,51 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
 def train(flat: np.ndarray, known: Vocabulary, words: Words, at: np.ndarray, rate: float = 0.5, batch: int = 256) -> None:
     """One pass of gradient descent over the given positions, in place."""
     net, all_ids = known.parts(flat), known.number(words)
-    vectors, all_near = known.vectors(all_ids), surroundings(words, at)
+    # A batch's gradient does not depend on its order: words that need steps within a band come first.
+    at = at[np.lexsort((all_ids[at] <= ONCE, np.arange(len(at)) // batch))]
+    vectors, all_near, targets = known.vectors(all_ids), surroundings(words, at), all_ids[at]
+    all_upper, all_lower = np.divmod(known.entry(targets), HALF)
+    steps = [known.step(targets, k) for k in range(STEPS)]
     for a in range(0, len(at), batch):
-        ids, near = all_ids[at[a : a + batch]], vectors[all_near[a : a + batch]]
-        upper, lower = np.divmod(known.entry(ids), HALF)
-        n, row = len(ids), np.arange(len(ids))
+        upper, lower = all_upper[a : a + batch], all_lower[a : a + batch]
+        near = vectors.take(all_near[a : a + batch].ravel(), 0)
+        n, row = len(upper), np.arange(len(upper))
         step = np.float32(rate / n)
-        seen = sum(net["words"][near[:, :, k]] for k in range(1 + STEPS))
-        hidden = np.tanh(seen.reshape(n, -1) @ net["inner"].reshape(-1, HIDDEN) + net["inner_bias"])
-        off_upper = np.exp(_log_softmax(hidden @ net["upper"] + net["upper_bias"]))
-        off_lower = np.exp(_log_softmax(hidden @ net["lower"] + net["lower_bias"][upper]))
-        off_upper[row, upper] -= 1
-        off_lower[row, lower] -= 1
-        back = off_upper @ net["upper"].T + off_lower @ net["lower"].T
-        others = np.flatnonzero(ids > ONCE)
-        some = hidden[others]
-        for k in range(STEPS if len(others) else 0):
-            start, outcome = known.step(ids[others], k)
-            off = np.exp(_log_softmax(some @ net["within"][k] + known.within[k][start]))
-            off[row[: len(others)], outcome] -= 1
-            back[others] += off @ net["within"][k].T
-            net["within"][k] -= step * (some.T @ off)
-        back *= 1 - hidden**2
-        net["upper"] -= step * (hidden.T @ off_upper)
-        net["lower"] -= step * (hidden.T @ off_lower)
-        net["upper_bias"] -= step * off_upper.sum(0)
-        _add_rows(net["lower_bias"], upper, -step * off_lower)
-        to_words = (back @ net["inner"].reshape(-1, HIDDEN).T).reshape(-1, WIDTH) * (-8 * step)
-        net["inner"] -= step * (seen.reshape(n, -1).T @ back).reshape(net["inner"].shape)
-        net["inner_bias"] -= step * back.sum(0)
-        near = near.reshape(-1, 1 + STEPS)
+        seen = net["words"].take(near[:, 0], 0)
+        for k in range(STEPS):
+            seen += net["words"].take(near[:, 1 + k], 0)
+        seen = seen.reshape(n, -1)
+        hidden = _hidden(net, seen)
+        off_upper, off_lower = map(_chances, _entry_logs(net, hidden, upper))
+        chosen = np.zeros((HALF, n), np.float32)
+        chosen[upper, row] = 1
+        off_upper -= chosen
+        off_lower[lower, row] -= 1
+        back = net["upper"] @ off_upper
+        back += net["lower"] @ off_lower
+        m = np.count_nonzero(targets[a : a + batch] > ONCE)
+        some = hidden[:, :m]
+        for k in range(STEPS if m else 0):
+            start, outcome = (x[a : a + m] for x in steps[k])
+            off = net["within"][k].T @ some
+            off += known.within[k].take(start, 0).T
+            _chances(off)[outcome, row[:m]] -= 1
+            back[:, :m] += net["within"][k] @ off
+            net["within"][k] -= step * (some @ off.T)
+        back *= 1 - hidden * hidden
+        net["upper"] -= step * (hidden @ off_upper.T)
+        net["lower"] -= step * (hidden @ off_lower.T)
+        net["upper_bias"] -= step * off_upper.sum(1)
+        net["lower_bias"] -= step * (chosen @ off_lower.T)
+        to_words = (back.T @ net["inner"].reshape(-1, HIDDEN).T).reshape(-1, WIDTH)
+        to_words *= -8 * step
+        net["inner"] -= step * (seen.T @ back.T).reshape(net["inner"].shape)
+        net["inner_bias"] -= step * back.sum(1)
         _add_rows(net["words"], near[:, 0], to_words)
         stepped = np.flatnonzero(near[:, 1] != NO_STEP)
-        _add_rows(net["words"], near[stepped, 1:].ravel(), np.repeat(to_words[stepped], STEPS, 0))
+        of_step = np.zeros((len(stepped), STEPS * known.base), np.float32)
+        of_step[np.arange(len(stepped))[:, None], near[stepped, 1:] - FIRST_STEP] = 1
+        net["words"][FIRST_STEP:] += of_step.T @ to_words.take(stepped, 0)
 
 
 def _counted(most: int = 1 << 22):

@@ -149,6 +149,37 @@ def test_probabilities_of_all_words_sum_to_one():
     assert np.exp(each[:-1]).sum() + known.n_once * np.exp(each[-1]) == pytest.approx(1, abs=1e-3)
 
 
+def test_scores_equal_a_computation_word_by_word():
+    rng = np.random.default_rng(4)
+    hashes = np.arange(1, 5001, dtype=np.uint64) * np.uint64(977)
+    known = lm_scoring.Vocabulary(hashes, np.arange(2, 5002), 10)
+    # Two texts; the number 5 is a word that occurs once.
+    words = Words(np.append(hashes[rng.integers(0, 5000, 199)], np.uint64(5)), np.array([0, 120, 200]))
+    flat = known.untrained()
+    lm_scoring.train(flat, known, words, np.arange(200))
+    net, ids = known.parts(flat), known.number(words)
+    vectors = [net["words"][v].sum(0) for v in known.vectors(ids)]
+
+    def chance(logs, outcome):
+        return np.exp(logs[outcome]) / np.exp(logs).sum()
+
+    expected = []
+    for i, word in enumerate(ids):
+        inside = range(0, 120) if i < 120 else range(120, 200)
+        near = [vectors[i + d] if i + d in inside else vectors[-1] for d in (-2, -1, 1, 2)]
+        hidden = np.tanh(sum(v @ m for v, m in zip(near, net["inner"])) + net["inner_bias"])
+        upper, lower = divmod(int(known.entry(word)), lm_scoring.HALF)
+        made = chance(hidden @ net["upper"] + net["upper_bias"], upper)
+        made *= chance(hidden @ net["lower"] + net["lower_bias"][upper], lower)
+        if word == lm_scoring.ONCE:
+            made /= known.n_once
+        for k in range(lm_scoring.STEPS if word > lm_scoring.ONCE else 0):
+            start, outcome = known.step(word, k)
+            made *= chance(hidden @ net["within"][k] + known.within[k][start], outcome)
+        expected.append(np.log(made))
+    assert lm_scoring.log_likelihoods(flat, known, words) == pytest.approx(np.array(expected), abs=1e-3)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     definition = bpe.tokenizer_file("word_bpe_49k.json")
