@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators.keys import assign_dense_key, ordered_prefix, rows_below
 from ridgeline.plans.analytics import stratified_sales_sample
+from ridgeline.sources.raw import spread
 
 from comparison import as_bag
 
@@ -77,3 +78,11 @@ def test_sample_does_not_depend_on_partitions(spark):
     assert few == many
     assert abs(sum(few.values()) - 1200) < 130
     assert not few - Counter({row: 2 for row in few})
+
+
+def test_large_splits_are_spread_over_more_tasks(spark):
+    rows = spark.range(4000, numPartitions=spark.sparkContext.defaultParallelism).selectExpr("id", "id % 7 AS n")
+    made = spread(rows, most=50)
+    assert made.rdd.getNumPartitions() == max(80, spark.sparkContext.defaultParallelism)
+    assert max(made.rdd.glom().map(len).collect()) < 150
+    assert sorted(map(tuple, made.collect())) == sorted(map(tuple, rows.collect()))
