@@ -10,17 +10,21 @@ other partitions, so that only a few sequences have padding at all.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ridgeline.llm.bpe import byte_letters
 from ridgeline.llm.remembered import Remembered
 from ridgeline.llm.words import blocks, encode_distinct
 from ridgeline.operators.scratch import Scratch
@@ -31,31 +35,78 @@ _COLUMNS = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "of
 _KINDS = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
 
+# A tokenizer that reads words in lower case, and letters, digits and marks apart.
+LOWER_CASE = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+# What such a tokenizer neither changes nor splits.
+PART = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+|[0-9]|[!-&(-/:-@[-`{}~]+")
+
+
 class WordTokens:
     """Ids of texts by a tokenizer that drops white space, so that the runs of
     characters between ASCII white space can be encoded on their own. Each
-    distinct run is encoded once while it is remembered."""
+    distinct run is encoded once while it is remembered.
+
+    If the tokenizer lower-cases words and splits letters, digits and marks, this
+    is done here first, as there are fewer distinct parts than words. New parts are
+    encoded as one text, in which every part ends with a token that says so.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = self._load(definition)
         self.remembered = Remembered()
+        parts = json.loads(definition)
+        model, suffix = parts["model"], parts["model"].get("end_of_word_suffix")
+        split = {"type": "Split", "pattern": {"Regex": APART}, "behavior": "Removed", "invert": True}
+        self.cut = (
+            parts.get("normalizer") == {"type": "Sequence", "normalizers": LOWER_CASE}
+            and parts.get("pre_tokenizer") == {"type": "Sequence", "pretokenizers": [split, BYTES]}
+            and parts.get("post_processor") is None
+            and all("|" in t["content"] for t in parts.get("added_tokens", []))
+            and bool(suffix)
+            and all(c + suffix in model["vocab"] for c in byte_letters())
+        )
+        if self.cut:
+            spaces = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, BYTES]}
+            self.plain = self._load(json.dumps(parts | {"normalizer": None, "pre_tokenizer": spaces}))
+            self.last = np.zeros(max(model["vocab"].values()) + 1, bool)
+            self.last[[i for t, i in model["vocab"].items() if t.endswith(suffix)]] = True
+
+    @staticmethod
+    def _load(definition: str) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
+        text = b" ".join(parts).decode()
+        ids = np.array(self.plain.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = ((np.flatnonzero(self.last[ids]) + 1) * ID_BYTES).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        ids = []
-        for at in range(0, len(words), AT_ONCE):
-            part = [w.decode() for w in words[at : at + AT_ONCE]]
-            ids += [pack_ids(e.ids) for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-        return ids
+        ids: dict[bytes, bytes] = {}
+        parts = list(filter(PART.fullmatch, words)) if self.cut else []
+        for at in range(0, len(parts), AT_ONCE):
+            some = parts[at : at + AT_ONCE]
+            ids.update(zip(some, self._encode_parts(some), strict=True))
+        others = [w for w in words if w not in ids]
+        for at in range(0, len(others), AT_ONCE):
+            some = others[at : at + AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            ids.update(zip(some, (pack_ids(e.ids) for e in found)))
+        return [ids[w] for w in words]
 
     def _known(self, words: list[bytes]) -> list[bytes]:
         return self.remembered.values(words, self._encode_words)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        return encode_distinct(texts, self._known)
+        return encode_distinct(texts, self._known, cut=self.cut)
 
 
 def pack_ids(ids: list[int]) -> bytes:

@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 # Bytes that an entry takes beside its key's and its value's own.
 ENTRY = 170
+# Entries that are added at once.
+SLICE = 1 << 10
 
 
 class Remembered:
@@ -23,18 +25,19 @@ class Remembered:
 
     def values(self, keys: list[bytes], make: Callable[[list[bytes]], list[bytes]]) -> list[bytes]:
         """The values of distinct ``keys``; ``make`` gives those not remembered."""
-        found = [self.newer.get(k) for k in keys]
+        found = list(map(self.newer.get, keys))
         moved = [i for i, v in enumerate(found) if v is None]
-        new = []
-        for i in moved:
-            found[i] = self.older.get(keys[i])
-            if found[i] is None:
-                new.append(i)
-        for i, value in zip(new, make([keys[i] for i in new]) if new else []):
-            found[i] = value
-        for i in moved:
+        earlier = list(map(self.older.get, map(keys.__getitem__, moved)))
+        unknown = [keys[i] for i, v in zip(moved, earlier) if v is None]
+        made = iter(make(unknown) if unknown else [])
+        for at in range(0, len(moved), SLICE):
+            places = moved[at : at + SLICE]
+            values = [next(made) if v is None else v for v in earlier[at : at + SLICE]]
+            names = [keys[i] for i in places]
             if self.size > self.most // 2:
                 self.newer, self.older, self.size = {}, self.newer, 0
-            self.newer[keys[i]] = found[i]
-            self.size += len(keys[i]) + len(found[i]) + ENTRY
+            self.newer.update(zip(names, values))
+            self.size += sum(map(len, names)) + sum(map(len, values)) + ENTRY * len(names)
+            for i, value in zip(places, values):
+                found[i] = value
         return found

@@ -117,16 +117,60 @@ def scan(texts: pa.Array, fold: bool = False) -> Words:
     return Words(Rolling(letters, LETTER_BASE).runs(starts, ends), first)
 
 
-def encode_distinct(texts: pa.Array, encode: Callable[[list[bytes]], list[bytes]], gaps: bool = False) -> list[bytes]:
+_SPACE, _LETTERS, _MARKS, _DIGIT, _OTHER = range(5)
+_KIND = np.full(256, _OTHER, np.uint8)
+_KIND[33:127] = _MARKS
+_KIND[[ord("'"), ord("|")]] = _OTHER  # contractions and special tokens stay whole
+_KIND[ord("0") : ord("9") + 1] = _DIGIT
+_KIND[ord("A") : ord("Z") + 1] = _KIND[ord("a") : ord("z") + 1] = _LETTERS
+_KIND[0x80:0xC0] = _KIND[0xC3] = _LETTERS  # U+00C0 to U+00FF; other characters begin with another byte
+_KIND[~_SOLID] = _SPACE
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A") : ord("Z") + 1] += 32
+
+
+def cut_words(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut the words of a :func:`layout` into runs of letters, runs of marks and
+    single digits, in lower case. Words with an apostrophe, a vertical bar or a
+    character that is neither ASCII nor a letter up to U+00FF stay as they are."""
+    kind, lower = _KIND[data], _LOWER[data]
+    accented = np.flatnonzero(data == 0xC3) + 1
+    kind[accented[data[accented] | 32 == 0xB7]] = _OTHER  # the signs for times and divided by
+    lower[accented[data[accented] < 0x9F]] += 32
+    whole = np.logical_or.reduceat(kind == _OTHER, starts)
+    if whole.any():
+        kept = np.zeros(len(data), bool)
+        kept[starts[0] :] = np.repeat(whole, np.diff(np.append(starts, len(data))))
+        lower[kept] = data[kept]
+        kind[kept & (kind != _SPACE)] = _OTHER
+    begins = kind == _DIGIT
+    begins[1:] |= kind[1:] != kind[:-1]
+    begins &= kind != _SPACE
+    begins[starts] = True
+    stops = np.ones(len(data), bool)
+    stops[:-1] = begins[1:] | (kind[1:] == _SPACE)
+    parts = np.flatnonzero(begins)
+    opening = np.searchsorted(parts, np.append(starts, len(data))[first])
+    return lower, parts, np.flatnonzero(stops & (kind != _SPACE)) + 1, opening
+
+
+def encode_distinct(
+    texts: pa.Array, encode: Callable[[list[bytes]], list[bytes]], gaps: bool = False, cut: bool = False
+) -> list[bytes]:
     """Each text's token ids, from those of its distinct words.
 
     ``encode`` gets distinct words and returns the ids of each as little-endian
     unsigned 32-bit integers. With ``gaps`` a word that is not its text's first
-    comes with the one character before it.
+    comes with the one character before it. With ``cut`` it gets the parts that
+    :func:`cut_words` makes of them.
     """
     data, starts, ends, first = layout(texts)
     if not len(starts):
         return [b""] * len(texts)
+    if cut:
+        data, starts, ends, first = cut_words(data, starts, ends, first)
     if gaps:
         starts = starts - 1
         opening = first[:-1][first[:-1] < first[1:]]

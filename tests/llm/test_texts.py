@@ -80,6 +80,24 @@ def test_encoding_matches_the_tokenizer_and_decodes_back(docs, texts):
         assert row.decoded == (row.text or "")
 
 
+def test_words_are_encoded_by_parts_like_whole_texts():
+    definition = bpe.tokenizer_file("word_bpe_49k.json")
+    whole, tokens = Tokenizer.from_str(definition), packing.WordTokens(definition)
+    # Made-up texts of characters that split, fold or combine in special ways.
+    odd = [*"aAzZhHJ019,.!'|<>/~ \t\n\x00\x1c\x7f", *"éÉ×÷ßÞÿŸœİµªΣ中²½’—\u0331\u0301\u0338\x85\xa0\u212a", "'LL", "</w>"]
+    odd += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(odd, k=rng.randrange(25))) for _ in range(20_000)] + [None]
+    want = [packing.pack_ids(whole.encode(t or "", add_special_tokens=False).ids) for t in texts]
+    assert tokens.encode(pa.array(texts)) == want
+
+
+def test_words_that_differ_in_case_and_marks_are_encoded_once():
+    tokens = packing.WordTokens(bpe.tokenizer_file("word_bpe_49k.json"))
+    tokens.encode(pa.array(["Été été, ÉTÉ. (été)", "42 Été 24,"]))
+    assert sorted({**tokens.remembered.newer}) == sorted(x.encode() for x in ["été", ",", ".", "(", ")", "2", "4"])
+
+
 def test_packing_places_every_token_once(docs, texts):
     definition = bpe.tokenizer_file("word_bpe_49k.json")
     tokenizer = Tokenizer.from_str(definition)
