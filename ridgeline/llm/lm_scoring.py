@@ -78,8 +78,10 @@ class Vocabulary:
         """The number of each word."""
         if not len(self.hashes):
             return np.full(len(words.hashes), ONCE)
-        at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words.hashes, self.numbers[at], ONCE)
+        # Each different word is looked up once, in rising order, so that neighbouring searches share memory.
+        sought, which = np.unique(words.hashes, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.hashes, sought), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == sought, self.numbers[at], ONCE)[which]
 
     def entry(self, ids: np.ndarray) -> np.ndarray:
         return np.where(ids > ONCE, ONCE + 1 + (ids - ONCE - 1) // self.base**STEPS, ids)
@@ -108,7 +110,9 @@ class Vocabulary:
 
     def parts(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """Views of a network's parts in its flat array."""
-        made, at = {}, 0
+        # An array that was sent to a worker has a copy of numpy's float type, with which numpy
+        # takes slower paths; the view has the original.
+        made, at, flat = {}, 0, flat.view(np.float32)
         for name, shape in self.shapes().items():
             made[name] = flat[at : at + int(np.prod(shape))].reshape(shape)
             at += int(np.prod(shape))
@@ -172,7 +176,7 @@ def log_likelihoods(flat: np.ndarray, known: Vocabulary, words: Words) -> np.nda
     """Logarithm of each word's probability, given the words around it."""
     net, all_ids = known.parts(flat), known.number(words)
     vectors = sum(net["words"].take(v, 0) for v in known.vectors(all_ids).T)
-    total = np.empty(len(all_ids), np.float32)
+    total, to_step = np.empty(len(all_ids), np.float32), np.hstack(net["within"])
     for a in range(0, len(all_ids), 1 << 11):
         ids = all_ids[a : a + (1 << 11)]
         near = surroundings(words, np.arange(a, a + len(ids)))
@@ -183,19 +187,15 @@ def log_likelihoods(flat: np.ndarray, known: Vocabulary, words: Words) -> np.nda
         made[ids == ONCE] -= np.log(max(known.n_once, 1))
         others = np.flatnonzero(ids > ONCE)
         some = hidden.take(others, 1)
+        each = (to_step.T @ some).reshape(STEPS, known.base, -1)
+        starts, outcomes = np.stack([known.step(ids[others], k) for k in range(STEPS)], 1)
         for k in range(STEPS):
-            start, outcome = known.step(ids[others], k)
-            made[others] += _log_chance(net["within"][k].T @ some + known.within[k].take(start, 0).T, outcome)
+            each[k] += known.within[k].take(starts[k], 0).T
+        made[others] += _log_chance(each, outcomes).sum(0)
         total[a : a + len(ids)] = made
     return total
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add each of ``values`` to its row of ``table``; rows may repeat."""
-    width = table.shape[1]
-    np.add.at(table.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
-
-
 def train(flat: np.ndarray, known: Vocabulary, words: Words, at: np.ndarray, rate: float = 0.5, batch: int = 256) -> None:
     """One pass of gradient descent over the given positions, in place."""
     net, all_ids = known.parts(flat), known.number(words)
@@ -203,47 +203,59 @@ def train(flat: np.ndarray, known: Vocabulary, words: Words, at: np.ndarray, rat
     at = at[np.lexsort((all_ids[at] <= ONCE, np.arange(len(at)) // batch))]
     vectors, all_near, targets = known.vectors(all_ids), surroundings(words, at), all_ids[at]
     all_upper, all_lower = np.divmod(known.entry(targets), HALF)
-    steps = [known.step(targets, k) for k in range(STEPS)]
-    for a in range(0, len(at), batch):
+    n_others = np.add.reduceat(targets > ONCE, np.arange(0, len(at), batch), dtype=np.int64) if len(at) else []
+    starts, outcomes = np.stack([known.step(targets, k) for k in range(STEPS)], 1)
+    outcomes += np.arange(STEPS)[:, None] * known.base
+    # Weights that meet the same input lie side by side, for one product instead of several.
+    inner = net["inner"].reshape(-1, HIDDEN)
+    to_entry, to_step = np.hstack([net["upper"], net["lower"]]), np.hstack(net["within"])
+    places = np.arange(net["words"].size).reshape(net["words"].shape)
+    of_step = np.zeros((1 + STEPS * known.base, batch * len(AROUND)), np.float32)
+    for a, m in zip(range(0, len(at), batch), n_others):
         upper, lower = all_upper[a : a + batch], all_lower[a : a + batch]
-        near = vectors.take(all_near[a : a + batch].ravel(), 0)
+        near = np.ascontiguousarray(vectors.take(all_near[a : a + batch].ravel(), 0).T)
         n, row = len(upper), np.arange(len(upper))
         step = np.float32(rate / n)
-        seen = net["words"].take(near[:, 0], 0)
+        seen = net["words"].take(near[0], 0)
         for k in range(STEPS):
-            seen += net["words"].take(near[:, 1 + k], 0)
+            seen += net["words"].take(near[1 + k], 0)
         seen = seen.reshape(n, -1)
         hidden = _hidden(net, seen)
-        off_upper, off_lower = map(_chances, _entry_logs(net, hidden, upper))
+        off = to_entry.T @ hidden
+        off[:HALF] += net["upper_bias"][:, None]
+        off[HALF:] += net["lower_bias"].take(upper, 0).T
+        _chances(off.reshape(2, HALF, n))
         chosen = np.zeros((HALF, n), np.float32)
         chosen[upper, row] = 1
-        off_upper -= chosen
-        off_lower[lower, row] -= 1
-        back = net["upper"] @ off_upper
-        back += net["lower"] @ off_lower
-        m = np.count_nonzero(targets[a : a + batch] > ONCE)
-        some = hidden[:, :m]
-        for k in range(STEPS if m else 0):
-            start, outcome = (x[a : a + m] for x in steps[k])
-            off = net["within"][k].T @ some
-            off += known.within[k].take(start, 0).T
-            _chances(off)[outcome, row[:m]] -= 1
-            back[:, :m] += net["within"][k] @ off
-            net["within"][k] -= step * (some @ off.T)
+        off[:HALF] -= chosen
+        off[HALF + lower, row] -= 1
+        back = to_entry @ off
+        to_entry -= step * (hidden @ off.T)
+        net["upper_bias"] -= step * off[:HALF].sum(1)
+        net["lower_bias"] -= step * (chosen @ off[HALF:].T)
+        if m:
+            some = hidden[:, :m]
+            off = to_step.T @ some
+            each = off.reshape(STEPS, known.base, m)
+            for k in range(STEPS):
+                each[k] += known.within[k].take(starts[k, a : a + m], 0).T
+            _chances(each)
+            off[outcomes[:, a : a + m], row[:m]] -= 1
+            back[:, :m] += to_step @ off
+            to_step -= step * (some @ off.T)
         back *= 1 - hidden * hidden
-        net["upper"] -= step * (hidden @ off_upper.T)
-        net["lower"] -= step * (hidden @ off_lower.T)
-        net["upper_bias"] -= step * off_upper.sum(1)
-        net["lower_bias"] -= step * (chosen @ off_lower.T)
-        to_words = (back.T @ net["inner"].reshape(-1, HIDDEN).T).reshape(-1, WIDTH)
+        to_words = (back.T @ inner.T).reshape(-1, WIDTH)
         to_words *= -8 * step
-        net["inner"] -= step * (seen.T @ back.T).reshape(net["inner"].shape)
+        inner -= step * (seen.T @ back.T)
         net["inner_bias"] -= step * back.sum(1)
-        _add_rows(net["words"], near[:, 0], to_words)
-        stepped = np.flatnonzero(near[:, 1] != NO_STEP)
-        of_step = np.zeros((len(stepped), STEPS * known.base), np.float32)
-        of_step[np.arange(len(stepped))[:, None], near[stepped, 1:] - FIRST_STEP] = 1
-        net["words"][FIRST_STEP:] += of_step.T @ to_words.take(stepped, 0)
+        np.add.at(net["words"].reshape(-1), places.take(near[0], 0).ravel(), to_words.ravel())
+        # The vector for no step stays as it is: its row of the sums is left out.
+        ones = (near[1:] - NO_STEP) * of_step.shape[1] + np.arange(len(to_words))
+        of_step.reshape(-1)[ones] = 1
+        net["words"][FIRST_STEP:] += (of_step[:, : len(to_words)] @ to_words)[1:]
+        of_step.reshape(-1)[ones] = 0
+    net["upper"][:], net["lower"][:] = np.hsplit(to_entry, 2)
+    net["within"][:] = np.split(to_step, STEPS, 1)
 
 
 def _counted(most: int = 1 << 22):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import pickle
 import random
 
 import numpy as np
@@ -167,6 +168,22 @@ def test_probabilities_of_all_words_sum_to_one():
     assert np.exp(each[:-1]).sum() + known.n_once * np.exp(each[-1]) == pytest.approx(1, abs=1e-3)
 
 
+def test_each_different_word_is_looked_up_once(monkeypatch):
+    hashes = np.arange(1, 5001, dtype=np.uint64) * np.uint64(977)
+    known = lm_scoring.Vocabulary(hashes, np.arange(2, 5002), 10)
+    once = known.number(Words(hashes[:10], np.array([0, 10])))
+    search, sizes = np.searchsorted, []
+    monkeypatch.setattr(np, "searchsorted", lambda a, v, *more: sizes.append(len(v)) or search(a, v, *more))
+    assert known.number(Words(np.tile(hashes[:10], 100), np.array([0, 1000]))).tolist() == once.tolist() * 100
+    assert sizes == [10]
+
+
+def test_a_network_sent_to_a_worker_has_the_float_type_of_numpy():
+    known = lm_scoring.Vocabulary(np.arange(1, 101, dtype=np.uint64), np.arange(2, 102), 10)
+    sent = pickle.loads(pickle.dumps(known.untrained()))
+    assert all(part.dtype is np.dtype(np.float32) for part in known.parts(sent).values())
+
+
 def test_scores_equal_a_computation_word_by_word():
     rng = np.random.default_rng(4)
     hashes = np.arange(1, 5001, dtype=np.uint64) * np.uint64(977)
