ytd_revenue: add up the sales once for both year-to-date totals

Symptom: The report shuffled 1.5 times as much as it read, for 60 result rows.
Evidence: The plan joined the monthly revenue with itself. The filters differed on each side, so Spark scanned the sales three times and shuffled the lines by customer twice.
Fix: Each month's revenue now counts in its own year and in the next one, and one window over these few rows gives both totals without a join.
Effect: at 1 GB of input CPU 1284 -> 618 s, shuffle 6.86 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 0.72 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 6647 -> 2082 s, shuffle 52.59 -> 20.98 GB, spill 0.00 -> 0.00 GB, read 11.69 -> 4.29 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1182 -> 497 s, shuffle 6.69 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 0.70 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -418,23 +418,21 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
 def ytd_revenue(fact: DataFrame) -> DataFrame:
     """Monthly revenue with the year-to-date total and the previous year's
     year-to-date total at the same month."""
-    monthly = monthly_revenue(fact).withColumn("_year", F.year("month")).withColumn("_m", F.month("month"))
-    ytd = F.sum("revenue").over(
-        Window.partitionBy("_year").orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    current = monthly.withColumn("ytd_revenue", ytd.cast("bigint"))
-    # Previous year's months up to the same month: an equi-join on the year
-    # over monthly rows (at most 12 x 12 per year).
-    prior_months = monthly.select(
-        (F.col("_year") + 1).alias("_year"), F.col("_m").alias("_pm"), F.col("revenue").alias("_prev_revenue")
-    )
-    prior = (
-        current.join(prior_months, "_year")
-        .where(F.col("_pm") <= F.col("_m"))
-        .groupBy("month")
-        .agg(F.sum("_prev_revenue").cast("bigint").alias("prior_ytd_revenue"))
-    )
-    return current.join(prior, "month", "left").select("month", "revenue", "ytd_revenue", "prior_ytd_revenue")
+    # Each month counts in its own year and, for comparison, in the next one, so
+    # the sales are added up once for both totals.
+    monthly = monthly_revenue(fact).withColumn("_years_later", F.explode(F.array(F.lit(0), F.lit(1))))
+    year_to_date = (
+        Window.partitionBy(F.year("month") + F.col("_years_later"))
+        .orderBy(F.month("month"))
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+
+    def to_date(years_later: int) -> Column:
+        counted = F.when(F.col("_years_later") == years_later, F.col("revenue"))
+        return F.sum(counted).over(year_to_date).cast("bigint")
+
+    both = monthly.withColumns({"ytd_revenue": to_date(0), "prior_ytd_revenue": to_date(1)})
+    return both.where(F.col("_years_later") == 0).drop("_years_later")
 
 
 def revenue_moving_average(fact: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline import jobs
-from ridgeline.plans import loads, merges, models, monthly, recommendations
+from ridgeline.plans import loads, merges, models, monthly, recommendations, reports
 from ridgeline.sources.catalog import Warehouse
 from ridgeline.sources.raw import read_extract_lines, read_raw
 
@@ -30,6 +32,18 @@ def _files(wh: Warehouse) -> dict[str, list[str]]:
     return {r.month: r.files for r in files.groupBy("month").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()}
 
 
+def _counting_reads(fact: DataFrame, column: str) -> tuple[DataFrame, Accumulator]:
+    """The facts, and how many of them have been read so far."""
+    read = fact.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def noted(value):
+        read.add(1)
+        return value
+
+    return fact.withColumn(column, noted.asNondeterministic()(column)), read
+
+
 def test_only_touched_months_are_renewed(spark, wh):
     source = data_dir("sf0.001")
     start = read_raw(spark, source, "crm_sales_details")
@@ -141,15 +155,33 @@ def test_forecast_follows_a_season_and_counts_months_without_sales(spark):
 def test_models_read_the_facts_once_for_each_set_of_features(spark, model):
     rows = [(c, f"SO{c}-{n}", dt.date(2025, 1 + n, 1 + c % 28), 10 * c) for c in range(1, 40) for n in range(1 + c % 9)]
     fact = spark.createDataFrame(rows, "customer_key long, order_number string, order_date date, sales_amount int")
-    read = spark.sparkContext.accumulator(0)
-
-    @F.udf("long")
-    def noted(key):
-        read.add(1)
-        return key
-
-    noted = noted.asNondeterministic()
-    got = getattr(models, model)(fact.withColumn("customer_key", noted("customer_key")))
+    fact, read = _counting_reads(fact, "customer_key")
+    got = getattr(models, model)(fact)
     (got[0] if isinstance(got, tuple) else got).collect()
     # Features, and for the propensity those of an earlier time and both labels.
     assert 0 < read.value <= len(rows) * (1 if model == "customer_kmeans_segments" else 4)
+
+
+def test_year_to_date_totals_come_from_one_pass_over_the_sales(spark):
+    # Months without sales, a whole year without any, and months whose amounts are all missing.
+    rows = [
+        ("2021-03-05", 10), ("2021-03-05", 10), ("2021-06-01", 5), ("2022-01-31", 7), ("2022-04-02", None),
+        ("2022-12-31", 1), ("2024-02-29", None), ("2024-03-01", 3), ("2025-01-01", 2), ("2025-02-01", 4), ("2025-05-01", 8), (None, 99),
+    ]
+    fact = spark.createDataFrame(rows, "day string, sales_amount long").select(F.col("day").cast("date").alias("order_date"), "sales_amount")
+    counted, read = _counting_reads(fact, "sales_amount")
+    got = [(f"{r.month:%Y-%m}", *r[1:]) for r in reports.ytd_revenue(counted).sort("month").collect()]
+    assert got == [
+        ("2021-03", 20, 20, None),
+        ("2021-06", 5, 25, None),
+        ("2022-01", 7, 7, None),
+        ("2022-04", None, 7, 20),
+        ("2022-12", 1, 8, 25),
+        ("2024-02", None, None, None),
+        ("2024-03", 3, 3, None),
+        ("2025-01", 2, 2, None),
+        ("2025-02", 4, 6, None),
+        ("2025-05", 8, 14, 3),
+    ]
+    assert 0 < read.value <= len(rows)
+    assert reports.ytd_revenue(fact.where("order_date is null")).count() == 0
