@@ -6,6 +6,7 @@ import datetime as dt
 import random
 import uuid
 from collections import Counter
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline import jobs
+from ridgeline.operators import baskets
 from ridgeline.plans import loads, merges, models, monthly, recommendations, reports
 from ridgeline.sources.catalog import Warehouse
 from ridgeline.sources.raw import read_extract_lines, read_raw
@@ -185,3 +187,37 @@ def test_year_to_date_totals_come_from_one_pass_over_the_sales(spark):
     ]
     assert 0 < read.value <= len(rows)
     assert reports.ytd_revenue(fact.where("order_date is null")).count() == 0
+
+
+def _order_lines(spark) -> tuple[DataFrame, dict[str | None, set[int]]]:
+    """Lines with repeats, without an order number or without a product, and one order with every product; and the baskets."""
+    rng = random.Random(3)
+    rows = [(f"SO{n}", rng.choice((1, 1, 2, 3, 5, 8, 9))) for n in range(60) for _ in range(rng.randrange(1, 6))]
+    rows += [("SO-all", p) for p in range(1, 20)] * 2 + [(None, 1), (None, 1), (None, 2)] + [("SO-none", None), ("SO1", None), (None, None)]
+    found = {}
+    for order, product in rows:
+        if product is not None:
+            found.setdefault(order, set()).add(product)
+    return spark.createDataFrame(rows, "order_number string, product_key long"), found
+
+
+def _together(found: dict[str | None, set[int]]) -> Counter:
+    return Counter(pair for order, products in found.items() if order is not None for pair in combinations(sorted(products), 2))
+
+
+def test_basket_pairs_read_the_sales_once(spark):
+    fact, found = _order_lines(spark)
+    counted, read = _counting_reads(fact, "product_key")
+    together = _together(found)
+    for least in (1, 2, 10):
+        got = {(r.product_a, r.product_b): r.orders for r in baskets.basket_pairs(fact, least).collect()}
+        assert got == {pair: n for pair, n in together.items() if n >= least}
+    assert baskets.basket_pairs(counted).count() == sum(n >= 10 for n in together.values()) > 0
+    assert 0 < read.value <= fact.count()
+    assert baskets.basket_pairs(fact.where("product_key is null")).count() == 0
+
+
+def test_products_are_pruned_without_moving_the_baskets(spark):
+    items = baskets.baskets(_order_lines(spark)[0])
+    plan = baskets.pair_counts(items, 10)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "Exchange hashpartitioning(product_key" not in plan
