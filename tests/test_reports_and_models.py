@@ -205,6 +205,14 @@ def _together(found: dict[str | None, set[int]]) -> Counter:
     return Counter(pair for order, products in found.items() if order is not None for pair in combinations(sorted(products), 2))
 
 
+def test_baskets_are_sets_and_lie_together_per_order(spark):
+    fact, found = _order_lines(spark)
+    items = baskets.baskets(fact)
+    assert Counter(map(tuple, items.collect())) == Counter((order, p) for order, products in found.items() for p in products)
+    plan = items.groupBy("order_number").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_basket_pairs_read_the_sales_once(spark):
     fact, found = _order_lines(spark)
     counted, read = _counting_reads(fact, "product_key")
