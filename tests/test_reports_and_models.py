@@ -229,3 +229,21 @@ def test_products_are_pruned_without_moving_the_baskets(spark):
     items = baskets.baskets(_order_lines(spark)[0])
     plan = baskets.pair_counts(items, 10)._jdf.queryExecution().executedPlan().toString()
     assert "LeftSemi" in plan and "Exchange hashpartitioning(product_key" not in plan
+
+
+def test_both_directions_of_a_rule_come_from_one_count_of_pairs(spark):
+    fact, found = _order_lines(spark)
+    # Lines without an order number count as a basket of their products, but not as an order.
+    alone, n = Counter(p for products in found.values() for p in products), len(found.keys() - {None})
+    expected = {}
+    for pair, together in _together(found).items():
+        for a, b in (pair, pair[::-1]):
+            if together >= 3 and together / alone[a] >= 0.3:
+                expected[a, b] = (together, together / n, together / alone[a], together / alone[a] / (alone[b] / n))
+    rules = baskets.association_rules(fact, 3, 0.3)
+    got = {(r.antecedent, r.consequent): tuple(r)[2:] for r in rules.collect()}
+    assert got.keys() == expected.keys() and any(pair[::-1] not in got for pair in got)
+    assert all(got[pair] == pytest.approx(expected[pair]) for pair in got)
+    # Rare products are dropped once on each side of the join that makes the pairs.
+    assert rules._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == 2
+    assert baskets.association_rules(fact.where("product_key is null")).count() == 0
